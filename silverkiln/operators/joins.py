@@ -1,0 +1,24 @@
+"""Joins to small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is broadcast to every task.
+DIMENSION_ROW_LIMIT = 1_000_000
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
+                   max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """Join `fact` to a dimension, broadcasting the dimension only when it is
+    proven small.
+
+    The dimension's rows are counted first; at most `max_rows` it is shipped to
+    every task and the fact side is never shuffled, otherwise the join is left
+    to the planner (a shuffle join, with adaptive execution splitting skewed
+    keys).
+    """
+    if dim.count() <= max_rows:
+        dim = F.broadcast(dim)
+    return fact.join(dim, on, how)
