@@ -87,16 +87,17 @@ def is_data_file(key, config: LakeConfig = DEFAULT) -> Column:
 
 def bronze_day_prefix(day, config: LakeConfig = DEFAULT) -> Column:
     """'<bronze>YYYY/MM/DD/' of a DATE column."""
-    return F.concat(F.lit(config.bronze), F.date_format(_col(day), "yyyy/MM/dd"), F.lit("/"))
+    d = _col(day)
+    return F.concat(F.lit(config.bronze),
+                    F.format_string("%04d/%02d/%02d/", F.year(d), F.month(d), F.dayofmonth(d)))
 
 
 def silver_day_prefix(day, config: LakeConfig = DEFAULT) -> Column:
     """'<silver>year=YYYY/month=MM/day=DD/' of a DATE column, zero-padded."""
-    return F.concat(
-        F.lit(config.silver),
-        F.date_format(_col(day), "'year='yyyy'/month='MM'/day='dd"),
-        F.lit("/"),
-    )
+    d = _col(day)
+    return F.concat(F.lit(config.silver),
+                    F.format_string("year=%04d/month=%02d/day=%02d/", F.year(d), F.month(d),
+                                    F.dayofmonth(d)))
 
 
 def bronze_day_of_key(key, config: LakeConfig = DEFAULT) -> Column:

@@ -101,4 +101,5 @@ def parse_iso_instant(text) -> Column:
 
 def format_utc_iso(ts) -> Column:
     """ISO-8601 UTC text of an instant, with microseconds and '+00:00'."""
-    return F.concat(F.date_format(utc_wall(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    text = F.regexp_replace(utc_wall(ts).cast("string"), " ", "T")
+    return F.concat(text, F.lit("+00:00"))

@@ -16,6 +16,7 @@ import sys
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 csv.field_size_limit(sys.maxsize)
 
@@ -33,7 +34,7 @@ def split_csv_text(text: str | None) -> list[list[str]] | None:
     return [row for row in csv.reader(io.StringIO(text, newline=""), strict=False) if row]
 
 
-@F.pandas_udf("array<array<string>>")
+@F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
 def csv_rows(bodies: pd.Series) -> pd.Series:
     return bodies.map(split_csv_text)
 

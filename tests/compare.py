@@ -50,20 +50,18 @@ def spark_rows(df: DataFrame) -> list[tuple]:
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.TimestampType):
-            c = F.date_format(F.timestamp_add("MICROSECOND", F.unix_micros(F.col(f"`{f.name}`")),
-                                              F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),
-                              "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+            c = F.timestamp_add("MICROSECOND", F.unix_micros(F.col(f"`{f.name}`")),
+                                F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("string")
         cols.append(c.alias(f.name))
+    is_ts = [isinstance(f.dataType, T.TimestampType) for f in df.schema.fields]
     out = []
     for r in df.select(*cols).collect():
-        out.append(tuple(_norm(_ts(x)) for x in r))
+        out.append(tuple(_norm(_ts(x) if t else x) for x, t in zip(r, is_ts)))
     return out
 
 
 def _ts(x):
-    if isinstance(x, str) and len(x) == 26 and x[10] == "T":
-        return dt.datetime.fromisoformat(x).isoformat()
-    return x
+    return dt.datetime.fromisoformat(x) if isinstance(x, str) else x
 
 
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
