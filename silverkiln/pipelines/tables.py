@@ -67,10 +67,13 @@ def overwrite_partitions(spark: SparkSession, name: str, rows: DataFrame) -> Non
         spark.catalog.dropTempView(view)
 
 
-def drop_day_partition(spark: SparkSession, name: str, year: int, month: int, day: int) -> None:
-    """Remove one day's partition (used for a day rebuilt with zero rows)."""
-    spark.sql(f"ALTER TABLE {quote_name(name)} DROP IF EXISTS "
-              f"PARTITION (year={year}, month={month}, day={day})")
+def clear_day_partition(spark: SparkSession, name: str, year: int, month: int, day: int) -> None:
+    """Empty one day's partition with a static overwrite by zero rows (dynamic
+    overwrite never touches a partition that receives no rows)."""
+    empty = ", ".join(f"CAST(NULL AS STRING) AS `{c}`" for c in RECORD_COLUMNS)
+    spark.sql(f"INSERT OVERWRITE TABLE {quote_name(name)} "
+              f"PARTITION (year={year}, month={month}, day={day}) "
+              f"SELECT {empty} FROM (SELECT 1) WHERE false")
 
 
 def register_folder(spark: SparkSession, name: str, location: str,

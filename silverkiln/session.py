@@ -33,6 +33,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     a cluster session without it is refused, since a machine-local folder is
     not visible to executors.
     """
+    active = spark.sparkContext.getCheckpointDir()
+    if active:
+        return active
     current = checkpoint_dir(spark)
     if not current:
         master = spark.sparkContext.master or ""

@@ -31,13 +31,17 @@ def filesystem(root: str):
     """(filesystem, base path) for a root URI or local path."""
     from pyarrow import fs as pafs
 
+    import os
+
+    if root.startswith("file:"):
+        path = root[len("file:"):]
+        if path.startswith("//"):
+            path = path[2:]
+        return pafs.LocalFileSystem(), os.path.abspath(path).rstrip("/")
     if "://" in root:
         fs, base = pafs.FileSystem.from_uri(root)
-    else:
-        import os
-
-        fs, base = pafs.LocalFileSystem(), os.path.abspath(root)
-    return fs, base.rstrip("/")
+        return fs, base.rstrip("/")
+    return pafs.LocalFileSystem(), os.path.abspath(root).rstrip("/")
 
 
 def _join(base: str, key: str) -> str:
@@ -61,28 +65,32 @@ def _batch(rows: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(rows, schema=_MANIFEST_ARROW)
 
 
-def list_objects(spark: SparkSession, root: str, prefix: str,
+def list_objects(spark: SparkSession, root: str, prefixes,
                  partitions: int | None = None) -> DataFrame:
-    """Manifest `(key, size, last_modified)` of every file under `root/prefix`, recursively.
+    """Manifest `(key, size, last_modified)` of every file under `root/prefix`,
+    recursively, for one prefix or a list of them.
 
-    Zero-byte files and names starting with '_' or '.' are included. A missing
-    prefix gives an empty manifest.
+    Zero-byte files and names starting with '_' or '.' are included; a
+    missing prefix lists nothing. For a single prefix the first level is
+    listed on the driver and each sub-folder becomes one listing task; a list
+    of prefixes (such as a range of day folders) gives one task per prefix.
     """
     from pyarrow import fs as pafs
 
     fs, base = filesystem(root)
-    prefix = prefix.rstrip("/")
-    top = _join(base, prefix)
-    info = fs.get_file_info(top)
-    if info.type == pafs.FileType.NotFound:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    if info.type == pafs.FileType.File:
-        entries = [info]
+    if isinstance(prefixes, str):
+        top = _join(base, prefixes.rstrip("/"))
+        info = fs.get_file_info(top)
+        if info.type == pafs.FileType.NotFound:
+            targets = []
+        elif info.type == pafs.FileType.File:
+            targets = [(prefixes.rstrip("/"), False)]
+        else:
+            entries = fs.get_file_info(pafs.FileSelector(top, recursive=False))
+            targets = [(e.path[len(base) + 1:], e.type == pafs.FileType.Directory)
+                       for e in entries if e.type in (pafs.FileType.File, pafs.FileType.Directory)]
     else:
-        entries = fs.get_file_info(pafs.FileSelector(top, recursive=False))
-    files = [e.path[len(base) + 1:] for e in entries if e.type == pafs.FileType.File]
-    dirs = [e.path[len(base) + 1:] for e in entries if e.type == pafs.FileType.Directory]
-    targets = [(p, False) for p in files] + [(p, True) for p in dirs]
+        targets = [(p.rstrip("/"), True) for p in prefixes]
     if not targets:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     n = partitions or max(1, min(len(targets), spark.sparkContext.defaultParallelism * 4))
