@@ -144,11 +144,12 @@ WITH rec AS (
   FROM rec r JOIN devices d ON r.serial = d.serial
   GROUP BY lower(trim(d.site)), r.serial
 )
-SELECT site, serial, n_rows, n_graded,
-       n_rows / sum(n_rows) OVER (PARTITION BY site) AS share_of_site,
-       rank() OVER (PARTITION BY site ORDER BY n_graded DESC, serial) AS rank_in_site
-FROM per_camera
-QUALIFY rank_in_site <= 3
+SELECT * FROM (
+  SELECT site, serial, n_rows, n_graded,
+         n_rows / sum(n_rows) OVER (PARTITION BY site) AS share_of_site,
+         rank() OVER (PARTITION BY site ORDER BY n_graded DESC, serial) AS rank_in_site
+  FROM per_camera
+) WHERE rank_in_site <= 3
 """
 
 
