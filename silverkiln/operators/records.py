@@ -46,18 +46,21 @@ def record_fields(parsed: DataFrame, extra=()) -> DataFrame:
              "fields", "fatal")
 
 
+def record_field(name: str, header: str = "header", fields: str = "fields"):
+    """Field `name` of a row bound by its own header: exact name match, null
+    when the header lacks it or the row is short, null for null tokens."""
+    pos = F.array_position(F.col(header), F.lit(name)).cast("int")
+    value = F.when(pos > 0, F.try_element_at(F.col(fields), pos))
+    return null_if_token(value).alias(name)
+
+
 def conform(rows: DataFrame, columns=RECORD_COLUMNS, extra=()) -> DataFrame:
     """Bind each row's fields to the expected columns by its own header.
 
     Names match exactly; a missing column or a short row gives null; extra
     columns are dropped; a field equal to a null token becomes null.
     """
-    def field(name):
-        pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        value = F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
-        return null_if_token(value).alias(name)
-
-    return rows.select("key", *extra, "row_number", *[field(c) for c in columns])
+    return rows.select("key", *extra, "row_number", *[record_field(c) for c in columns])
 
 
 def conform_records(files: DataFrame) -> DataFrame:
@@ -210,21 +213,27 @@ def day_file_status(day_files: DataFrame, bodies: DataFrame) -> DataFrame:
 
 
 def bronze_day_summary(day_files: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Per bronze day: files, records, records with results, id range, fatal files."""
+    """Per bronze day: files, records, records with results, id range, fatal files.
+
+    Each file is parsed once: an outer explode keeps one row for files that
+    give no records, so file counts, fatal flags and record statistics come
+    from a single aggregation.
+    """
     parsed = _day_parsed(day_files, bodies)
-    rows = conform(record_fields(parsed, extra=("day",)).where(~F.col("fatal")), extra=("day",))
-    rec = rows.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count("results").alias("n_results"),
+    fatal = fatal_flag()
+    rows = parsed.select(
+        "day", "key", fatal.alias("fatal"), "header",
+        F.posexplode_outer(F.when(~fatal, F.col("records"))).alias("pos", "fields"))
+    recs = rows.select("day", "key", "fatal", "pos", record_field("record_id"),
+                       record_field("results"))
+    return recs.groupBy("day").agg(
+        F.count_distinct("key").alias("n_files"),
+        F.count("pos").alias("n_records"),
+        F.count(F.when(F.col("pos").isNotNull(), F.col("results"))).alias("n_results"),
         F.min("record_id").alias("first_id"),
-        F.max("record_id").alias("last_id"))
-    fl = (day_file_status(day_files, bodies).groupBy("day")
-          .agg(F.count(F.lit(1)).alias("n_files"), F.max(F.col("fatal")).alias("has_fatal")))
-    zero = F.lit(0).cast("bigint")
-    return (fl.join(rec, "day", "left")
-            .select("day", "n_files", F.coalesce("n_records", zero).alias("n_records"),
-                    F.coalesce("n_results", zero).alias("n_results"),
-                    "first_id", "last_id", "has_fatal"))
+        F.max("record_id").alias("last_id"),
+        F.max("fatal").alias("has_fatal"),
+    )
 
 
 def ordered_day_records(day_files: DataFrame, bodies: DataFrame, day: _dt.date) -> DataFrame:

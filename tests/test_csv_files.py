@@ -20,7 +20,7 @@ COLS = ["record_id", "timestamp", "intrinsics", "results"]
 # Made-up file bodies, one per awkward case.
 ODD_BODIES = {
     "up/a/data.csv": "record_id,timestamp,intrinsics,results\n007,t1,\"{\"\"a\"\": 1}\",NA\n",
-    "up/b/data.csv": "﻿results,intrinsics,timestamp,record_id\r\nr,i,t,00000001\r\n",
+    "up/b/data.csv": "\ufeffresults,intrinsics,timestamp,record_id\r\nr,i,t,00000001\r\n",
     "up/c/data.csv": "record_id,timestamp\n1,\"line\nbreak\"\n\n2, padded \n",
     "up/d/data.csv": "record_id,timestamp,intrinsics,results\n1,t\n",
     "up/e/data.csv": "record_id,timestamp\n1,t,extra\n",
@@ -116,3 +116,42 @@ def test_file_record_counts_keep_rejected_files(spark):
     assert got["up/g/data.csv"].n_rows == 0
     assert got["up/j/data.csv"].n_null_id == 2
     assert got["up/a/data.csv"].n_distinct_id == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bronze_day_summary_matches_pandas(spark, folder):
+    import re
+
+    from silverkiln.plans import files as PF
+
+    tables = os.path.join(data_root(), folder)
+    inv = pd.read_parquet(os.path.join(tables, "bucket_inventory.parquet"))
+    bodies = pd.read_parquet(os.path.join(tables, "object_bodies.parquet"))
+    body = dict(zip(bodies["key"], bodies["body"]))
+    want = {}
+    for key in inv["key"]:
+        m = re.match(r"^data/(\d{4})/(\d{2})/(\d{2})/", key)
+        if not m or not key.lower().endswith("/data.csv"):
+            continue
+        day = "-".join(m.groups())
+        text = body.get(key, "")
+        rows = pandas_rows(key, text)
+        fatal = text == "" or (not rows and _has_long_row(text))
+        w = want.setdefault(day, {"files": 0, "recs": 0, "res": 0, "ids": [], "fatal": False})
+        w["files"] += 1
+        w["fatal"] |= fatal
+        w["recs"] += len(rows)
+        w["res"] += sum(1 for r in rows if r[5] is not None)
+        w["ids"] += [r[2] for r in rows if r[2] is not None]
+    expected = sorted((d, w["files"], w["recs"], w["res"], min(w["ids"], default=None),
+                       max(w["ids"], default=None), w["fatal"]) for d, w in want.items())
+    got = sorted((str(r.day), r.n_files, r.n_records, r.n_results, r.first_id, r.last_id,
+                  r.has_fatal) for r in PF.bronze_day_summary(spark, tables).collect())
+    assert got == expected
+
+
+def _has_long_row(text: str) -> bool:
+    import csv
+
+    rows = [r for r in csv.reader(io.StringIO(text.lstrip("\ufeff"), newline="")) if r]
+    return bool(rows) and any(len(r) > len(rows[0]) for r in rows[1:])
