@@ -47,13 +47,26 @@ _INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 _NUMERIC_ARRAY = r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID)>$"
 
 
-def parse_json(text) -> Column:
-    return F.try_parse_json(_col(text))
+def parse_json_object(text) -> Column:
+    """VARIANT of a text that is a JSON object (white space around allowed),
+    else null. Only texts starting with '{' are parsed at all."""
+    t = _col(text)
+    return F.when(t.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(t))
+
+
+def with_json_object(df, text: str, name: str):
+    """`df` plus column `name`: the VARIANT of `text` when it is a JSON object.
+
+    The parse sits in a one-row `explode`, a Generate node: filters on values
+    derived from it stay above it, so the optimizer cannot push them below
+    and parse every text again for each one.
+    """
+    return df.select("*", F.explode(F.array(parse_json_object(text))).alias(name))
 
 
 def is_json_object(v) -> Column:
-    """The parsed VARIANT is a JSON object."""
-    return F.coalesce(F.schema_of_variant(_col(v)).startswith("OBJECT<"), F.lit(False))
+    """The VARIANT from `parse_json_object` is present (the text was an object)."""
+    return _col(v).isNotNull()
 
 
 def _member(v, name: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverkiln.config import ACCEPTED_GRADES
-from silverkiln.functions.text import is_json_object, json_string_member, parse_json
+from silverkiln.functions.text import json_string_member, with_json_object
 from silverkiln.operators.joins import join_dimension
 
 
@@ -47,13 +47,11 @@ def data_tests(loaded: DataFrame, devices: DataFrame) -> DataFrame:
     one aggregation (the registry's serials are joined as a checked broadcast);
     uniqueness needs its own grouping on record_id.
     """
-    fields = (loaded.select("record_id", "results", parse_json("results").alias("rv"),
-                            parse_json("intrinsics").alias("iv"))
-              .select("record_id", "results",
-                      F.when(is_json_object("rv"), json_string_member("rv", "grade"))
-                      .alias("grade"),
-                      F.when(is_json_object("iv"), json_string_member("iv", "serial"))
-                      .alias("serial")))
+    parsed = with_json_object(with_json_object(
+        loaded.select("record_id", "results", "intrinsics"), "results", "rv"), "intrinsics", "iv")
+    fields = parsed.select("record_id", "results",
+                           json_string_member("rv", "grade").alias("grade"),
+                           json_string_member("iv", "serial").alias("serial"))
     known = devices.select("serial", F.lit(True).alias("registered")).distinct()
     grade = F.col("grade")
     one_pass = join_dimension(fields, known, "serial", "left").agg(

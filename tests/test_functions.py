@@ -92,7 +92,7 @@ def test_decode_object_key(spark):
 def test_typed_json_members(spark):
     df = spark.createDataFrame([('{"g": " u", "n": 1.5, "i": 7, "s": "2", "a": [1, 2.5]}',),
                                 ("ERR:X",), ('[1]',)], "t string")
-    v = X.parse_json("t")
+    v = X.parse_json_object("t")
     rows = df.select(X.is_json_object(v), X.json_string_member(v, "g"),
                      X.json_number_member(v, "n"), X.json_number_member(v, "s"),
                      X.json_integer_member(v, "i"), X.json_integer_member(v, "n"),
