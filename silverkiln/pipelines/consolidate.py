@@ -129,6 +129,30 @@ def write_day_parquet(rows: DataFrame, lake: Lake, day: _dt.date) -> str:
     return path
 
 
+def write_silver_days(rows: DataFrame, lake: Lake) -> None:
+    """Overwrite the silver folders of every day present in `rows` in one job.
+
+    Partition values are written as zero-padded text ('month=03'), the layout
+    of single-day writes, and only the days present are replaced.
+    """
+    padded = rows.select(*RECORD_COLUMNS,
+                         F.format_string("%04d", "year").alias("year"),
+                         F.format_string("%02d", "month").alias("month"),
+                         F.format_string("%02d", "day").alias("day"))
+    (padded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("compression", "snappy").partitionBy(*DAY_COLUMNS)
+     .parquet(lake.path(lake.config.silver.rstrip("/"))))
+
+
+def _each_day(days: list[_dt.date], job, threads: int = 8) -> None:
+    """Run one small Spark job per day, several at a time from driver threads."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(days)))) as pool:
+        for f in [pool.submit(job, d) for d in days]:
+            f.result()
+
+
 def read_silver(spark: SparkSession, path: str, day: _dt.date | None = None) -> DataFrame:
     """Rows of a silver day folder, optionally stamped with that day's partition columns."""
     df = spark.read.parquet(path).select(*RECORD_COLUMNS)
@@ -208,13 +232,13 @@ def backfill_days_list(spark: SparkSession, lake: Lake,
     TB.ensure_table(spark, lake.table, lake.table_location, lake.config.table_provider)
     if good:
         rows = conformed(parsed.where(F.col("day").isin(good))).checkpoint()
+        present = {(r[0], r[1], r[2]) for r in rows.select(*DAY_COLUMNS).distinct().collect()}
+        write_silver_days(rows, lake)
         for d in good:
-            day_rows = rows.where((F.col("year") == d.year) & (F.col("month") == d.month)
-                                  & (F.col("day") == d.day))
-            silver = write_day_parquet(day_rows, lake, d)
-            write_day_csv(read_silver(spark, silver), lake, d)
-        present = {(r[0], r[1], r[2]) for r in
-                   rows.select(*DAY_COLUMNS).distinct().collect()}
+            if (d.year, d.month, d.day) not in present:
+                write_day_parquet(rows.limit(0), lake, d)
+        _each_day(good, lambda d: write_day_csv(
+            read_silver(spark, lake.path(lake.silver_day(d))), lake, d))
         TB.overwrite_partitions(spark, lake.table, rows)
         for d in good:
             if (d.year, d.month, d.day) not in present:

@@ -66,9 +66,9 @@ def _copy_partitions(spark: SparkSession, n_objects: int) -> int:
 
 def ingest_poll(spark: SparkSession, root: str, ledger_path: str, runs_path: str,
                 cap: int = DEFAULT.batch_cap, config: LakeConfig = DEFAULT,
-                manifest: DataFrame | None = None) -> DataFrame | None:
-    """One poll and run. Returns the run's per-object result, or None when no
-    new batch was ready.
+                manifest: DataFrame | None = None) -> tuple[DataFrame | None, bool]:
+    """One poll and run. Returns the run's per-object result (None when no new
+    batch was ready) and whether the cap left new batches for another poll.
 
     `root` holds the zones; `ledger_path` the Parquet run ledger;
     `runs_path` a folder for the stored plans, statuses and results.
@@ -80,20 +80,22 @@ def ingest_poll(spark: SparkSession, root: str, ledger_path: str, runs_path: str
     listed = manifest if manifest is not None else FS.list_objects(spark, root, config.landing)
     listed = listed.checkpoint()
     batches = L.detect_batches(listed, config)
-    fresh = L.new_batches(batches, read_ledger(spark, ledger_path), config)
-    admitted = admit_batches(listed, fresh, cap, config)
+    fresh = L.new_batches(batches, read_ledger(spark, ledger_path), config).checkpoint()
+    admitted = admit_batches(listed, fresh, cap, config).checkpoint()
+    more = fresh.join(admitted, "run_key", "left_anti").limit(1).count() > 0
 
     plan = L.plan_moves(listed, admitted, config)
     plan.write.parquet(f"{run_dir}/plan")
     plan = spark.read.parquet(f"{run_dir}/plan")
     n = plan.count()
     if n == 0:
-        return None
+        return None, more
 
     statuses = FS.copy_objects(plan.repartition(_copy_partitions(spark, n)), root)
     statuses.write.parquet(f"{run_dir}/copies")
     statuses = spark.read.parquet(f"{run_dir}/copies")
-    return _finish(spark, root, ledger_path, run_id, run_dir, plan, statuses, started, config)
+    return _finish(spark, root, ledger_path, run_id, run_dir, plan, statuses, started,
+                   config), more
 
 
 def _finish(spark, root, ledger_path, run_id, run_dir, plan, statuses, started, config):
@@ -161,7 +163,8 @@ def ingest(spark: SparkSession, root: str, ledger_path: str, runs_path: str,
     """
     resume_runs(spark, root, ledger_path, runs_path, config)
     for _ in range(max_polls):
-        if ingest_poll(spark, root, ledger_path, runs_path, cap, config) is None:
+        _, more = ingest_poll(spark, root, ledger_path, runs_path, cap, config)
+        if not more:
             break
     return run_results(spark, runs_path)
 

@@ -52,3 +52,33 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_to_executors(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    The operators run Python on executors (CSV splitting, object storage
+    access), and those functions are pickled by reference to this package.
+    Where it is not installed on the executors, a zip of it is added with
+    `addPyFile`, once per context.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="silverkiln-pyfiles-")
+    archive = os.path.join(folder, "silverkiln.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for base, _, names in os.walk(package):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(base, n)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
