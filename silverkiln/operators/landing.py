@@ -231,3 +231,19 @@ def largest_batches(counts: DataFrame, k: int = 20) -> DataFrame:
     top = counts.orderBy(F.desc("total_bytes"), F.asc("run_key")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("total_bytes"), F.asc("run_key")))
     return top.select(rank.cast("int").alias("rank"), "run_key", "n_objects", "total_bytes")
+
+
+def batch_upload_spans(manifest: DataFrame, batches: DataFrame,
+                       config: LakeConfig = DEFAULT) -> DataFrame:
+    """Per ready batch: first and last write among its members, the marker
+    time, the upload span in seconds, and whether the marker came last (a
+    marker written early can strand files uploaded after the move)."""
+    m = members_with_batch(manifest, batches, config)
+    spans = m.groupBy("run_key", "marker_modified").agg(
+        F.min("last_modified").alias("first_write"), F.max("last_modified").alias("last_write"),
+        F.count(F.lit(1)).alias("n_objects"))
+    seconds = (F.unix_micros("last_write") - F.unix_micros("first_write")) / F.lit(1_000_000.0)
+    return spans.select("run_key", "first_write", "last_write",
+                        F.col("marker_modified").alias("marker_time"), "n_objects",
+                        seconds.alias("span_seconds"),
+                        (F.col("marker_modified") >= F.col("last_write")).alias("marker_last"))

@@ -77,3 +77,20 @@ def object_size_quantiles(inventory: DataFrame, accuracy: int = 10_000) -> DataF
                     F.col("q")[0].cast("bigint").alias("p50"),
                     F.col("q")[1].cast("bigint").alias("p95"),
                     F.col("q")[2].cast("bigint").alias("p99")))
+
+
+def path_parts(inventory: DataFrame) -> DataFrame:
+    """Every key split into zone, top folder, parent prefix, basename,
+    lower-case extension and depth (number of '/' separators)."""
+    k = F.col("key")
+    rest = F.substr(k, F.length(P.zone_of(k)) + 2)
+    last = P.basename(k)
+    return inventory.select(
+        "key", P.zone_of(k).alias("zone"),
+        F.when(rest.contains("/"), F.substring_index(rest, "/", 1)).otherwise(F.lit(""))
+        .alias("top_folder"),
+        P.parent_prefix(k).alias("parent"), last.alias("basename"),
+        F.when(last.contains("."), F.lower(F.substring_index(last, ".", -1))).otherwise("")
+        .alias("ext"),
+        (F.length(k) - F.length(F.regexp_replace(k, "/", ""))).cast("int").alias("depth"),
+        P.is_placeholder(k).alias("is_placeholder"))

@@ -132,6 +132,17 @@ def late_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.late_batches(L.new_batches(b, ledger), ledger)
 
 
+def path_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bucket key split into its parts, for ad-hoc key analysis."""
+    return S.path_parts(T.inventory(spark, tables_dir))
+
+
+def batch_upload_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each ready batch took to upload and whether its marker came last."""
+    inv, b = _batches(spark, tables_dir)
+    return L.batch_upload_spans(inv, b)
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------
 
 _OBJECTS = """objects AS (
@@ -308,3 +319,26 @@ LATE_BATCHES_SQL = f"""WITH {_BATCHES}, done AS (
 SELECT b.run_key, b.bronze_day, b.last_modified AS marker_modified, d.consolidated_at
 FROM batches b JOIN done d USING (bronze_day)
 WHERE b.run_key NOT IN (SELECT run_key FROM launched)"""
+
+PATH_PARTS_SQL = """
+WITH k AS (
+  SELECT key, split_part(key, '/', 1) AS zone,
+         substr(key, length(split_part(key, '/', 1)) + 2) AS rest,
+         regexp_extract(key, '[^/]*$') AS last
+  FROM bucket_inventory
+)
+SELECT key, zone, CASE WHEN strpos(rest, '/') > 0 THEN split_part(rest, '/', 1) ELSE '' END
+         AS top_folder,
+       regexp_extract(key, '^(.*/)', 1) AS parent, last AS basename,
+       CASE WHEN strpos(last, '.') > 0 THEN lower(regexp_extract(last, '[^.]*$')) ELSE '' END
+         AS ext,
+       CAST(length(key) - length(replace(key, '/', '')) AS INTEGER) AS depth,
+       ends_with(key, '/') AS is_placeholder
+FROM k"""
+
+BATCH_UPLOAD_SPANS_SQL = f"""WITH {_BATCHES}
+SELECT run_key, min(last_modified) AS first_write, max(last_modified) AS last_write,
+       marker_modified AS marker_time, count(*) AS n_objects,
+       (epoch_us(max(last_modified)) - epoch_us(min(last_modified))) / 1000000.0 AS span_seconds,
+       marker_modified >= max(last_modified) AS marker_last
+FROM members GROUP BY run_key, marker_modified"""
