@@ -9,11 +9,14 @@ from pyspark.sql import SparkSession
 # Settings that suit the jobs at any scale: adaptive execution re-plans joins
 # from measured stage sizes (broadcasting only a side proven small), splits
 # skewed partitions and coalesces small ones.
+# Arrow batches to Python are also capped in bytes, since one row can be a
+# whole data file.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
 }
 
 

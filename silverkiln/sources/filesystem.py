@@ -111,18 +111,29 @@ def list_objects(spark: SparkSession, root: str, prefixes,
     return seeds.mapInArrow(expand, MANIFEST_SCHEMA)
 
 
-def read_texts(keys: DataFrame, root: str, key: str = "key") -> DataFrame:
-    """`(key, body)`: the UTF-8 text of each named object."""
+def read_texts(keys: DataFrame, root: str, key: str = "key",
+               max_batch_bytes: int = 64 << 20, max_batch_files: int = 256) -> DataFrame:
+    """`(key, body)`: the UTF-8 text of each named object.
+
+    Output batches are flushed every `max_batch_bytes` or `max_batch_files`,
+    so a task never holds more than about one batch of file texts.
+    """
     schema = pa.schema([("key", pa.string()), ("body", pa.string())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs_, base_ = filesystem(root)
+        names, bodies, size = [], [], 0
         for b in batches:
-            names = b.column(0).to_pylist()
-            bodies = []
-            for k in names:
+            for k in b.column(0).to_pylist():
                 with fs_.open_input_stream(_join(base_, k)) as f:
-                    bodies.append(f.read().decode("utf-8", errors="replace"))
+                    data = f.read()
+                names.append(k)
+                bodies.append(data.decode("utf-8", errors="replace"))
+                size += len(data)
+                if size >= max_batch_bytes or len(names) >= max_batch_files:
+                    yield pa.RecordBatch.from_pydict({"key": names, "body": bodies}, schema=schema)
+                    names, bodies, size = [], [], 0
+        if names:
             yield pa.RecordBatch.from_pydict({"key": names, "body": bodies}, schema=schema)
 
     return keys.select(F.col(key).alias("key")).mapInArrow(read, "key string, body string")
