@@ -124,7 +124,7 @@ def malformed_csv_files(files: DataFrame) -> DataFrame:
         defect("too_many_fields", has_header & (long_rows > 0), long_rows, True),
         defect("header_only", has_header & (F.size("records") == 0), zero),
         defect("short_rows", has_header & (short_rows > 0), short_rows),
-        defect("no_record_id", ~empty & ~F.coalesce(
+        defect("no_record_id", ~F.coalesce(
             F.array_contains(F.col("header"), "record_id"), F.lit(False)), zero),
         defect("bom", F.col("has_bom"), zero),
         defect("crlf", F.col("has_crlf"), zero),

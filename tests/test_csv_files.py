@@ -91,6 +91,7 @@ def test_malformed_defects(spark):
            for r in RC.malformed_csv_files(RC.data_files(df)).collect()}
     assert got[("up/e/data.csv", "too_many_fields")] == (1, True)
     assert got[("up/g/data.csv", "empty")] == (0, True)
+    assert got[("up/g/data.csv", "no_record_id")] == (0, False)
     assert got[("up/f/data.csv", "header_only")] == (0, False)
     assert got[("up/d/data.csv", "short_rows")] == (1, False)
     assert got[("up/h/DATA.CSV", "no_record_id")] == (0, False)
