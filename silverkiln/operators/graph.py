@@ -50,10 +50,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     e = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = (nxt.join(e, ["hi", "lo"], "left_anti").limit(1).count()
-                   + e.join(nxt, ["hi", "lo"], "left_anti").limit(1).count())
+        diff = (nxt.withColumn("_n", F.lit(True))
+                .join(e.withColumn("_e", F.lit(True)), ["hi", "lo"], "full_outer")
+                .where(F.col("_n").isNull() | F.col("_e").isNull()))
         e = nxt
-        if changed == 0:
+        if diff.limit(1).count() == 0:
             break
     else:
         raise RuntimeError("connected components did not converge")
