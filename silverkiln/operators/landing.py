@@ -50,16 +50,22 @@ def detect_batches(manifest: DataFrame, config: LakeConfig = DEFAULT) -> DataFra
     folder make one batch, represented by the smallest marker key.
     Output: run_key, source_prefix, marker_key, last_modified, bronze_day.
     """
+    # Each marker row is paired with every folder prefix of its own folder;
+    # a window per folder tells whether that folder directly holds a marker,
+    # so nesting is found from one scan of the listing, without a self-join.
+    # Rows are one per (marker, folder level): a group folder above many
+    # markers makes a larger window partition of small rows, never of objects.
     markers = landing_markers(manifest, config)
-    folders = markers.select(F.col("source_prefix").alias("ancestor")).distinct()
-    inner = (markers
-             .select("key", "source_prefix",
-                     F.explode(P.folder_prefixes("source_prefix", below=config.landing))
-                     .alias("ancestor"))
-             .where(F.col("ancestor") != F.col("source_prefix"))
-             .join(folders, "ancestor", "left_semi")
-             .select("key"))
-    owners = markers.join(inner, "key", "left_anti")
+    pairs = markers.select("key", "source_prefix", "last_modified",
+                           F.explode(P.folder_prefixes("source_prefix", below=config.landing))
+                           .alias("ancestor"))
+    own = F.col("ancestor") == F.col("source_prefix")
+    holds_marker = F.max(own.cast("int")).over(Window.partitionBy("ancestor")) == 1
+    owners = (pairs.select("key", "source_prefix", "last_modified",
+                           (~own & holds_marker).alias("inside"))
+              .groupBy("key", "source_prefix", "last_modified")
+              .agg(F.max("inside").alias("nested"))
+              .where(~F.col("nested")))
     first = F.min(F.struct("key", "last_modified"))
     return (owners.groupBy("source_prefix").agg(first.alias("m"))
             .select(F.concat(F.lit(config.run_key_prefix), "source_prefix").alias("run_key"),
