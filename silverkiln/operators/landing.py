@@ -202,14 +202,14 @@ def marker_anomalies(manifest: DataFrame, batches: DataFrame,
     scope = F.when(k.startswith(config.landing), F.lit(config.landing)).otherwise(batch_root)
     markers = objs.select("key", "size", "last_modified", folder.alias("folder"),
                           scope.alias("scope"))
-    folders = markers.select(F.col("folder").alias("ancestor")).distinct()
-    nested = (markers.where(F.col("scope") != "")
-              .select("key", "folder", "scope",
-                      F.explode(P.folder_prefixes("folder")).alias("ancestor"))
-              .where((F.col("ancestor") != F.col("folder"))
-                     & (F.length("ancestor") >= F.length("scope")))
-              .join(folders, "ancestor", "left_semi")
-              .select("key").distinct()
+    pairs = (markers.where(F.col("scope") != "")
+             .select("key", "folder", F.explode(P.folder_prefixes("folder")).alias("ancestor"),
+                     "scope")
+             .where(F.length("ancestor") >= F.length("scope")))
+    own = F.col("ancestor") == F.col("folder")
+    holds_marker = F.max(own.cast("int")).over(Window.partitionBy("ancestor")) == 1
+    nested = (pairs.select("key", (~own & holds_marker).alias("inside"))
+              .where("inside").select("key").distinct()
               .withColumn("issue", F.lit("nested")))
 
     owning = (markers.where(F.col("key").startswith(config.landing))
