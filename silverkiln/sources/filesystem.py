@@ -65,50 +65,72 @@ def _batch(rows: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(rows, schema=_MANIFEST_ARROW)
 
 
+def _list_children(root: str):
+    """mapInArrow function: the direct children of each named folder."""
+    schema = pa.schema([("path", pa.string()), ("is_dir", pa.bool_()), ("size", pa.int64()),
+                        ("last_modified", pa.timestamp("us", tz="UTC"))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs as pafs
+
+        fs_, base_ = filesystem(root)
+        for b in batches:
+            for path in b.column(0).to_pylist():
+                infos = fs_.get_file_info(pafs.FileSelector(_join(base_, path), recursive=False,
+                                                            allow_not_found=True))
+                keep = [i for i in infos
+                        if i.type in (pafs.FileType.File, pafs.FileType.Directory)]
+                yield pa.RecordBatch.from_pydict({
+                    "path": [i.path[len(base_) + 1:] for i in keep],
+                    "is_dir": [i.type == pafs.FileType.Directory for i in keep],
+                    "size": [i.size if i.type == pafs.FileType.File else None for i in keep],
+                    "last_modified": [i.mtime_ns // 1000 if i.mtime_ns is not None else None
+                                      for i in keep],
+                }, schema=schema)
+    return run
+
+
+def _list_recursive(root: str):
+    """mapInArrow function: every file below each named folder."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs as pafs
+
+        fs_, base_ = filesystem(root)
+        for b in batches:
+            for path in b.column(0).to_pylist():
+                infos = fs_.get_file_info(pafs.FileSelector(_join(base_, path), recursive=True,
+                                                            allow_not_found=True))
+                yield _batch(_manifest_rows(fs_, base_, infos))
+    return run
+
+
 def list_objects(spark: SparkSession, root: str, prefixes,
                  partitions: int | None = None) -> DataFrame:
     """Manifest `(key, size, last_modified)` of every file under `root/prefix`,
     recursively, for one prefix or a list of them.
 
     Zero-byte files and names starting with '_' or '.' are included; a
-    missing prefix lists nothing. For a single prefix the first level is
-    listed on the driver and each sub-folder becomes one listing task; a list
-    of prefixes (such as a range of day folders) gives one task per prefix.
+    missing prefix lists nothing. For a single prefix, one task lists its
+    first level and each sub-folder found becomes a listing task of its own,
+    so a landing zone with millions of folders is never enumerated on the
+    driver; a list of prefixes (such as a range of day folders) gives one
+    task per prefix.
     """
-    from pyarrow import fs as pafs
-
-    fs, base = filesystem(root)
+    n = partitions or spark.sparkContext.defaultParallelism * 4
     if isinstance(prefixes, str):
-        top = _join(base, prefixes.rstrip("/"))
-        info = fs.get_file_info(top)
-        if info.type == pafs.FileType.NotFound:
-            targets = []
-        elif info.type == pafs.FileType.File:
-            targets = [(prefixes.rstrip("/"), False)]
-        else:
-            entries = fs.get_file_info(pafs.FileSelector(top, recursive=False))
-            targets = [(e.path[len(base) + 1:], e.type == pafs.FileType.Directory)
-                       for e in entries if e.type in (pafs.FileType.File, pafs.FileType.Directory)]
-    else:
-        targets = [(p.rstrip("/"), True) for p in prefixes]
-    if not targets:
+        seed = spark.createDataFrame([(prefixes.rstrip("/"),)], "path string")
+        children = seed.mapInArrow(
+            _list_children(root), "path string, is_dir boolean, size bigint, "
+                                  "last_modified timestamp")
+        files = children.where(~F.col("is_dir")).select(
+            F.col("path").alias("key"), "size", "last_modified")
+        folders = children.where(F.col("is_dir")).select("path").repartition(n)
+        return files.unionByName(folders.mapInArrow(_list_recursive(root), MANIFEST_SCHEMA))
+    if not prefixes:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    n = partitions or max(1, min(len(targets), spark.sparkContext.defaultParallelism * 4))
-    seeds = spark.createDataFrame(targets, "path string, recursive boolean").repartition(n)
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs_, base_ = filesystem(root)
-        for b in batches:
-            for path, recursive in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                full = _join(base_, path)
-                if recursive:
-                    infos = fs_.get_file_info(pafs.FileSelector(full, recursive=True,
-                                                                allow_not_found=True))
-                else:
-                    infos = [fs_.get_file_info(full)]
-                yield _batch(_manifest_rows(fs_, base_, infos))
-
-    return seeds.mapInArrow(expand, MANIFEST_SCHEMA)
+    seeds = spark.createDataFrame([(p.rstrip("/"),) for p in prefixes], "path string")
+    return seeds.repartition(min(n, len(prefixes))).mapInArrow(_list_recursive(root),
+                                                               MANIFEST_SCHEMA)
 
 
 def read_texts(keys: DataFrame, root: str, key: str = "key",
