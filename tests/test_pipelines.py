@@ -167,3 +167,23 @@ def test_backfill_replaces_only_good_days_and_repeats(spark, bronze):
     assert _rows(table2) == first
     reg = C.register_silver_table(spark, bronze, bronze.table.replace("data_consolidated", "s"))
     assert _rows(reg) == sorted((r for r in first if r[6] in (5, 8)), key=repr)
+
+
+def test_interrupted_run_is_finished_from_its_stored_plan(spark, landing):
+    root, ledger = landing
+    runs = f"{root}/_runs"
+    manifest = FS.list_objects(spark, root, "uploads/")
+    fresh = L.new_batches(L.detect_batches(manifest), I.read_ledger(spark, ledger))
+    only_a = fresh.where(F.col("run_key") == "ingest_uploads/a/")
+    # A run that stored its plan and then stopped before copying anything.
+    L.plan_moves(manifest, only_a).write.parquet(f"{runs}/interrupted/plan")
+
+    result = I.ingest(spark, root, ledger, runs)
+    per_key = result.groupBy("source_key").count().where("count > 1")
+    assert per_key.count() == 0
+    moved_a = result.where(F.col("run_key") == "ingest_uploads/a/").collect()
+    assert len(moved_a) == 6 and all(r.status == "moved" for r in moved_a)
+    left = [f for _, _, fs in os.walk(os.path.join(root, "uploads/a")) for f in fs]
+    assert left == []
+    launches = I.read_ledger(spark, ledger).where(F.col("run_key") == "ingest_uploads/a/")
+    assert launches.count() == 1
