@@ -9,7 +9,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from silverkiln.operators import landing as L
 from silverkiln.operators import loaded as LD
 from silverkiln.operators import notifications as N
 from silverkiln.streaming import events as SE
