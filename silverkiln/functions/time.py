@@ -51,16 +51,8 @@ def local_hour(ts, tz: str = DEFAULT.time_zone) -> Column:
     return F.hour(local_wall(ts, tz))
 
 
-def instant_from_utc_wall(ntz) -> Column:
-    """Instant whose UTC wall clock is the TIMESTAMP_NTZ `ntz`."""
-    micros = F.timestamp_diff("MICROSECOND", _ntz_epoch(), _col(ntz))
-    return F.timestamp_micros(micros)
 
 
-def day_partitions(day) -> list[Column]:
-    """year, month, day integer columns of a DATE column."""
-    d = _col(day)
-    return [F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day")]
 
 
 def partition_date() -> Column:

@@ -20,9 +20,6 @@ from silverkiln.functions import paths as P
 from silverkiln.functions.text import null_if_token
 from silverkiln.sources.csvtext import header_text, parse_bodies
 
-RECORD_SCHEMA = ", ".join(f"{c} string" for c in RECORD_COLUMNS)
-
-
 def data_files(files: DataFrame, config: LakeConfig = DEFAULT) -> DataFrame:
     """Files whose key, lower-cased, ends in '/data.csv'."""
     return files.where(P.is_data_file("key", config))
@@ -205,11 +202,6 @@ def day_records(day_files: DataFrame, bodies: DataFrame) -> DataFrame:
     return conform(rows, extra=("day",))
 
 
-def day_file_status(day_files: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Per selected file: day, key, fatal (a file without a body counts as empty)."""
-    parsed = _day_parsed(day_files, bodies).select("key", fatal_flag().alias("fatal"))
-    return (day_files.select("day", "key").join(parsed, "key", "left")
-            .select("day", "key", F.coalesce("fatal", F.lit(True)).alias("fatal")))
 
 
 def bronze_day_summary(day_files: DataFrame, bodies: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ Keys are relative to the root and use '/'.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -222,6 +221,3 @@ def delete_objects(keys: DataFrame, root: str, key: str = "key") -> DataFrame:
 
     return keys.select(F.col(key)).mapInArrow(delete, "key string, ok boolean, error string")
 
-
-def utc_now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc)
