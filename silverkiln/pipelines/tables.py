@@ -76,6 +76,20 @@ def clear_day_partition(spark: SparkSession, name: str, year: int, month: int, d
               f"SELECT {empty} FROM (SELECT 1) WHERE false")
 
 
+def drop_external_table(spark: SparkSession, name: str) -> None:
+    """Forget table `name` in the catalog, refusing managed tables.
+
+    Dropping an external table removes only its catalog entry, never files;
+    a managed table would take its data with it, so it is left alone.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
+        raise ValueError(f"{name} is a {kind.lower()} table; refusing to replace it")
+    spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
+
+
 def register_folder(spark: SparkSession, name: str, location: str,
                     provider: str = DEFAULT.table_provider) -> DataFrame:
     """Adopt an existing `year=/month=/day=` folder tree as a partitioned table.
@@ -85,7 +99,7 @@ def register_folder(spark: SparkSession, name: str, location: str,
     discovered at once. Treat the result as read-only: writes through the
     table would not follow the tree's zero-padded folder names.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
+    drop_external_table(spark, name)
     spark.sql(f"CREATE TABLE {quote_name(name)} ({TABLE_SCHEMA}) USING {provider} "
               f"PARTITIONED BY ({', '.join(DAY_COLUMNS)}) LOCATION '{location}'")
     spark.catalog.recoverPartitions(name)
@@ -94,14 +108,15 @@ def register_folder(spark: SparkSession, name: str, location: str,
 
 def replace_table(spark: SparkSession, df: DataFrame, name: str,
                   location: str | None = None) -> DataFrame:
-    """Write `df` as table `name` (replacing it) and return the table.
+    """Write `df` to a new folder and make it table `name`; return the table.
 
-    Without a location, the table is written to a fresh folder under the
-    session's checkpoint folder.
+    Without a location, a fresh folder under the session's checkpoint folder
+    is used. An earlier external table of that name is only forgotten, its
+    files stay where they are.
     """
     location = location or scratch_path(spark, name)
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
-    df.write.mode("overwrite").option("path", location).saveAsTable(name)
+    drop_external_table(spark, name)
+    df.write.mode("errorifexists").option("path", location).saveAsTable(name)
     return spark.table(name)
 
 
