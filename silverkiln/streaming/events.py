@@ -1,18 +1,15 @@
 """Notification streams: each event once, and batches found as markers arrive.
 
-Deduplication keeps one state entry per event id for good (no watermark), so
-a redelivery days later is still recognised; the state lives in the query's
-checkpoint and survives restarts.
+Both keep what they have emitted in their sink, written per micro-batch under
+the micro-batch id: a micro-batch replayed after a restart overwrites its own
+folder and compares only with earlier ones, so nothing is emitted twice or
+lost, and every event id ever seen stays known (no watermark).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from silverkiln.config import DEFAULT, LakeConfig
 from silverkiln.functions import paths as P
@@ -22,41 +19,53 @@ from silverkiln.streaming.sources import feed, run
 
 EVENT_SCHEMA = ("event_id string, event_time timestamp, event_name string, bucket string, "
                 "key string, size bigint, sequencer string, received_at timestamp")
-FIRST_SCHEMA = ("event_id string, event_time timestamp, event_name string, key string, "
-                "size bigint, sequencer string, first_received timestamp")
-
-
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit an event id's earliest delivery the first time the id is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    row = pdf.loc[[pdf["received_at"].idxmin()]]
-    state.update((True,))
-    yield pd.DataFrame({
-        "event_id": row["event_id"], "event_time": row["event_time"],
-        "event_name": row["event_name"], "key": row["key"], "size": row["size"],
-        "sequencer": row["sequencer"], "first_received": row["received_at"],
-    })
-
-
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """Streaming: each event id once, at its first delivery, key decoded."""
-    firsts = events.groupBy("event_id").applyInPandasWithState(
-        _first_delivery, FIRST_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    return firsts.select("event_id", "event_time", "event_name",
-                         decode_object_key("key").alias("key"), "size", "sequencer",
-                         "first_received")
+FIRST_COLUMNS = ["event_id", "event_time", "event_name", "key", "size", "sequencer",
+                 "first_received"]
+
+
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Earliest delivery of each event id in a set of deliveries, key decoded.
+
+    `min_by` is reduced map-side, so repeats never travel whole."""
+    fields = F.struct("event_time", "event_name", "key", "size", "sequencer")
+    return (deliveries.groupBy("event_id")
+            .agg(F.min_by(fields, F.col("received_at")).alias("e"),
+                 F.min("received_at").alias("first_received"))
+            .select("event_id", "e.event_time", "e.event_name",
+                    decode_object_key("e.key").alias("key"), "e.size", "e.sequencer",
+                    "first_received"))
+
+
+def _earlier(spark: SparkSession, folder: str, batch_id: int):
+    from pyarrow import fs as pafs
+
+    from silverkiln.sources.filesystem import filesystem
+
+    fs, base = filesystem(folder)
+    if fs.get_file_info(base).type == pafs.FileType.NotFound:
+        return None
+    return spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
 
 
 def run_event_dedup(spark: SparkSession, source: str, checkpoint: str, sink: str,
                     trigger: str | None = None):
-    """Deduplicate the notification feed in `source` into the Parquet `sink`."""
-    out = first_deliveries(feed(spark, source, EVENT_SCHEMA))
-    return run(out.writeStream.format("parquet").option("path", sink)
-               .option("checkpointLocation", checkpoint).outputMode("append"), trigger)
+    """Emit each notification of the feed in `source` once, at its first
+    delivery, into the Parquet folder `sink` (partitioned by batch_id)."""
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        s = df.sparkSession
+        firsts = first_deliveries(df)
+        seen = _earlier(s, sink, batch_id)
+        if seen is not None:
+            firsts = firsts.join(seen.select("event_id"), "event_id", "left_anti")
+        firsts.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+
+    return run(feed(spark, source, EVENT_SCHEMA).writeStream.foreachBatch(per_batch)
+               .option("checkpointLocation", checkpoint), trigger)
+
+
+def emitted_events(spark: SparkSession, sink: str) -> DataFrame:
+    """Every event the dedup stream has emitted."""
+    return spark.read.parquet(sink).select(*FIRST_COLUMNS)
 
 
 def run_event_batches(spark: SparkSession, source: str, checkpoint: str, state_dir: str,
@@ -64,14 +73,13 @@ def run_event_batches(spark: SparkSession, source: str, checkpoint: str, state_d
                       config: LakeConfig = DEFAULT):
     """Find ready batches from marker creations as notifications stream in.
 
-    Each micro-batch stores its marker creations under its batch id (a
-    replayed batch overwrites its own folder), then recomputes the batches
-    from all markers stored so far, so the outermost-folder and smallest-key
-    rules see every marker at once. `state_dir/batches` always holds the
-    current batch set; `state_dir/emitted` logs each run key once, in the
-    micro-batch that first produced it.
+    Each micro-batch stores its marker creations under its batch id, then
+    recomputes the batch set from all markers stored so far (repeated
+    deliveries collapse in the earliest creation time per marker), so the
+    outermost-folder and smallest-key rules see every marker at once. The set
+    is stored per micro-batch under `state_dir/batches`, and `state_dir/emitted`
+    logs each run key once, in the micro-batch that first produced it.
     """
-    events = feed(spark, source, EVENT_SCHEMA).dropDuplicates(["event_id"])
     root = state_dir.rstrip("/")
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
@@ -84,24 +92,21 @@ def run_event_batches(spark: SparkSession, source: str, checkpoint: str, state_d
         seen = (s.read.parquet(f"{root}/markers").where(F.col("batch_id") <= batch_id)
                 .groupBy("key").agg(F.min("event_time").alias("last_modified"))
                 .select("key", F.lit(0).cast("bigint").alias("size"), "last_modified"))
-        batches = L.new_batches(L.detect_batches(seen, config), ledger, config)
-        batches.write.mode("overwrite").parquet(f"{root}/batches_{batch_id}")
-        current = s.read.parquet(f"{root}/batches_{batch_id}")
-        earlier = _emitted_before(s, root, batch_id)
-        fresh = current.join(earlier, "run_key", "left_anti") if earlier is not None else current
+        snapshot = f"{root}/batches/batch_id={batch_id}"
+        L.new_batches(L.detect_batches(seen, config), ledger, config) \
+            .write.mode("overwrite").parquet(snapshot)
+        current = s.read.parquet(snapshot)
+        earlier = _earlier(s, f"{root}/emitted", batch_id)
+        fresh = (current.join(earlier.select("run_key"), "run_key", "left_anti")
+                 if earlier is not None else current)
         fresh.write.mode("overwrite").parquet(f"{root}/emitted/batch_id={batch_id}")
-        current.write.mode("overwrite").parquet(f"{root}/batches")
 
-    return run(events.writeStream.foreachBatch(per_batch)
+    return run(feed(spark, source, EVENT_SCHEMA).writeStream.foreachBatch(per_batch)
                .option("checkpointLocation", checkpoint), trigger)
 
 
-def _emitted_before(spark: SparkSession, root: str, batch_id: int):
-    from silverkiln.sources.filesystem import filesystem
-    from pyarrow import fs as pafs
-
-    fs, base = filesystem(f"{root}/emitted")
-    if fs.get_file_info(base).type == pafs.FileType.NotFound:
-        return None
-    return (spark.read.parquet(f"{root}/emitted").where(F.col("batch_id") < batch_id)
-            .select("run_key"))
+def current_batches(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The batch set after the latest micro-batch of `run_event_batches`."""
+    snapshots = spark.read.parquet(f"{state_dir.rstrip('/')}/batches")
+    latest = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.where(F.col("batch_id") == latest).drop("batch_id")

@@ -45,7 +45,7 @@ def test_event_dedup_survives_restart(spark):
     SE.run_event_dedup(spark, feed, ckpt, sink)
     _wave(spark, w2, SE.EVENT_SCHEMA, feed, 2)
     SE.run_event_dedup(spark, feed, ckpt, sink)
-    got = sorted(tuple(r) for r in spark.read.parquet(sink).collect())
+    got = sorted(tuple(r) for r in SE.emitted_events(spark, sink).collect())
     batch = N.event_dedup(spark.createDataFrame(w1 + w2, SE.EVENT_SCHEMA)).drop("n_deliveries")
     assert got == sorted(tuple(r) for r in batch.collect())
     assert len(got) == 3 and {r[3] for r in got} == {"uploads/a b/x", "uploads/a/y"}
@@ -67,7 +67,7 @@ def test_event_batches_apply_outermost_rule_across_waves(spark):
         _wave(spark, w, SE.EVENT_SCHEMA, feed, n)
         SE.run_event_batches(spark, feed, f"{root}/ckpt", f"{root}/state", ledger)
     got = {r.run_key: (r.marker_key, r.last_modified) for r in
-           spark.read.parquet(f"{root}/state/batches").collect()}
+           SE.current_batches(spark, f"{root}/state").collect()}
     assert set(got) == {"ingest_uploads/a/", "ingest_uploads/b/"}
     assert got["ingest_uploads/b/"][0] == "uploads/b/INTRINSICS.JSON"
     emitted = spark.read.parquet(f"{root}/state/emitted").groupBy("run_key").count()
