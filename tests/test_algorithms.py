@@ -94,12 +94,16 @@ def test_sessionize_matches_naive_scan(spark):
     df = spark.createDataFrame(events, "k string, t timestamp, w long")
     got = sorted((r.k, r.session_start, r.session_end, r.n_objects, r.total_bytes)
                  for r in sessionize(df, "k", "t", 600, "w", bucket_seconds=1800).collect())
+    def utc(t):
+        # collect() renders instants as naive datetimes in the Python process zone.
+        return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
     want = [(k, s.replace(tzinfo=None), e.replace(tzinfo=None), n, w)
             for k, s, e, n, w in _naive_sessions(events, 600)]
-    got = [(k, s.astimezone(dt.timezone.utc).replace(tzinfo=None) if s.tzinfo else s, e, n, w)
-           for k, s, e, n, w in got]
-    assert len(got) == len(want)
-    assert [(g[0], g[3], g[4]) for g in got] == [(w[0], w[3], w[4]) for w in want]
+    got = sorted((k, utc(s), utc(e), n, w) for k, s, e, n, w in got)
+    assert got == want
+    edge = [g for g in got if g[0] == "edge"]
+    assert [g[3] for g in edge] == [2, 1]
 
 
 def _loaded(spark, rows):
