@@ -164,6 +164,7 @@ def copy_objects(plan: DataFrame, root: str, source: str = "key",
                  dest: str = "dest_key") -> DataFrame:
     """Copy each `source` object to `dest` byte for byte; one status row per object.
 
+    A copy counts only when the destination then has the source's size.
     Output: source key, dest key, ok boolean, error string. Copying again to
     the same destination is harmless, so a retried task gives the same result.
     """
@@ -177,9 +178,12 @@ def copy_objects(plan: DataFrame, root: str, source: str = "key",
             oks, errors = [], []
             for s, d in zip(srcs, dsts):
                 try:
-                    target = _join(base_, d)
+                    source, target = _join(base_, s), _join(base_, d)
                     fs_.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                    fs_.copy_file(_join(base_, s), target)
+                    fs_.copy_file(source, target)
+                    want, got = fs_.get_file_info(source).size, fs_.get_file_info(target).size
+                    if want != got:
+                        raise OSError(f"copied {got} of {want} bytes")
                     oks.append(True)
                     errors.append(None)
                 except Exception as exc:  # a failed copy is reported, not raised
