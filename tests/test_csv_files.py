@@ -30,6 +30,7 @@ ODD_BODIES = {
     "up/i/data.csv": "record_id,record_id,timestamp\n1,2,t\n",
     "up/j/data.csv": "record_id,timestamp,intrinsics,results\nnull,None,n/a,#N/A\n\"\",x,y,z",
     "up/k/mydata.csv": "record_id\n1\n",
+    "up/l/data.csv": "a,b\n1,2\n3,4\n",
 }
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -41,6 +42,9 @@ LANDING = {
     "uploads/intrinsics.json": b"root marker\n",
     "uploads/d/intrinsics.json": b"{}", "uploads/d/data.csv": b"fails\n",
     "uploads/e/intrinsics.json": b"{}",
+    "uploads/f/old_intrinsics.json": b"{}",
+    "uploads/x/y/intrinsics.json": b"{}", "uploads/x/y/data.csv": b"n\n",
+    "uploads/_g/intrinsics.json": b"{}",
 }
 
 
@@ -66,7 +70,7 @@ def test_ingest_moves_ready_batches_once(spark, landing):
 
     result = {r.source_key: r for r in I.ingest(spark, root, ledger, f"{root}/_runs").collect()}
     moved = {k for k, r in result.items() if r.status == "moved"}
-    assert moved == {k for k in LANDING if k.split("/")[1] in ("a", "b [2]", "c")}
+    assert moved == {k for k in LANDING if k.split("/")[1] in ("a", "b [2]", "c", "x", "_g")}
     assert {k for k, r in result.items() if r.status == "failed"} == {
         "uploads/d/intrinsics.json", "uploads/d/data.csv"}
     for k in moved:
@@ -75,10 +79,13 @@ def test_ingest_moves_ready_batches_once(spark, landing):
             assert f.read() == LANDING[k]
         assert result[k].dest_key.startswith("data/2024/03/10/")
     for k in ("uploads/d/intrinsics.json", "uploads/d/data.csv", "uploads/ab/data.csv",
-              "uploads/e/intrinsics.json", "uploads/intrinsics.json"):
+              "uploads/e/intrinsics.json", "uploads/intrinsics.json",
+              "uploads/f/old_intrinsics.json"):
         assert os.path.exists(os.path.join(root, k))
     assert result["uploads/c/x/y.txt"].rel_key == "x/y.txt"
     assert result["uploads/b [2]/data.csv"].folder == "b [2]"
+    assert re.match(r"^data/2024/03/10/y_[0-9a-f]{6}/data.csv$",
+                    result["uploads/x/y/data.csv"].dest_key)
 
     runs = {r.run_key: r.status for r in I.read_ledger(spark, ledger).collect()}
     assert runs["ingest_uploads/d/"] == "FAILURE" and runs["ingest_uploads/a/"] == "SUCCESS"
@@ -92,7 +99,7 @@ def test_admission_cap_counts_markers(spark, landing):
     manifest = FS.list_objects(spark, root, "uploads/")
     fresh = L.new_batches(L.detect_batches(manifest), I.read_ledger(spark, ledger))
     admitted = {r.run_key for r in I.admit_batches(manifest, fresh, 2).collect()}
-    assert admitted == {"ingest_uploads/a/", "ingest_uploads/b [2]/"}
+    assert admitted == {"ingest_uploads/_g/", "ingest_uploads/a/"}
 
 
 # Made-up bronze days: quoting and spacing that must survive the CSV export.
