@@ -47,6 +47,9 @@ def parse_bodies(bodies: DataFrame, key: str = "key", body: str = "body") -> Dat
     records array<array<string>>, oversized (a row longer than the header),
     has_short (a row shorter than the header).
     """
+    from silverkiln.session import ship_to_executors
+
+    ship_to_executors(bodies.sparkSession)
     rows = F.col("_rows")
     parsed = bodies.select(
         F.col(key).alias("key"),

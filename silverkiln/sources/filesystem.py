@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverkiln.session import ship_to_executors
+
 MANIFEST_SCHEMA = "key string, size bigint, last_modified timestamp"
 
 _MANIFEST_ARROW = pa.schema([
@@ -115,6 +117,7 @@ def list_objects(spark: SparkSession, root: str, prefixes,
     driver; a list of prefixes (such as a range of day folders) gives one
     task per prefix.
     """
+    ship_to_executors(spark)
     n = partitions or spark.sparkContext.defaultParallelism * 4
     if isinstance(prefixes, str):
         seed = spark.createDataFrame([(prefixes.rstrip("/"),)], "path string")
@@ -139,6 +142,7 @@ def read_texts(keys: DataFrame, root: str, key: str = "key",
     Output batches are flushed every `max_batch_bytes` or `max_batch_files`,
     so a task never holds more than about one batch of file texts.
     """
+    ship_to_executors(keys.sparkSession)
     schema = pa.schema([("key", pa.string()), ("body", pa.string())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,6 +172,7 @@ def copy_objects(plan: DataFrame, root: str, source: str = "key",
     Output: source key, dest key, ok boolean, error string. Copying again to
     the same destination is harmless, so a retried task gives the same result.
     """
+    ship_to_executors(plan.sparkSession)
     schema = pa.schema([("key", pa.string()), ("dest_key", pa.string()),
                         ("ok", pa.bool_()), ("error", pa.string())])
 
@@ -201,6 +206,7 @@ def delete_objects(keys: DataFrame, root: str, key: str = "key") -> DataFrame:
 
     Output: key, ok boolean, error string.
     """
+    ship_to_executors(keys.sparkSession)
     schema = pa.schema([("key", pa.string()), ("ok", pa.bool_()), ("error", pa.string())])
 
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
