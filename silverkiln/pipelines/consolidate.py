@@ -117,15 +117,16 @@ def conformed(parsed: DataFrame) -> DataFrame:
 def write_day_csv(rows: DataFrame, lake: Lake, day: _dt.date) -> str:
     """Overwrite the day's consolidated CSV export; returns its path."""
     path = lake.path(lake.consolidated_csv(day))
-    rows.select(*RECORD_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    rows.select(*RECORD_COLUMNS).hint("rebalance").write.mode("overwrite") \
+        .options(**CSV_OPTIONS).csv(path)
     return path
 
 
 def write_day_parquet(rows: DataFrame, lake: Lake, day: _dt.date) -> str:
     """Overwrite the day's silver Parquet (the four record columns); returns its path."""
     path = lake.path(lake.silver_day(day))
-    rows.select(*RECORD_COLUMNS).write.mode("overwrite").option("compression", "snappy") \
-        .parquet(path)
+    rows.select(*RECORD_COLUMNS).hint("rebalance").write.mode("overwrite") \
+        .option("compression", "snappy").parquet(path)
     return path
 
 
@@ -135,10 +136,13 @@ def write_silver_days(rows: DataFrame, lake: Lake) -> None:
     Partition values are written as zero-padded text ('month=03'), the layout
     of single-day writes, and only the days present are replaced.
     """
-    padded = rows.select(*RECORD_COLUMNS,
-                         F.format_string("%04d", "year").alias("year"),
-                         F.format_string("%02d", "month").alias("month"),
-                         F.format_string("%02d", "day").alias("day"))
+    # Rebalance by day: adaptive execution sizes the partitions, so a day gets
+    # a few well-sized files, and splits a catch-up day across tasks.
+    padded = rows.hint("rebalance", *DAY_COLUMNS).select(
+        *RECORD_COLUMNS,
+        F.format_string("%04d", "year").alias("year"),
+        F.format_string("%02d", "month").alias("month"),
+        F.format_string("%02d", "day").alias("day"))
     (padded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy(*DAY_COLUMNS)
      .parquet(lake.path(lake.config.silver.rstrip("/"))))
