@@ -91,6 +91,29 @@ def _list_children(root: str):
     return run
 
 
+def _expand(root: str):
+    """mapInArrow function over listed entries: files pass through as
+    manifest rows, folders are listed recursively."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs as pafs
+
+        fs_, base_ = filesystem(root)
+        for b in batches:
+            paths, dirs = b.column(0).to_pylist(), b.column(1).to_pylist()
+            files = [i for i, d in enumerate(dirs) if not d]
+            if files:
+                yield pa.RecordBatch.from_arrays(
+                    [b.column(0).take(files), b.column(2).take(files),
+                     b.column(3).take(files).cast(pa.timestamp("us", tz="UTC"))],
+                    schema=_MANIFEST_ARROW)
+            for path, is_dir in zip(paths, dirs):
+                if is_dir:
+                    infos = fs_.get_file_info(pafs.FileSelector(
+                        _join(base_, path), recursive=True, allow_not_found=True))
+                    yield _batch(_manifest_rows(fs_, base_, infos))
+    return run
+
+
 def _list_recursive(root: str):
     """mapInArrow function: every file below each named folder."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,10 +147,7 @@ def list_objects(spark: SparkSession, root: str, prefixes,
         children = seed.mapInArrow(
             _list_children(root), "path string, is_dir boolean, size bigint, "
                                   "last_modified timestamp")
-        files = children.where(~F.col("is_dir")).select(
-            F.col("path").alias("key"), "size", "last_modified")
-        folders = children.where(F.col("is_dir")).select("path").repartition(n)
-        return files.unionByName(folders.mapInArrow(_list_recursive(root), MANIFEST_SCHEMA))
+        return children.repartition(n).mapInArrow(_expand(root), MANIFEST_SCHEMA)
     if not prefixes:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     seeds = spark.createDataFrame([(p.rstrip("/"),) for p in prefixes], "path string")
