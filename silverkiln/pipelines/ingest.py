@@ -100,7 +100,8 @@ def ingest_poll(spark: SparkSession, root: str, ledger_path: str, runs_path: str
 
 def _finish(spark, root, ledger_path, run_id, run_dir, plan, statuses, started, config):
     batch_ok = (plan.select("run_key", "key").join(statuses.select("key", "ok"), "key", "left")
-                .groupBy("run_key").agg(F.bool_and(F.coalesce("ok", F.lit(False))).alias("ok")))
+                .groupBy("run_key").agg(F.bool_and(F.coalesce("ok", F.lit(False))).alias("ok"))
+                .checkpoint())
     doomed = plan.join(batch_ok.where("ok"), "run_key", "left_semi")
     marker = P.is_marker("key", config)
     for part, name in ((doomed.where(~marker), "deleted_objects"),
