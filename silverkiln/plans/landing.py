@@ -143,7 +143,7 @@ def batch_upload_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.batch_upload_spans(inv, b)
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------
+# --- the same results stated in DuckDB SQL ---------------------------------
 
 _OBJECTS = """objects AS (
   SELECT key, size, last_modified FROM bucket_inventory

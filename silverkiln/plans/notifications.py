@@ -59,7 +59,7 @@ def ledger_marker_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.ledger_marker_times(T.run_ledger(spark, tables_dir))
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------
+# --- the same results stated in DuckDB SQL ---------------------------------
 
 _DEDUP = """dedup AS (
   SELECT event_id, arg_min(event_time, received_at) AS event_time,

@@ -186,7 +186,7 @@ def view_models(spark: SparkSession, tables_dir: str, models=MODELS) -> DataFram
     return spark.table(names[-1])
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------
+# --- the same results stated in DuckDB SQL ---------------------------------
 
 DAILY_RECORD_SUMMARY_SQL = """
 SELECT year, month, day, count(*) AS n_records, count(results) AS n_results,

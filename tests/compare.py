@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query as unordered row bags."""
+"""Compare a Spark result with a DuckDB statement of it, as unordered row bags."""
 
 from __future__ import annotations
 

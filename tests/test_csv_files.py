@@ -1,7 +1,7 @@
 """Data-file parsing checked against pandas' CSV reader, file by file.
 
 The upload format is whatever pandas reads with its defaults (all text kept
-as text), so pandas is the brute-force reference here.
+as text), so pandas is the brute-force check here.
 """
 
 from __future__ import annotations
