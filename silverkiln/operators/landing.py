@@ -86,7 +86,7 @@ def new_batches(batches: DataFrame, ledger: DataFrame, config: LakeConfig = DEFA
     return batches.join(launched_run_keys(ledger, config), "run_key", "left_anti")
 
 
-def _owned_by(df: DataFrame, key: str, batches: DataFrame, config: LakeConfig) -> DataFrame:
+def owned_by(df: DataFrame, key: str, batches: DataFrame, config: LakeConfig) -> DataFrame:
     """Join each row to the batch whose folder is a prefix of `key`.
 
     The key's folder prefixes are exploded and equi-joined to the batch
@@ -103,7 +103,7 @@ def members_with_batch(manifest: DataFrame, batches: DataFrame,
     """Every landing object under a batch folder, with its batch's columns."""
     objects = objects_under(manifest, config.landing).drop("rel_key")
     b = batches.select(*BATCH_COLUMNS).withColumnRenamed("last_modified", "marker_modified")
-    return (_owned_by(objects, "key", b, config)
+    return (owned_by(objects, "key", b, config)
             .withColumn("rel_key", P.relative_key("key", "source_prefix")))
 
 
@@ -161,7 +161,7 @@ def limit_batches(manifest: DataFrame, batches: DataFrame, ledger: DataFrame,
     kept = (landing_markers(manifest, config).select("key")
             .orderBy("key").limit(cap)
             .withColumn("position", F.row_number().over(Window.orderBy("key"))))
-    reached = (_owned_by(kept, "key", batches.select(*BATCH_COLUMNS), config)
+    reached = (owned_by(kept, "key", batches.select(*BATCH_COLUMNS), config)
                .groupBy(*BATCH_COLUMNS).agg(F.min("position").alias("position")))
     return new_batches(reached, ledger, config).select(
         *BATCH_COLUMNS, F.col("position").cast("int").alias("position"))

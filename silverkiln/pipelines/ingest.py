@@ -55,7 +55,7 @@ def admit_batches(manifest: DataFrame, batches: DataFrame, cap: int,
     belong to `batches`. The cap applies after launched batches are removed,
     so folders stuck in landing cannot starve new ones."""
     markers = L.landing_markers(manifest, config).select("key")
-    owned = L._owned_by(markers, "key", batches.select("source_prefix", "run_key"), config)
+    owned = L.owned_by(markers, "key", batches.select("source_prefix", "run_key"), config)
     kept = owned.orderBy("key").limit(cap).select("run_key").distinct()
     return batches.join(kept, "run_key", "left_semi")
 
