@@ -86,7 +86,8 @@ def new_batches(batches: DataFrame, ledger: DataFrame, config: LakeConfig = DEFA
     return batches.join(launched_run_keys(ledger, config), "run_key", "left_anti")
 
 
-def owned_by(df: DataFrame, key: str, batches: DataFrame, config: LakeConfig) -> DataFrame:
+def owned_by(df: DataFrame, key: str, batches: DataFrame,
+             config: LakeConfig = DEFAULT) -> DataFrame:
     """Join each row to the batch whose folder is a prefix of `key`.
 
     The key's folder prefixes are exploded and equi-joined to the batch
