@@ -269,3 +269,23 @@ def stale_consolidated_files(manifest: DataFrame, bodies: DataFrame,
              | (F.col("data_rows") != F.col("consolidated_rows")))
     return out.withColumn("stale", stale)
 
+
+
+def consolidation_backlog(manifest: DataFrame, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Per bronze day with data files: how many are newer than the day's
+    consolidated export (all of them when there is none), the input of an
+    incremental backfill."""
+    pattern = "^" + config.bronze + r"\d{4}/\d{2}/\d{2}/" + config.consolidated_dir + "/" \
+        + config.consolidated_name.replace(".", r"\.") + "$"
+    exports = (manifest.where(F.col("key").rlike(pattern))
+               .select(P.bronze_day_of_key("key", config).alias("day"),
+                       F.col("last_modified").alias("consolidated_modified")))
+    files = select_day_files(manifest, config).join(exports, "day", "left")
+    newer = F.col("consolidated_modified").isNull() | (
+        F.col("last_modified") > F.col("consolidated_modified"))
+    return (files.groupBy("day", "consolidated_modified").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.count_if(newer).alias("n_newer"),
+        F.max("last_modified").alias("newest_file"))
+        .select("day", "n_files", "n_newer", "newest_file", "consolidated_modified",
+                (F.col("n_newer") > 0).alias("needs_backfill")))

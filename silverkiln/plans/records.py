@@ -111,6 +111,11 @@ def data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.data_tests(_loaded(spark, tables_dir), T.devices(spark, tables_dir))
 
 
+def camera_silent_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-service cameras without records on days their plant recorded."""
+    return M.camera_silent_days(_loaded(spark, tables_dir), T.devices(spark, tables_dir))
+
+
 def replacement_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each camera's chain of replacements back to the original installation."""
     return G.replacement_chains(T.devices(spark, tables_dir))
@@ -395,3 +400,19 @@ SELECT device_id,
          AS chain_length,
        next_id IS NOT NULL AS broken
 FROM nxt"""
+
+CAMERA_SILENT_DAYS_SQL = f"""WITH {_MEASURED}, {_SITES}, usage AS (
+  SELECT DISTINCT serial, day_date FROM measured WHERE serial IS NOT NULL
+), plant_days AS (
+  SELECT DISTINCT s.site, u.day_date FROM usage u JOIN sites s USING (serial)
+), cams AS (
+  SELECT device_id, serial,
+         lower(regexp_replace(regexp_replace(site, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS site,
+         CAST(timezone('Europe/Madrid', installed_at) AS DATE) AS since,
+         CAST(timezone('Europe/Madrid', retired_at) AS DATE) AS until
+  FROM devices
+)
+SELECT c.device_id, c.serial, c.site, p.day_date
+FROM cams c JOIN plant_days p USING (site)
+WHERE p.day_date >= c.since AND (c.until IS NULL OR p.day_date <= c.until)
+  AND NOT EXISTS (SELECT 1 FROM usage u WHERE u.serial = c.serial AND u.day_date = p.day_date)"""
