@@ -274,12 +274,13 @@ def stale_consolidated_files(manifest: DataFrame, bodies: DataFrame,
 def consolidation_backlog(manifest: DataFrame, config: LakeConfig = DEFAULT) -> DataFrame:
     """Per bronze day with data files: how many are newer than the day's
     consolidated export (all of them when there is none), the input of an
-    incremental backfill."""
+    incremental backfill. The export is a single file or a folder of part
+    files; its time is its newest file."""
     pattern = "^" + config.bronze + r"\d{4}/\d{2}/\d{2}/" + config.consolidated_dir + "/" \
-        + config.consolidated_name.replace(".", r"\.") + "$"
+        + config.consolidated_name.replace(".", r"\.") + "(/[^/]+)?$"
     exports = (manifest.where(F.col("key").rlike(pattern))
-               .select(P.bronze_day_of_key("key", config).alias("day"),
-                       F.col("last_modified").alias("consolidated_modified")))
+               .groupBy(P.bronze_day_of_key("key", config).alias("day"))
+               .agg(F.max("last_modified").alias("consolidated_modified")))
     files = select_day_files(manifest, config).join(exports, "day", "left")
     newer = F.col("consolidated_modified").isNull() | (
         F.col("last_modified") > F.col("consolidated_modified"))

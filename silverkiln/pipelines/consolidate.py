@@ -252,6 +252,16 @@ def backfill_days_list(spark: SparkSession, lake: Lake,
     return spark.table(lake.table), report
 
 
+def backfill_backlog(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
+    """Rebuild exactly the bronze days whose data files are newer than their
+    consolidated export (or that have none): an incremental backfill that
+    also picks up batches landing after their day's scheduled run."""
+    manifest = FS.list_objects(spark, lake.root, lake.config.bronze)
+    days = [r[0] for r in RC.consolidation_backlog(manifest, lake.config)
+            .where("needs_backfill").select("day").collect()]
+    return backfill_days_list(spark, lake, sorted(days))
+
+
 def register_silver_table(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     """Adopt the lake's silver tree as a partitioned, read-only catalog table."""
     return TB.register_folder(spark, name, lake.path(lake.config.silver.rstrip("/")),

@@ -194,3 +194,15 @@ def test_interrupted_run_is_finished_from_its_stored_plan(spark, landing):
     assert left == []
     launches = I.read_ledger(spark, ledger).where(F.col("run_key") == "ingest_uploads/a/")
     assert launches.count() == 1
+
+
+def test_backfill_backlog_rebuilds_only_days_behind_their_export(spark, bronze):
+    old = os.path.join(bronze.root, "data/2024/03/05/_consolidated/data_consolidated.csv")
+    early = (T0 - dt.timedelta(days=1)).timestamp()
+    os.utime(old, (early, early))
+    table, report = C.backfill_backlog(spark, bronze)
+    # Day 5 has an export older than its files; days 6 and 8 have none.
+    assert {r.day.day: r.status for r in report.collect()} == {
+        5: "replaced", 6: "bad_file", 8: "replaced"}
+    _, again = C.backfill_backlog(spark, bronze)
+    assert {r.day.day: r.status for r in again.collect()} == {6: "bad_file"}
