@@ -37,6 +37,8 @@ from silverkiln.sources import filesystem as FS
 LEDGER_SCHEMA = ("run_id string, job_name string, run_key string, source_prefix string, "
                  "marker_ts string, status string, created_at timestamp, ended_at timestamp")
 RESULT_COLUMNS = ["run_key", "source_key", "dest_key", "bronze_day", "folder", "rel_key", "status"]
+RESULT_SCHEMA = ("run_key string, source_key string, dest_key string, bronze_day date, "
+                 "folder string, rel_key string, status string")
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -172,8 +174,7 @@ def ingest(spark: SparkSession, root: str, ledger_path: str, runs_path: str,
 
 def run_results(spark: SparkSession, runs_path: str) -> DataFrame:
     """Per-object results of every finished run under `runs_path`."""
-    schema = ("run_key string, source_key string, dest_key string, bronze_day date, "
-              "folder string, rel_key string, status string")
+    schema = RESULT_SCHEMA
     fs, base = FS.filesystem(runs_path)
     from pyarrow import fs as pafs
 

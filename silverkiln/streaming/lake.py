@@ -45,6 +45,20 @@ def run_stream_ingest(spark: SparkSession, root: str, arrivals: str, checkpoint:
                .option("checkpointLocation", checkpoint), trigger)
 
 
+def _consolidate_touched(keys: DataFrame, batch_id: int, lake: C.Lake, report_path: str) -> None:
+    """Rebuild every bronze day a micro-batch's keys touch and log the outcome."""
+    config = lake.config
+    days = [r[0] for r in
+            keys.where(F.col("key").startswith(config.bronze) & P.is_data_file("key", config))
+            .select(P.bronze_day_of_key("key", config).alias("d")).where("d IS NOT NULL")
+            .distinct().collect()]
+    if not days:
+        return
+    _, report = C.backfill_days_list(keys.sparkSession, lake, sorted(days))
+    report.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+        f"{report_path.rstrip('/')}/batch_id={batch_id}")
+
+
 def run_stream_consolidate(spark: SparkSession, lake: C.Lake, arrivals: str, checkpoint: str,
                            report_path: str, trigger: str | None = None):
     """Recompute and replace every bronze day that receives a data file.
@@ -52,24 +66,34 @@ def run_stream_consolidate(spark: SparkSession, lake: C.Lake, arrivals: str, che
     Days with a fatal file are left unwritten; every micro-batch appends its
     per-day outcome (replaced, no_files or bad_file) to `report_path`.
     """
-    config = lake.config
-
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        s = df.sparkSession
-        days = [r[0] for r in
-                df.where(F.col("key").startswith(config.bronze) & P.is_data_file("key", config))
-                .select(P.bronze_day_of_key("key", config).alias("d")).where("d IS NOT NULL")
-                .distinct().collect()]
-        if not days:
-            return
-        _, report = C.backfill_days_list(s, lake, sorted(days))
-        report.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{report_path.rstrip('/')}/batch_id={batch_id}")
+        _consolidate_touched(df, batch_id, lake, report_path)
 
     return run(feed(spark, arrivals, ARRIVAL_SCHEMA).writeStream.foreachBatch(per_batch)
                .option("checkpointLocation", checkpoint), trigger)
 
 
+def run_consolidate_after_ingest(spark: SparkSession, lake: C.Lake, runs_path: str,
+                                 checkpoint: str, report_path: str,
+                                 trigger: str | None = None):
+    """Consolidate the bronze days each finished ingest run moved data into.
+
+    The feed is the per-object results the ingest runs store under
+    `runs_path/<run>/result`; every new run's moved destinations mark their
+    days for a full rebuild, so landing-to-table runs without a schedule.
+    """
+    results = (spark.readStream.schema(I.RESULT_SCHEMA)
+               .option("maxFileAge", "36500d")
+               .parquet(f"{runs_path.rstrip('/')}/*/result"))
+    moved = results.where(F.col("status") == "moved").select(F.col("dest_key").alias("key"))
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        _consolidate_touched(df, batch_id, lake, report_path)
+
+    return run(moved.writeStream.foreachBatch(per_batch)
+               .option("checkpointLocation", checkpoint), trigger)
+
+
 def written_days(spark: SparkSession, lake: C.Lake, report_path: str) -> DataFrame:
     """Table rows of every day the stream replaced."""
     report = spark.read.parquet(report_path)

@@ -42,3 +42,23 @@ def test_stream_consolidate_replaces_days_in_full(spark):
               .where(F.col("batch_id") == 1).collect()}
     assert status == {6: "replaced", 7: "bad_file"}
     assert spark.table(lake.table).where("day = 6").count() == 2
+
+
+def test_ingest_then_consolidate_stream(spark):
+    from silverkiln.pipelines import ingest as I
+
+    root = tempfile.mkdtemp(prefix="lake-")
+    # Made-up uploads: two ready folders and one unfinished.
+    uploads = {"uploads/u1/intrinsics.json": "{}", "uploads/u1/data.csv": "record_id\n1\n2\n",
+               "uploads/u2/intrinsics.json": "{}", "uploads/u2/DATA.CSV": "record_id\n3\n",
+               "uploads/u3/data.csv": "record_id\n9\n"}
+    for k, v in uploads.items():
+        _put(root, k, v.encode(), T0)
+    lake = C.Lake(root=root, table=f"s{os.path.basename(root).replace('-', '_')}.records",
+                  table_location=f"{root}/_table")
+    I.ingest(spark, root, f"{root}/_ledger", f"{root}/_runs")
+    SL.run_consolidate_after_ingest(spark, lake, f"{root}/_runs", f"{root}/_ckpt",
+                                    f"{root}/_report")
+    got = sorted(r.record_id for r in spark.table(lake.table).collect())
+    assert got == ["1", "2", "3"]
+    assert spark.table(lake.table).select("year", "month", "day").distinct().count() == 1
