@@ -66,7 +66,8 @@ def ship_to_executors(spark: SparkSession) -> None:
     The operators run Python on executors (CSV splitting, object storage
     access), and those functions are pickled by reference to this package.
     Where it is not installed on the executors, a zip of it is added with
-    `addPyFile`, once per context.
+    `addPyFile`, once per context; executors fetch the archive from the
+    driver, never from the driver's local folder.
     """
     import os
     import zipfile
