@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverkiln.config import DEFAULT
+from silverkiln.config import DAY_COLUMNS, DEFAULT, RECORD_COLUMNS
 from silverkiln.functions import paths as P
 from silverkiln.pipelines import consolidate as C
 from silverkiln.pipelines import ingest as I
@@ -102,4 +102,5 @@ def written_days(spark: SparkSession, lake: C.Lake, report_path: str) -> DataFra
     table = spark.table(lake.table)
     keys = last.select(F.year("day").alias("year"), F.month("day").alias("month"),
                        F.dayofmonth("day").alias("day"))
-    return table.join(keys, ["year", "month", "day"], "left_semi")
+    return (table.join(keys, ["year", "month", "day"], "left_semi")
+            .select(*RECORD_COLUMNS, *DAY_COLUMNS))
