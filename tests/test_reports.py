@@ -110,3 +110,16 @@ def test_limit_batches_cap_counts_every_marker(spark):
            L.limit_batches(manifest, batches, ledger, cap=4).collect()}
     assert got == {"ingest_uploads/a/": (1, "uploads/a/intrinsics.json"),
                    "ingest_uploads/b/": (3, "uploads/b/INTRINSICS.JSON")}
+
+
+def test_parameters_shift_days(spark, sf001):
+    from silverkiln.plans import files as PF
+    from silverkiln.plans import notifications as PN
+
+    base = {r.run_id: r.target_day for r in PN.consolidation_targets(spark, sf001).collect()}
+    back = {r.run_id: r.target_day for r in
+            PN.consolidation_targets(spark, sf001, offset_days=-1).collect()}
+    assert base and all(back[k] == v - dt.timedelta(days=1) for k, v in base.items())
+    days = PF.day_file_counts(spark, sf001, dt.date(2024, 2, 28), dt.date(2024, 3, 2)).collect()
+    assert sorted(r.day for r in days) == [dt.date(2024, 2, 28) + dt.timedelta(days=i) for i in range(4)]
+    assert {r.day: r.status for r in days}[dt.date(2024, 2, 28)] == "no_files"
