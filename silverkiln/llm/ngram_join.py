@@ -30,7 +30,9 @@ SHINGLE = 5
 # Links need 100 * intersection >= PERCENT * union.
 PERCENT = 75
 # Entries that one fragment holds on average at most; a task needs about 40 bytes for each.
-FRAGMENT_ENTRIES = 4_000_000
+FRAGMENT_ENTRIES = 2_000_000
+# Neighbouring fragments are counted together, as this many parts of each set.
+PARTS = 4
 # 64-bit words of the parity map that bounds a pair's overlap from above.
 PARITY = 8
 
@@ -74,7 +76,7 @@ def _pieces(shingle: int, bits: int):
     """Arrow task: for each fragment one row with the pieces of many sets."""
     def work(batches):
         for batch in batches:
-            for _, part in W.slices(batch.column(0), 32 << 20):
+            for _, part in W.slices(batch.column(0), 16 << 20):
                 sets = {}
                 for s in _sets(part, shingle):
                     if len(s):
@@ -202,8 +204,7 @@ def linked_sets(texts: DataFrame, sets: DataFrame, shingle: int = SHINGLE,
     spark = texts.sparkSession
     ship_to_executors(spark)
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bits = max(total // FRAGMENT_ENTRIES, tasks - 1).bit_length()
+    bits = max(total // FRAGMENT_ENTRIES, PARTS - 1).bit_length()
 
     cut = per_batch(texts, _pieces(shingle, bits),
                     "fragment bigint, sets binary, sizes binary, counts binary, hashes binary")
@@ -211,11 +212,15 @@ def linked_sets(texts: DataFrame, sets: DataFrame, shingle: int = SHINGLE,
         _shared, "set_id bigint, n bigint, fragment bigint, hashes array<bigint>, frequencies array<bigint>"),
         "shared-shingles")
 
-    enough = (shared.groupBy("set_id", "n").agg(F.sum(F.size("hashes")).alias("shared"))
-              .where(100 * F.col("shared") >= percent * F.col("n")).select("set_id"))
-    pieces = stored(shared.join(enough, "set_id", "left_semi"), "candidate-pieces")
-    whole = (pieces.groupBy("set_id", "n")
-             .agg(F.collect_list("hashes").alias("hashes"), F.collect_list("frequencies").alias("frequencies")))
+    piece = F.struct("fragment", "hashes", "frequencies")
+    n_shared = F.aggregate("pieces", F.lit(0), lambda n, x: n + F.size(x["hashes"]))
+    whole = stored(shared.groupBy("set_id", "n").agg(F.collect_list(piece).alias("pieces"))
+                   .where(100 * n_shared >= percent * F.col("n")), "candidate-sets")
+    part = lambda k: F.struct(k.alias("fragment"), F.flatten(F.transform(F.filter(
+        "pieces", lambda x: F.floor(x["fragment"] * PARTS / (1 << bits)) == k), lambda x: x["hashes"])).alias("hashes"))
+    pieces = stored(whole.select("set_id", "n", F.explode(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), part)).alias("p"))
+                    .select("set_id", "n", "p.*"), "candidate-pieces")
+    whole = whole.select("set_id", "n", "pieces.hashes", "pieces.frequencies")
     prefixes = stored(per_batch(whole, _prefixes(percent), "hash bigint, set_id bigint, n bigint, shared bigint, "
                                 "place bigint, " + ", ".join(f"p{k} bigint" for k in range(PARITY))), "prefixes")
 
