@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverkiln.llm import (decontamination, line_cleaning, mixing, ngram_join, secrets, sharding, token_counts, warc)
+from silverkiln.llm import (decontamination, licenses, line_cleaning, mixing, ngram_join, passages, secrets, sharding,
+                            token_counts, warc)
 from silverkiln.sources.tables import read_table
 
 SHARD_BYTES = 64 << 20
@@ -42,6 +43,16 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.benchmark_leaks(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
 
 
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that documents name or quote."""
+    return licenses.find_licenses(documents(spark, tables_dir))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that share a passage of fifty words or more, each with the first that has it."""
+    return passages.shared_passages(documents(spark, tables_dir))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
     mix = mixing.mix_sources(documents(spark, tables_dir))
