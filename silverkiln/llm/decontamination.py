@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from silverkiln.llm import words as W
 from silverkiln.llm.stages import per_batch
@@ -52,8 +53,8 @@ def _slot(grams: np.ndarray) -> np.ndarray:
 class Probes:
     """The q-grams of a block of benchmark items, with the places where they stand."""
 
-    def __init__(self, ids: list, texts: list[str]):
-        self.ids = pa.array(ids)
+    def __init__(self, ids: list, texts: list[str], id_type: pa.DataType):
+        self.ids = pa.array(ids, id_type)
         self.items = [_FOLD[np.frombuffer(t.encode(), dtype=np.uint8)] for t in texts]
         grams = [_grams(t) for t in self.items]
         item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
@@ -129,16 +130,17 @@ class Probes:
 def _blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[Probes]:
     """The benchmark's items in blocks of bounded size."""
     rows = benchmark.where(F.octet_length(text_column) >= SHORTEST).select(id_column, text_column).distinct()
+    id_type = to_arrow_type(benchmark.schema[id_column].dataType)
     ids, texts, size = [], [], 0
     for item, text in rows.toLocalIterator():
         ids.append(item)
         texts.append(text)
         size += len(text.encode())
         if size >= BLOCK_BYTES:
-            yield Probes(ids, texts)
+            yield Probes(ids, texts, id_type)
             ids, texts, size = [], [], 0
     if ids:
-        yield Probes(ids, texts)
+        yield Probes(ids, texts, id_type)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
