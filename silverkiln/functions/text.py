@@ -48,10 +48,18 @@ _NUMERIC_ARRAY = r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+
 
 
 def parse_json_object(text) -> Column:
-    """VARIANT of a text that is a JSON object (white space around allowed),
-    else null. Only texts starting with '{' are parsed at all."""
+    """VARIANT of a text that is one JSON object (white space around allowed),
+    else null. Only texts starting with '{' are parsed at all.
+
+    The parser stops after the first value, so the text is parsed as the first
+    element of an array with a known end: anything after the object shows.
+    """
     t = _col(text)
-    return F.when(t.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(t))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"end"]')))
+    second, third = (lambda v: F.try_variant_get(v, "$[1]", "string")), (lambda v: F.try_variant_get(v, "$[2]", "string"))
+    alone = F.transform(F.array(wrapped), lambda v: F.when(
+        (second(v) == "end") & third(v).isNull(), F.try_variant_get(v, "$[0]", "variant")))
+    return F.when(t.rlike(r"^[ \t\r\n]*\{"), F.get(alone, F.lit(0)))
 
 
 def with_json_object(df, text: str, name: str):

@@ -50,22 +50,14 @@ def detect_batches(manifest: DataFrame, config: LakeConfig = DEFAULT) -> DataFra
     folder make one batch, represented by the smallest marker key.
     Output: run_key, source_prefix, marker_key, last_modified, bronze_day.
     """
-    # Each marker row is paired with every folder prefix of its own folder;
-    # a window per folder tells whether that folder directly holds a marker,
-    # so nesting is found from one scan of the listing, without a self-join.
-    # Rows are one per (marker, folder level): a group folder above many
-    # markers makes a larger window partition of small rows, never of objects.
     markers = landing_markers(manifest, config)
-    pairs = markers.select("key", "source_prefix", "last_modified",
-                           F.explode(P.folder_prefixes("source_prefix", below=config.landing))
-                           .alias("ancestor"))
-    own = F.col("ancestor") == F.col("source_prefix")
-    holds_marker = F.max(own.cast("int")).over(Window.partitionBy("ancestor")) == 1
-    owners = (pairs.select("key", "source_prefix", "last_modified",
-                           (~own & holds_marker).alias("inside"))
-              .groupBy("key", "source_prefix", "last_modified")
-              .agg(F.max("inside").alias("nested"))
-              .where(~F.col("nested")))
+    folders = markers.select("source_prefix").distinct()
+    above = F.explode(P.folder_prefixes("source_prefix", below=config.landing))
+    nested = (folders.select("source_prefix", above.alias("ancestor"))
+              .where(F.col("ancestor") != F.col("source_prefix"))
+              .join(folders.select(F.col("source_prefix").alias("ancestor")), "ancestor", "left_semi")
+              .select("source_prefix").distinct())
+    owners = markers.join(nested, "source_prefix", "left_anti")
     first = F.min(F.struct("key", "last_modified"))
     return (owners.groupBy("source_prefix").agg(first.alias("m"))
             .select(F.concat(F.lit(config.run_key_prefix), "source_prefix").alias("run_key"),
@@ -118,17 +110,21 @@ def batch_members(manifest: DataFrame, batches: DataFrame,
         "run_key", "key", "rel_key", "size", "last_modified")
 
 
-def plan_moves(manifest: DataFrame, batches: DataFrame, config: LakeConfig = DEFAULT) -> DataFrame:
+def plan_moves(manifest: DataFrame, batches: DataFrame, config: LakeConfig = DEFAULT,
+               uids: DataFrame | None = None) -> DataFrame:
     """Bronze destination of every batch member.
 
     dest_key = '<bronze>YYYY/MM/DD/<folder>_<uid>/<rel_key>' with the marker's
-    local day, the batch folder's last name and a per-batch six-hex uid.
+    local day, the batch folder's last name and a per-batch six-hex uid, taken
+    from `uids` (run_key, uid) if given.
     Output: run_key, key, bronze_day, folder, rel_key, dest_key (plus
     source_prefix, size and marker_modified for the copy job).
     """
     m = members_with_batch(manifest, batches, config)
     folder = P.folder_name("source_prefix")
     uid = P.batch_uid("source_prefix", "marker_modified")
+    if uids is not None:
+        m, uid = m.join(uids, "run_key"), F.col("uid")
     return m.select(
         "run_key", "key", "bronze_day", folder.alias("folder"), "rel_key",
         F.concat(P.bronze_batch_prefix("bronze_day", folder, uid, config), "rel_key")

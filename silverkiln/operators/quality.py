@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 
 from silverkiln.config import ACCEPTED_GRADES
 from silverkiln.functions.text import json_string_member, with_json_object
-from silverkiln.operators.joins import join_dimension
-
-
-def not_null(df: DataFrame, column: str) -> DataFrame:
-    return df.select(F.count_if(F.col(column).isNull()).alias("failures"))
 
 
 def unique(df: DataFrame, column: str) -> DataFrame:
@@ -26,25 +21,11 @@ def unique(df: DataFrame, column: str) -> DataFrame:
     return dup.select(F.count(F.lit(1)).alias("failures"))
 
 
-def accepted_values(values: DataFrame, column: str, accepted) -> DataFrame:
-    """Distinct non-null values outside the accepted set, compared exactly."""
-    bad = values.where(F.col(column).isNotNull() & ~F.col(column).isin(list(accepted)))
-    return bad.select(F.count_distinct(column).alias("failures"))
-
-
-def relationships(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Rows whose non-null value equals no parent value."""
-    keys = parent.select(F.col(parent_column).alias(column)).distinct()
-    orphans = join_dimension(child.where(F.col(column).isNotNull()).select(column), keys,
-                             column, "left_anti")
-    return orphans.select(F.count(F.lit(1)).alias("failures"))
-
-
 def data_tests(loaded: DataFrame, devices: DataFrame) -> DataFrame:
     """The five generic tests of the loaded table: test_name, failures, status.
 
     The not-null, accepted-values and relationship counts share one scan and
-    one aggregation (the registry's serials are joined as a checked broadcast);
+    one aggregation (after a join to the registry's serials);
     uniqueness needs its own grouping on record_id.
     """
     parsed = with_json_object(with_json_object(
@@ -54,7 +35,7 @@ def data_tests(loaded: DataFrame, devices: DataFrame) -> DataFrame:
                            json_string_member("iv", "serial").alias("serial"))
     known = devices.select("serial", F.lit(True).alias("registered")).distinct()
     grade = F.col("grade")
-    one_pass = join_dimension(fields, known, "serial", "left").agg(
+    one_pass = fields.join(known, "serial", "left").agg(
         F.count_if(F.col("record_id").isNull()).alias("not_null_record_id"),
         F.count_if(F.col("results").isNull()).alias("not_null_results"),
         F.count_distinct(F.when(grade.isNotNull() & ~grade.isin(list(ACCEPTED_GRADES)), grade))
@@ -67,7 +48,7 @@ def data_tests(loaded: DataFrame, devices: DataFrame) -> DataFrame:
     stacked = one_pass.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("test_name"), F.col(n).cast("bigint").alias("failures"))
         for n in names])).alias("t")).select("t.*")
-    uniq = unique(fields, "record_id").select(F.lit("unique_record_id").alias("test_name"),
+    uniq = unique(loaded, "record_id").select(F.lit("unique_record_id").alias("test_name"),
                                               F.col("failures").cast("bigint"))
     return (stacked.unionByName(uniq)
             .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")))

@@ -9,8 +9,11 @@ batches at once:
 3. deletes a batch's originals only when all of its copies succeeded,
    other objects first and markers last, so an interrupted delete leaves the
    folder ready and the stored plan finishes it;
-4. appends one ledger row per batch (SUCCESS or FAILURE) and stores the
-   per-object result.
+4. stores the per-object result and then, as the last step, appends one ledger
+   row per batch (SUCCESS or FAILURE).
+
+A run without ledger rows was stopped. The next `ingest` finishes it from the
+last stage that was stored whole.
 
 Destinations are a function of the batch (prefix and marker time), copies and
 deletes are repeatable, and every stage reads the stored output of the one
@@ -22,6 +25,7 @@ others; its run key is recorded, so it is not launched again.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,20 +88,59 @@ def ingest_poll(spark: SparkSession, root: str, ledger_path: str, runs_path: str
     batches = L.detect_batches(listed, config)
     fresh = L.new_batches(batches, read_ledger(spark, ledger_path), config).checkpoint()
     admitted = admit_batches(listed, fresh, cap, config).checkpoint()
-    more = fresh.join(admitted, "run_key", "left_anti").limit(1).count() > 0
+    more = not fresh.join(admitted, "run_key", "left_anti").isEmpty()
+    if admitted.isEmpty():
+        return None, more
 
-    plan = L.plan_moves(listed, admitted, config)
+    plan = L.plan_moves(listed, admitted, config, free_uids(spark, root, admitted, config))
     plan.write.parquet(f"{run_dir}/plan")
-    plan = spark.read.parquet(f"{run_dir}/plan")
-    n = plan.count()
-    if n == 0:
-        return None, more
+    return _run_plan(spark, root, ledger_path, run_id, run_dir, started, config), more
+
+
+def free_uids(spark: SparkSession, root: str, batches: DataFrame,
+              config: LakeConfig = DEFAULT) -> DataFrame:
+    """A uid per batch (run_key, uid) whose bronze folder is new.
+
+    Normally the batch's own `batch_uid`. If another batch of the run or a
+    folder in bronze already has it, the hash is taken again with a counter.
+    One poll admits a bounded number of batches, so they are settled here.
+    """
+    fs, base = FS.filesystem(root)
+    from pyarrow import fs as pafs
+
+    rows = batches.select(
+        "run_key", F.concat(P.bronze_day_prefix("bronze_day", config),
+                            P.folder_name("source_prefix"), F.lit("_")).alias("folder"),
+        P.batch_uid("source_prefix", "last_modified").alias("uid")).orderBy("run_key").collect()
+    taken, out = set(), []
+    for run_key, folder, uid in rows:
+        first, n = uid, 0
+        while (folder + uid in taken
+               or fs.get_file_info(f"{base}/{folder}{uid}").type != pafs.FileType.NotFound):
+            n += 1
+            uid = hashlib.sha256(f"{run_key}|{first}|{n}".encode()).hexdigest()[:6]
+        taken.add(folder + uid)
+        out.append((run_key, uid))
+    return spark.createDataFrame(out, "run_key string, uid string")
+
+
+def _is_stored(path: str) -> bool:
+    """Whether Spark finished writing the table at `path`."""
+    from pyarrow import fs as pafs
 
-    statuses = FS.copy_objects(plan.repartition(_copy_partitions(spark, n)), root)
-    statuses.write.parquet(f"{run_dir}/copies")
-    statuses = spark.read.parquet(f"{run_dir}/copies")
-    return _finish(spark, root, ledger_path, run_id, run_dir, plan, statuses, started,
-                   config), more
+    fs, base = FS.filesystem(path)
+    return fs.get_file_info(f"{base}/_SUCCESS").type == pafs.FileType.File
+
+
+def _run_plan(spark, root, ledger_path, run_id, run_dir, started, config):
+    """Do what is left of a stored plan. Originals are only deleted once the
+    copies' statuses are stored whole, so those are never made a second time."""
+    plan = spark.read.parquet(f"{run_dir}/plan")
+    if not _is_stored(f"{run_dir}/copies"):
+        copies = FS.copy_objects(plan.repartition(_copy_partitions(spark, plan.count())), root)
+        copies.write.mode("overwrite").parquet(f"{run_dir}/copies")
+    return _finish(spark, root, ledger_path, run_id, run_dir, plan,
+                   spark.read.parquet(f"{run_dir}/copies"), started, config)
 
 
 def _finish(spark, root, ledger_path, run_id, run_dir, plan, statuses, started, config):
@@ -125,50 +168,41 @@ def _finish(spark, root, ledger_path, run_id, run_dir, plan, statuses, started,
                     F.when(F.col("ok"), "SUCCESS").otherwise("FAILURE").alias("status"),
                     F.lit(started).cast("timestamp").alias("created_at"),
                     F.lit(ended).cast("timestamp").alias("ended_at")))
-    runs.write.mode("append").parquet(ledger_path)
+    # One file, so that the ledger has all rows of the run or none.
+    runs.coalesce(1).write.mode("append").parquet(ledger_path)
     return spark.read.parquet(f"{run_dir}/result")
 
 
 def resume_runs(spark: SparkSession, root: str, ledger_path: str, runs_path: str,
                 config: LakeConfig = DEFAULT) -> None:
-    """Finish runs interrupted after their plan was stored but before their
-    result was: copies and deletes are repeated from the stored plan."""
+    """Finish the runs that have a whole plan but no row in the ledger yet."""
     fs, base = FS.filesystem(runs_path)
     from pyarrow import fs as pafs
 
     if fs.get_file_info(base).type == pafs.FileType.NotFound:
         return
-    for info in fs.get_file_info(pafs.FileSelector(base, recursive=False)):
-        if info.type != pafs.FileType.Directory:
-            continue
-        run_dir = f"{runs_path.rstrip('/')}/{info.base_name}"
-        has = {i.base_name for i in fs.get_file_info(pafs.FileSelector(info.path))}
-        if "plan" not in has or "result" in has:
-            continue
-        plan = spark.read.parquet(f"{run_dir}/plan")
-        n = plan.count()
-        if n == 0:
-            continue
-        statuses = FS.copy_objects(plan.repartition(_copy_partitions(spark, n)), root)
-        statuses.write.mode("overwrite").parquet(f"{run_dir}/copies")
-        statuses = spark.read.parquet(f"{run_dir}/copies")
-        _finish(spark, root, ledger_path, info.base_name, run_dir, plan, statuses,
-                _dt.datetime.now(_dt.timezone.utc), config)
+    runs = [i.base_name for i in fs.get_file_info(pafs.FileSelector(base, recursive=False))]
+    in_ledger = read_ledger(spark, ledger_path).select("run_id").distinct()
+    stopped = spark.createDataFrame([(r,) for r in runs], "run_id string").join(
+        in_ledger, "run_id", "left_anti")
+    for run_id in sorted(r.run_id for r in stopped.collect()):
+        run_dir = f"{runs_path.rstrip('/')}/{run_id}"
+        if _is_stored(f"{run_dir}/plan"):
+            _run_plan(spark, root, ledger_path, run_id, run_dir,
+                      _dt.datetime.now(_dt.timezone.utc), config)
 
 
 def ingest(spark: SparkSession, root: str, ledger_path: str, runs_path: str,
-           cap: int = DEFAULT.batch_cap, config: LakeConfig = DEFAULT,
-           max_polls: int = 10_000) -> DataFrame:
+           cap: int = DEFAULT.batch_cap, config: LakeConfig = DEFAULT) -> DataFrame:
     """Poll until no new ready batch remains; return every run's per-object result.
 
     Output: run_key, source_key, dest_key, bronze_day, folder, rel_key, status
     ('moved', or 'failed' for all objects of a batch with a failed copy).
     """
     resume_runs(spark, root, ledger_path, runs_path, config)
-    for _ in range(max_polls):
+    more = True
+    while more:
         _, more = ingest_poll(spark, root, ledger_path, runs_path, cap, config)
-        if not more:
-            break
     return run_results(spark, runs_path)
 
 
@@ -182,7 +216,7 @@ def run_results(spark: SparkSession, runs_path: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     dirs = [i.path for i in fs.get_file_info(pafs.FileSelector(base, recursive=False))
             if i.type == pafs.FileType.Directory
-            and fs.get_file_info(f"{i.path}/result").type == pafs.FileType.Directory]
+            and fs.get_file_info(f"{i.path}/result/_SUCCESS").type == pafs.FileType.File]
     if not dirs:
         return spark.createDataFrame([], schema)
     prefix = runs_path.rstrip("/")

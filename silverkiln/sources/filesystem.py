@@ -173,7 +173,7 @@ def read_texts(keys: DataFrame, root: str, key: str = "key",
                 with fs_.open_input_stream(_join(base_, k)) as f:
                     data = f.read()
                 names.append(k)
-                bodies.append(data.decode("utf-8", errors="replace"))
+                bodies.append(_text(data))
                 size += len(data)
                 if size >= max_batch_bytes or len(names) >= max_batch_files:
                     yield pa.RecordBatch.from_pydict({"key": names, "body": bodies}, schema=schema)
@@ -184,6 +184,15 @@ def read_texts(keys: DataFrame, root: str, key: str = "key",
     return keys.select(F.col(key).alias("key")).mapInArrow(read, "key string, body string")
 
 
+def _text(data: bytes) -> str:
+    """The text of a file; empty if it isn't valid UTF-8, so that its day is refused
+    like that of an empty file rather than loaded with altered records."""
+    try:
+        return data.decode("utf-8")
+    except UnicodeDecodeError:
+        return ""
+
+
 def copy_objects(plan: DataFrame, root: str, source: str = "key",
                  dest: str = "dest_key") -> DataFrame:
     """Copy each `source` object to `dest` byte for byte; one status row per object.

@@ -12,7 +12,8 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from compare import data_root
+
 from silverkiln.operators import records as RC
 
 COLS = ["record_id", "timestamp", "intrinsics", "results"]

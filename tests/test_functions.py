@@ -100,3 +100,10 @@ def test_typed_json_members(spark):
     assert tuple(rows[0])[:6] == (True, " u", 1.5, None, 7, None)
     assert list(rows[0][6]) == [1.0, 2.5]
     assert rows[1][0] is False and rows[2][0] is False
+
+
+def test_only_a_single_json_object_counts(spark):
+    texts = ['{"a":1}', ' {"a":1} ', '{"a":1} xyz', '{"a":1},{"b":2}', '{"a":1},"end"', '[1]', '{"a":', None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    objects = X.with_json_object(df, "t", "v").where(X.is_json_object("v")).select("i").collect()
+    assert sorted(r.i for r in objects) == [0, 1]

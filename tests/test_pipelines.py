@@ -60,12 +60,14 @@ def landing(spark):
     return root, ledger
 
 
-def test_ingest_moves_ready_batches_once(spark, landing):
+def test_ingest_moves_ready_batches_once(spark, landing, monkeypatch):
     root, ledger = landing
     manifest = FS.list_objects(spark, root, "uploads/")
     plan = {r.key: r.dest_key for r in
             L.plan_moves(manifest, L.detect_batches(manifest)).collect()}
-    # Block one destination of batch d with a folder, so that copy fails.
+    # Block one destination of batch d with a folder, so that copy fails. It
+    # stands for one that appeared after the run had chosen its folders.
+    monkeypatch.setattr(I, "free_uids", lambda *_: None)
     os.makedirs(os.path.join(root, plan["uploads/d/data.csv"]))
 
     result = {r.source_key: r for r in I.ingest(spark, root, ledger, f"{root}/_runs").collect()}
@@ -184,6 +186,8 @@ def test_interrupted_run_is_finished_from_its_stored_plan(spark, landing):
     only_a = fresh.where(F.col("run_key") == "ingest_uploads/a/")
     # A run that stored its plan and then stopped before copying anything.
     L.plan_moves(manifest, only_a).write.parquet(f"{runs}/interrupted/plan")
+    # Another that stopped while storing its plan.
+    os.makedirs(f"{runs}/half-planned/plan/_temporary")
 
     result = I.ingest(spark, root, ledger, runs)
     per_key = result.groupBy("source_key").count().where("count > 1")
@@ -196,6 +200,37 @@ def test_interrupted_run_is_finished_from_its_stored_plan(spark, landing):
     assert launches.count() == 1
 
 
+@pytest.mark.parametrize("stage", ["_SUCCESS of the result", "ledger", "deletes"])
+def test_run_stopped_late_is_finished_without_failures(spark, landing, stage):
+    root, ledger = landing
+    runs = f"{root}/_runs"
+    before = I.read_ledger(spark, ledger).collect()
+    _, _ = I.ingest_poll(spark, root, ledger, runs)
+    want = sorted(map(tuple, I.run_results(spark, runs).collect()))
+    # Put the ledger back, as if the run had stopped before its last step.
+    stopped = f"{root}/_ledger-before"
+    spark.createDataFrame(before, I.LEDGER_SCHEMA).write.parquet(stopped)
+    run = next(d for d in os.listdir(runs))
+    if stage == "_SUCCESS of the result":
+        os.remove(f"{runs}/{run}/result/_SUCCESS")
+    if stage == "deletes":
+        _put(root, "uploads/a/intrinsics.json", b"{}")
+    got = sorted(map(tuple, I.ingest(spark, root, stopped, runs).collect()))
+    assert got == want and {r[-1] for r in got} == {"moved"}
+    keys = [r.run_key for r in I.read_ledger(spark, stopped).collect()]
+    assert len(keys) == len(set(keys)) and "ingest_uploads/a/" in keys
+    assert not os.path.exists(os.path.join(root, "uploads/a/intrinsics.json"))
+
+
+def test_taken_bronze_folder_gets_another_uid(spark, landing):
+    root, ledger = landing
+    batches = L.detect_batches(FS.list_objects(spark, root, "uploads/"))
+    first = {r.run_key: r.uid for r in I.free_uids(spark, root, batches).collect()}
+    _put(root, f"data/2024/03/10/a_{first['ingest_uploads/a/']}/old", b"kept")
+    second = {r.run_key: r.uid for r in I.free_uids(spark, root, batches).collect()}
+    assert {k for k in first if first[k] != second[k]} == {"ingest_uploads/a/"}
+
+
 def test_backfill_backlog_rebuilds_only_days_behind_their_export(spark, bronze):
     old = os.path.join(bronze.root, "data/2024/03/05/_consolidated/data_consolidated.csv")
     early = (T0 - dt.timedelta(days=1)).timestamp()

@@ -53,13 +53,5 @@ def test_day_reads_prune_partitions(spark):
     assert C.read_silver(spark, lake.path(lake.silver_day(dt.date(2024, 3, 2)))).count() == 1
 
 
-def test_registry_joins_broadcast_a_checked_dimension(spark, sf001):
-    from silverkiln.operators.joins import join_dimension
-
-    fact = spark.range(1000).selectExpr("cast(id % 7 as string) as serial")
-    dim = spark.createDataFrame([(str(i), f"site{i}") for i in range(7)], "serial string, site string")
-    plan = _plan(join_dimension(fact, dim, "serial", "left"))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    assert join_dimension(fact, dim, "serial", "left").count() == 1000
-    plan = _plan(PR.site_daily_summary(spark, sf001))
-    assert "Broadcast" in plan
+def test_batch_detection_has_no_window(spark, sf001):
+    assert "Window" not in _plan(PL.detect_batches(spark, sf001))

@@ -13,8 +13,7 @@ import os
 
 import pytest
 
-from compare import assert_same, duck
-from conftest import data_root
+from compare import assert_same, data_root, duck
 
 MODULES = ["silverkiln.plans.landing", "silverkiln.plans.files", "silverkiln.plans.records",
            "silverkiln.plans.notifications"]

@@ -9,9 +9,10 @@ import os
 
 import pandas as pd
 import pytest
+
+from compare import data_root
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from silverkiln.operators import landing as L
 from silverkiln.plans import landing as PL
 from silverkiln.plans import records as PR
