@@ -5,8 +5,6 @@ Everything runs as Spark expressions.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
