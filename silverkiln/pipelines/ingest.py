@@ -35,6 +35,7 @@ from silverkiln.config import DEFAULT, LakeConfig
 from silverkiln.functions import paths as P
 from silverkiln.functions.time import format_utc_iso
 from silverkiln.operators import landing as L
+from silverkiln.operators.runs import last_ingest_runs
 from silverkiln.session import ensure_checkpoint_dir
 from silverkiln.sources import filesystem as FS
 
@@ -80,9 +81,6 @@ def ingest_poll(spark: SparkSession, root: str, ledger_path: str, runs_path: str
     `runs_path` a folder for the stored plans, statuses and results.
     """
     ensure_checkpoint_dir(spark)
-    run_id = uuid.uuid4().hex
-    started = _dt.datetime.now(_dt.timezone.utc)
-    run_dir = f"{runs_path.rstrip('/')}/{run_id}"
     listed = manifest if manifest is not None else FS.list_objects(spark, root, config.landing)
     listed = listed.checkpoint()
     batches = L.detect_batches(listed, config)
@@ -91,10 +89,16 @@ def ingest_poll(spark: SparkSession, root: str, ledger_path: str, runs_path: str
     more = not fresh.join(admitted, "run_key", "left_anti").isEmpty()
     if admitted.isEmpty():
         return None, more
+    return _launch(spark, root, ledger_path, runs_path, listed, admitted, config), more
+
 
-    plan = L.plan_moves(listed, admitted, config, free_uids(spark, root, admitted, config))
+def _launch(spark, root, ledger_path, runs_path, listed, batches, config):
+    """Start a run that moves `batches`; returns its per-object result."""
+    run_id, started = uuid.uuid4().hex, _dt.datetime.now(_dt.timezone.utc)
+    run_dir = f"{runs_path.rstrip('/')}/{run_id}"
+    plan = L.plan_moves(listed, batches, config, free_uids(spark, root, batches, config))
     plan.write.parquet(f"{run_dir}/plan")
-    return _run_plan(spark, root, ledger_path, run_id, run_dir, started, config), more
+    return _run_plan(spark, root, ledger_path, run_id, run_dir, started, config)
 
 
 def free_uids(spark: SparkSession, root: str, batches: DataFrame,
@@ -124,7 +128,7 @@ def free_uids(spark: SparkSession, root: str, batches: DataFrame,
     return spark.createDataFrame(out, "run_key string, uid string")
 
 
-def _is_stored(path: str) -> bool:
+def is_stored(path: str) -> bool:
     """Whether Spark finished writing the table at `path`."""
     from pyarrow import fs as pafs
 
@@ -136,7 +140,7 @@ def _run_plan(spark, root, ledger_path, run_id, run_dir, started, config):
     """Do what is left of a stored plan. Originals are only deleted once the
     copies' statuses are stored whole, so those are never made a second time."""
     plan = spark.read.parquet(f"{run_dir}/plan")
-    if not _is_stored(f"{run_dir}/copies"):
+    if not is_stored(f"{run_dir}/copies"):
         copies = FS.copy_objects(plan.repartition(_copy_partitions(spark, plan.count())), root)
         copies.write.mode("overwrite").parquet(f"{run_dir}/copies")
     return _finish(spark, root, ledger_path, run_id, run_dir, plan,
@@ -187,7 +191,7 @@ def resume_runs(spark: SparkSession, root: str, ledger_path: str, runs_path: str
         in_ledger, "run_id", "left_anti")
     for run_id in sorted(r.run_id for r in stopped.collect()):
         run_dir = f"{runs_path.rstrip('/')}/{run_id}"
-        if _is_stored(f"{run_dir}/plan"):
+        if is_stored(f"{run_dir}/plan"):
             _run_plan(spark, root, ledger_path, run_id, run_dir,
                       _dt.datetime.now(_dt.timezone.utc), config)
 
@@ -206,6 +210,38 @@ def ingest(spark: SparkSession, root: str, ledger_path: str, runs_path: str,
     return run_results(spark, runs_path)
 
 
+def retry_failed_batches(spark: SparkSession, root: str, ledger_path: str, runs_path: str,
+                         run_keys: list[str] | None = None, cap: int = DEFAULT.batch_cap,
+                         config: LakeConfig = DEFAULT) -> DataFrame:
+    """Move the batches whose last ingest run failed, or those of them named in `run_keys`.
+
+    `ingest` never launches such a batch again, as the ledger holds its run
+    key. A retry is a further run of that key and copies into a new bronze
+    folder, so what the failed run left there is neither changed nor used. A
+    batch that fails again keeps its originals and can be retried again.
+    Returns the columns of `ingest` and failed_run_id, the run that had failed.
+    A retry that was stopped is finished first; its rows are in `run_results`.
+    """
+    ensure_checkpoint_dir(spark)
+    resume_runs(spark, root, ledger_path, runs_path, config)
+    listed = FS.list_objects(spark, root, config.landing).checkpoint()
+    last = last_ingest_runs(read_ledger(spark, ledger_path), config)
+    failed = L.detect_batches(listed, config).join(
+        last.where(F.col("last_status") == "FAILURE")
+        .select("run_key", F.col("last_run_id").alias("failed_run_id")), "run_key")
+    if run_keys is not None:
+        failed = failed.where(F.col("run_key").isin(run_keys))
+    failed = waiting = failed.checkpoint()
+    moves = spark.createDataFrame([], RESULT_SCHEMA)
+    while not waiting.isEmpty():
+        admitted = admit_batches(listed, waiting, cap, config).checkpoint()
+        moves = moves.unionByName(_launch(spark, root, ledger_path, runs_path, listed, admitted,
+                                          config))
+        waiting = waiting.join(admitted, "run_key", "left_anti").checkpoint()
+    return moves.join(failed.select("run_key", "failed_run_id"), "run_key").select(
+        "run_key", "failed_run_id", *RESULT_COLUMNS[1:])
+
+
 def run_results(spark: SparkSession, runs_path: str) -> DataFrame:
     """Per-object results of every finished run under `runs_path`."""
     schema = RESULT_SCHEMA

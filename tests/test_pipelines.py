@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from silverkiln.operators import landing as L
 from silverkiln.operators import records as RC
 from silverkiln.pipelines import consolidate as C
+from silverkiln.pipelines import exports as X
 from silverkiln.pipelines import ingest as I
+from silverkiln.pipelines import merge as MG
+from silverkiln.pipelines import refresh as RF
 from silverkiln.sources import filesystem as FS
 
 T0 = dt.datetime(2024, 3, 10, 22, 30, tzinfo=dt.timezone.utc)  # 23:30 in Madrid
@@ -241,3 +244,96 @@ def test_backfill_backlog_rebuilds_only_days_behind_their_export(spark, bronze):
         5: "replaced", 6: "bad_file", 8: "replaced"}
     _, again = C.backfill_backlog(spark, bronze)
     assert {r.day.day: r.status for r in again.collect()} == {6: "bad_file"}
+
+
+def test_retry_moves_only_failed_batches_to_a_new_folder(spark, landing):
+    root, ledger = landing
+    runs = f"{root}/_runs"
+    uid = {r.run_key: r.uid for r in I.free_uids(
+        spark, root, L.detect_batches(FS.list_objects(spark, root, "uploads/"))).collect()}["ingest_uploads/e/"]
+    left = f"data/2024/03/10/e_{uid}/intrinsics.json"
+    _put(root, left, b"left by the failed run")
+    assert I.retry_failed_batches(spark, root, ledger, runs, ["ingest_uploads/a/"]).count() == 0
+
+    rows = I.retry_failed_batches(spark, root, ledger, runs).collect()
+    assert [(r.run_key, r.failed_run_id, r.source_key, r.status) for r in rows] == [
+        ("ingest_uploads/e/", "r0", "uploads/e/intrinsics.json", "moved")]
+    assert rows[0].dest_key != left
+    with open(os.path.join(root, rows[0].dest_key), "rb") as f:
+        assert f.read() == LANDING["uploads/e/intrinsics.json"]
+    with open(os.path.join(root, left), "rb") as f:
+        assert f.read() == b"left by the failed run"
+    assert os.path.exists(os.path.join(root, "uploads/a/data.csv"))
+    runs_of_e = I.read_ledger(spark, ledger).where("run_key = 'ingest_uploads/e/'")
+    assert sorted(r.status for r in runs_of_e.collect()) == ["FAILURE", "SUCCESS"]
+    assert I.retry_failed_batches(spark, root, ledger, runs).count() == 0
+
+
+def test_days_are_exported_as_single_named_files(spark, bronze):
+    import hashlib
+
+    import pyarrow.parquet as pq
+
+    rows = {r.day.day: r for r in X.export_day_files(spark, bronze).collect()}
+    assert {d: r.n_records for d, r in rows.items()} == {5: 3, 8: 0}
+    want = (b'record_id,timestamp,intrinsics,results\n007, spaced ,"{""k"": ""a,b""}","multi\nline"\n'
+            b',t2,,\n00000009,,,r\n')
+    for day, data in ((5, want), (8, want[:want.index(b"\n") + 1])):
+        with open(os.path.join(bronze.root, rows[day].csv_key), "rb") as f:
+            assert f.read() == data
+        assert (rows[day].csv_size, rows[day].csv_md5) == (len(data), hashlib.md5(data).hexdigest())
+        assert pq.read_table(os.path.join(bronze.root, rows[day].parquet_key), partitioning=None).num_rows == rows[day].n_records
+    names = [f for _, _, fs in os.walk(bronze.root) for f in fs]
+    assert not [n for n in names if n.startswith(".data_consolidated")]
+
+
+def test_export_refuses_days_with_part_files(spark, bronze):
+    C.consolidate_day(spark, bronze, dt.date(2024, 3, 5), load=False)
+    with pytest.raises(C.ConsolidationError):
+        X.export_day_files(spark, bronze)
+    other = tempfile.mkdtemp(prefix="exports-")
+    assert X.export_day_files(spark, bronze, [dt.date(2024, 3, 5)], other).count() == 1
+
+
+def test_merging_days_again_changes_nothing(spark, bronze):
+    rows = [("007", "old", None, None, 2024, 3, 1), ("00000009", "newer", None, None, 2024, 3, 9),
+            ("kept", None, None, None, 2024, 3, 5), (None, "no id", None, None, 2024, 3, 5)]
+    location = f"{bronze.root}/_current"
+    MG.start_current(spark.createDataFrame(rows, MG.TABLE_SCHEMA), location)
+    days = [dt.date(2024, 3, d) for d in (5, 6, 7)]
+    table, report = MG.merge_bronze_days(spark, bronze, location, days)
+    assert {r.day.day: r.status for r in report.collect()} == {5: "merged", 6: "bad_file", 7: "no_files"}
+    want = [("007", " spaced ", '{"k": "a,b"}', "multi\nline", 2024, 3, 5), rows[1], rows[2]]
+    assert _rows(table) == sorted(want, key=repr)
+    stored = spark.read.parquet(location).count()
+    assert _rows(MG.merge_bronze_days(spark, bronze, location, days)[0]) == sorted(want, key=repr)
+    assert spark.read.parquet(location).count() == stored
+
+
+def test_refresh_carries_uploads_to_the_table(spark, landing, monkeypatch):
+    root, ledger = landing
+    _put(root, "data/2024/03/10/earlier_1/data.csv", b"record_id\n5\n")
+    _put(root, "uploads/b [2]/data.csv", b"record_id\nb\n")
+    _put(root, "uploads/d/data.csv", b"record_id\nd\n")
+    _put(root, "uploads/x/y/data.csv", b"record_id\nx\n")
+    name = f"t{os.path.basename(root).replace('-', '_')}.data_consolidated"
+    lake = C.Lake(root=root, table=name, table_location=f"{root}/_table")
+    old = [("gone", None, None, None, 2024, 3, 10), ("stays", None, None, None, 2024, 3, 9)]
+    C.TB.ensure_table(spark, name, lake.table_location)
+    C.TB.insert_by_name(spark, name, spark.createDataFrame(old, MG.TABLE_SCHEMA))
+    devices = spark.createDataFrame([("s1",)], "serial string")
+    refresh = lambda: RF.refresh_lake(spark, lake, ledger, f"{root}/_runs", f"{root}/_state", devices)
+
+    # The first call stops after the batches were moved.
+    with monkeypatch.context() as m:
+        m.setattr(C, "backfill_days_list", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh()
+    want = ["1", "5", "b", "d", "stays", "x"]
+    assert sorted(r.record_id for r in refresh().collect()) == want
+    assert {r.status for r in RF.refreshed_days(spark, f"{root}/_state").collect()} == {"replaced"}
+    assert {r.record_id for r in RF.lake_history(spark, f"{root}/_state").collect()} == {"gone", *want}
+    tests = spark.read.parquet(f"{root}/_state/tests").count()
+    assert tests == 5
+    assert sorted(r.record_id for r in refresh().collect()) == want
+    assert spark.read.parquet(f"{root}/_state/tests").count() == tests
