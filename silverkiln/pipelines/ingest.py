@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from silverkiln.config import DEFAULT, LakeConfig
 from silverkiln.functions import paths as P
-from silverkiln.functions.time import format_utc_iso
+from silverkiln.functions.time import format_utc_iso, parse_iso_instant
 from silverkiln.operators import landing as L
 from silverkiln.operators.runs import last_ingest_runs
 from silverkiln.session import ensure_checkpoint_dir
@@ -73,16 +73,23 @@ def _copy_partitions(spark: SparkSession, n_objects: int) -> int:
 
 def ingest_poll(spark: SparkSession, root: str, ledger_path: str, runs_path: str,
                 cap: int = DEFAULT.batch_cap, config: LakeConfig = DEFAULT,
-                manifest: DataFrame | None = None) -> tuple[DataFrame | None, bool]:
+                manifest: DataFrame | None = None,
+                late_members: bool = False) -> tuple[DataFrame | None, bool]:
     """One poll and run. Returns the run's per-object result (None when no new
     batch was ready) and whether the cap left new batches for another poll.
 
     `root` holds the zones; `ledger_path` the Parquet run ledger;
-    `runs_path` a folder for the stored plans, statuses and results.
+    `runs_path` a folder for the stored plans, statuses and results. With
+    `late_members`, files that came after their batch was moved follow it first.
     """
     ensure_checkpoint_dir(spark)
     listed = manifest if manifest is not None else FS.list_objects(spark, root, config.landing)
     listed = listed.checkpoint()
+    if late_members:
+        late = plan_late_members(spark, listed, ledger_path, runs_path, config).checkpoint()
+        if not late.isEmpty():
+            _start_run(spark, root, ledger_path, runs_path, late, config)
+            listed = listed.join(late.select("key"), "key", "left_anti")
     batches = L.detect_batches(listed, config)
     fresh = L.new_batches(batches, read_ledger(spark, ledger_path), config).checkpoint()
     admitted = admit_batches(listed, fresh, cap, config).checkpoint()
@@ -94,13 +101,41 @@ def ingest_poll(spark: SparkSession, root: str, ledger_path: str, runs_path: str
 
 def _launch(spark, root, ledger_path, runs_path, listed, batches, config):
     """Start a run that moves `batches`; returns its per-object result."""
+    plan = L.plan_moves(listed, batches, config, free_uids(spark, root, batches, config))
+    return _start_run(spark, root, ledger_path, runs_path, plan, config)
+
+
+def _start_run(spark, root, ledger_path, runs_path, plan, config):
     run_id, started = uuid.uuid4().hex, _dt.datetime.now(_dt.timezone.utc)
     run_dir = f"{runs_path.rstrip('/')}/{run_id}"
-    plan = L.plan_moves(listed, batches, config, free_uids(spark, root, batches, config))
     plan.write.parquet(f"{run_dir}/plan")
     return _run_plan(spark, root, ledger_path, run_id, run_dir, started, config)
 
 
+def plan_late_members(spark: SparkSession, listed: DataFrame, ledger_path: str, runs_path: str,
+                      config: LakeConfig = DEFAULT) -> DataFrame:
+    """Plan the moves of landing objects whose batch a run under `runs_path` has already moved.
+
+    They go to the batch's bronze folder, those inside several moved batches to
+    the outermost one's. An object uploaded again under a key that was moved
+    stays in landing, so it can't overwrite the first. Columns as in `plan_moves`.
+    """
+    moved = run_results(spark, runs_path).where(F.col("status") == "moved")
+    home = F.left("dest_key", F.length("dest_key") - F.length("rel_key"))
+    homes = (moved.groupBy("run_key").agg(F.min(F.struct("bronze_day", "folder", home.alias("home"))).alias("to"))
+             .withColumn("source_prefix", F.substr("run_key", F.lit(len(config.run_key_prefix) + 1))))
+    marked = read_ledger(spark, ledger_path).groupBy("run_key").agg(F.min("marker_ts").alias("marker_ts"))
+    objects = (L.objects_under(listed, config.landing).select("key", "size")
+               .join(moved.select(F.col("source_key").alias("key")), "key", "left_anti"))
+    owner = F.min_by(F.struct("run_key", "source_prefix", "to", "size"), F.length("source_prefix"))
+    return (L.owned_by(objects, "key", homes, config).groupBy("key").agg(owner.alias("o"))
+            .select("key", "o.*").join(marked, "run_key", "left")
+            .withColumn("rel_key", P.relative_key("key", "source_prefix"))
+            .select("run_key", "key", "to.bronze_day", "to.folder", "rel_key",
+                    F.concat("to.home", "rel_key").alias("dest_key"), "source_prefix", "size",
+                    parse_iso_instant("marker_ts").alias("marker_modified")))
+
+
 def free_uids(spark: SparkSession, root: str, batches: DataFrame,
               config: LakeConfig = DEFAULT) -> DataFrame:
     """A uid per batch (run_key, uid) whose bronze folder is new.
@@ -197,16 +232,20 @@ def resume_runs(spark: SparkSession, root: str, ledger_path: str, runs_path: str
 
 
 def ingest(spark: SparkSession, root: str, ledger_path: str, runs_path: str,
-           cap: int = DEFAULT.batch_cap, config: LakeConfig = DEFAULT) -> DataFrame:
+           cap: int = DEFAULT.batch_cap, config: LakeConfig = DEFAULT,
+           late_members: bool = False) -> DataFrame:
     """Poll until no new ready batch remains; return every run's per-object result.
 
+    `late_members` also moves files that came after their batch, to where it went.
+
     Output: run_key, source_key, dest_key, bronze_day, folder, rel_key, status
     ('moved', or 'failed' for all objects of a batch with a failed copy).
     """
     resume_runs(spark, root, ledger_path, runs_path, config)
     more = True
     while more:
-        _, more = ingest_poll(spark, root, ledger_path, runs_path, cap, config)
+        _, more = ingest_poll(spark, root, ledger_path, runs_path, cap, config,
+                              late_members=late_members)
     return run_results(spark, runs_path)
 
 

@@ -16,12 +16,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverkiln.session import ship_to_executors
 
 MANIFEST_SCHEMA = "key string, size bigint, last_modified timestamp"
+# Folder levels below a listed prefix that are spread over all tasks one by one, enough to
+# reach the folders of single days or batches.
+SPREAD_LEVELS = 3
 
 _MANIFEST_ARROW = pa.schema([
     ("key", pa.string()), ("size", pa.int64()), ("last_modified", pa.timestamp("us", tz="UTC")),
@@ -66,17 +70,20 @@ def _batch(rows: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(rows, schema=_MANIFEST_ARROW)
 
 
-def _list_children(root: str):
-    """mapInArrow function: the direct children of each named folder."""
-    schema = pa.schema([("path", pa.string()), ("is_dir", pa.bool_()), ("size", pa.int64()),
-                        ("last_modified", pa.timestamp("us", tz="UTC"))])
+_ENTRIES = pa.schema([("path", pa.string()), ("is_dir", pa.bool_()), ("size", pa.int64()),
+                      ("last_modified", pa.timestamp("us", tz="UTC"))])
+
 
+def _list_children(root: str):
+    """mapInArrow function over listed entries: files pass through, folders give
+    way to their direct children."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs as pafs
 
         fs_, base_ = filesystem(root)
         for b in batches:
-            for path in b.column(0).to_pylist():
+            yield b.filter(pc.invert(b.column(1))).cast(_ENTRIES)
+            for path in b.filter(b.column(1)).column(0).to_pylist():
                 infos = fs_.get_file_info(pafs.FileSelector(_join(base_, path), recursive=False,
                                                             allow_not_found=True))
                 keep = [i for i in infos
@@ -87,7 +94,7 @@ def _list_children(root: str):
                     "size": [i.size if i.type == pafs.FileType.File else None for i in keep],
                     "last_modified": [i.mtime_ns // 1000 if i.mtime_ns is not None else None
                                       for i in keep],
-                }, schema=schema)
+                }, schema=_ENTRIES)
     return run
 
 
@@ -134,20 +141,20 @@ def list_objects(spark: SparkSession, root: str, prefixes,
     recursively, for one prefix or a list of them.
 
     Zero-byte files and names starting with '_' or '.' are included; a
-    missing prefix lists nothing. For a single prefix, one task lists its
-    first level and each sub-folder found becomes a listing task of its own,
-    so a landing zone with millions of folders is never enumerated on the
-    driver; a list of prefixes (such as a range of day folders) gives one
+    missing prefix lists nothing. Below a single prefix, the folders of each of
+    the first SPREAD_LEVELS levels are dealt to all tasks again before they are
+    listed, so neither the driver nor one task walks a zone with millions of
+    folders, also if they share one group folder; a list of prefixes (such as a range of day folders) gives one
     task per prefix.
     """
     ship_to_executors(spark)
     n = partitions or spark.sparkContext.defaultParallelism * 4
     if isinstance(prefixes, str):
-        seed = spark.createDataFrame([(prefixes.rstrip("/"),)], "path string")
-        children = seed.mapInArrow(
-            _list_children(root), "path string, is_dir boolean, size bigint, "
-                                  "last_modified timestamp")
-        return children.repartition(n).mapInArrow(_expand(root), MANIFEST_SCHEMA)
+        entries = "path string, is_dir boolean, size bigint, last_modified timestamp"
+        found = spark.createDataFrame([(prefixes.rstrip("/"), True, None, None)], entries)
+        for _ in range(SPREAD_LEVELS):
+            found = found.mapInArrow(_list_children(root), entries).repartition(n)
+        return found.mapInArrow(_expand(root), MANIFEST_SCHEMA)
     if not prefixes:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     seeds = spark.createDataFrame([(p.rstrip("/"),) for p in prefixes], "path string")

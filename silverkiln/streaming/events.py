@@ -15,6 +15,7 @@ from silverkiln.config import DEFAULT, LakeConfig
 from silverkiln.functions import paths as P
 from silverkiln.functions.text import decode_object_key
 from silverkiln.operators import landing as L
+from silverkiln.sources.filesystem import filesystem
 from silverkiln.streaming.sources import feed, run
 
 EVENT_SCHEMA = ("event_id string, event_time timestamp, event_name string, bucket string, "
@@ -36,30 +37,26 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
                     "first_received"))
 
 
-def _earlier(spark: SparkSession, folder: str, batch_id: int):
-    from pyarrow import fs as pafs
-
-    from silverkiln.sources.filesystem import filesystem
-
+def _earlier(spark: SparkSession, folder: str, batch_id: int, column: str) -> DataFrame:
+    """One text column of what earlier micro-batches stored in `folder`; nothing
+    if none has finished, as after a stop in the first one."""
     fs, base = filesystem(folder)
-    if fs.get_file_info(base).type == pafs.FileType.NotFound:
-        return None
-    return spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
+    fs.create_dir(base, recursive=True)
+    stored = spark.read.schema(f"{column} string, batch_id bigint").parquet(folder)
+    return stored.where(F.col("batch_id") < batch_id).select(column)
 
 
 def run_event_dedup(spark: SparkSession, source: str, checkpoint: str, sink: str,
-                    trigger: str | None = None):
+                    trigger: str | None = None, files_per_trigger: int = 1):
     """Emit each notification of the feed in `source` once, at its first
     delivery, into the Parquet folder `sink` (partitioned by batch_id)."""
     def per_batch(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
-        firsts = first_deliveries(df)
-        seen = _earlier(s, sink, batch_id)
-        if seen is not None:
-            firsts = firsts.join(seen.select("event_id"), "event_id", "left_anti")
+        seen = _earlier(s, sink, batch_id, "event_id")
+        firsts = first_deliveries(df).join(seen, "event_id", "left_anti")
         firsts.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
 
-    return run(feed(spark, source, EVENT_SCHEMA).writeStream.foreachBatch(per_batch)
+    return run(feed(spark, source, EVENT_SCHEMA, files_per_trigger).writeStream.foreachBatch(per_batch)
                .option("checkpointLocation", checkpoint), trigger)
 
 
@@ -70,7 +67,7 @@ def emitted_events(spark: SparkSession, sink: str) -> DataFrame:
 
 def run_event_batches(spark: SparkSession, source: str, checkpoint: str, state_dir: str,
                       ledger: DataFrame, trigger: str | None = None,
-                      config: LakeConfig = DEFAULT):
+                      config: LakeConfig = DEFAULT, files_per_trigger: int = 1):
     """Find ready batches from marker creations as notifications stream in.
 
     Each micro-batch stores its marker creations under its batch id, then
@@ -96,12 +93,10 @@ def run_event_batches(spark: SparkSession, source: str, checkpoint: str, state_d
         L.new_batches(L.detect_batches(seen, config), ledger, config) \
             .write.mode("overwrite").parquet(snapshot)
         current = s.read.parquet(snapshot)
-        earlier = _earlier(s, f"{root}/emitted", batch_id)
-        fresh = (current.join(earlier.select("run_key"), "run_key", "left_anti")
-                 if earlier is not None else current)
-        fresh.write.mode("overwrite").parquet(f"{root}/emitted/batch_id={batch_id}")
+        earlier = _earlier(s, f"{root}/emitted", batch_id, "run_key")
+        current.join(earlier, "run_key", "left_anti").write.mode("overwrite").parquet(f"{root}/emitted/batch_id={batch_id}")
 
-    return run(feed(spark, source, EVENT_SCHEMA).writeStream.foreachBatch(per_batch)
+    return run(feed(spark, source, EVENT_SCHEMA, files_per_trigger).writeStream.foreachBatch(per_batch)
                .option("checkpointLocation", checkpoint), trigger)
 
 

@@ -17,6 +17,8 @@ used to see the objects themselves. Both jobs are safe to replay:
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,17 +33,24 @@ ARRIVAL_SCHEMA = "key string, size bigint, last_modified timestamp"
 
 def run_stream_ingest(spark: SparkSession, root: str, arrivals: str, checkpoint: str,
                       ledger_path: str, runs_path: str, trigger: str | None = None,
-                      cap: int = DEFAULT.batch_cap):
+                      cap: int = DEFAULT.batch_cap, least_gap: float = 3.0,
+                      files_per_trigger: int = 1):
     """Ingest ready landing batches whenever arrivals are signalled.
 
-    With the default trigger the query drains the arrivals available now and
-    stops; with a processing-time trigger ('3 seconds' keeps polls at least
-    that far apart) it runs until stopped.
+    Files that arrive after their batch was moved follow it to its bronze
+    folder. Polls start at least `least_gap` seconds apart. With the default
+    trigger the query drains the arrivals available now and stops; with a
+    processing-time trigger it runs until stopped.
     """
+    last = -least_gap
+
     def poll(df: DataFrame, batch_id: int) -> None:
-        I.ingest(df.sparkSession, root, ledger_path, runs_path, cap)
+        nonlocal last
+        time.sleep(max(0.0, last + least_gap - time.monotonic()))
+        last = time.monotonic()
+        I.ingest(df.sparkSession, root, ledger_path, runs_path, cap, late_members=True)
 
-    return run(feed(spark, arrivals, ARRIVAL_SCHEMA).writeStream.foreachBatch(poll)
+    return run(feed(spark, arrivals, ARRIVAL_SCHEMA, files_per_trigger).writeStream.foreachBatch(poll)
                .option("checkpointLocation", checkpoint), trigger)
 
 
@@ -60,16 +69,18 @@ def _consolidate_touched(keys: DataFrame, batch_id: int, lake: C.Lake, report_pa
 
 
 def run_stream_consolidate(spark: SparkSession, lake: C.Lake, arrivals: str, checkpoint: str,
-                           report_path: str, trigger: str | None = None):
+                           report_path: str, trigger: str | None = None,
+                           files_per_trigger: int = 1):
     """Recompute and replace every bronze day that receives a data file.
 
     Days with a fatal file are left unwritten; every micro-batch appends its
-    per-day outcome (replaced, no_files or bad_file) to `report_path`.
+    per-day outcome (replaced, no_files or bad_file) to `report_path`. More
+    `files_per_trigger` rebuild a busy day less often.
     """
     def per_batch(df: DataFrame, batch_id: int) -> None:
         _consolidate_touched(df, batch_id, lake, report_path)
 
-    return run(feed(spark, arrivals, ARRIVAL_SCHEMA).writeStream.foreachBatch(per_batch)
+    return run(feed(spark, arrivals, ARRIVAL_SCHEMA, files_per_trigger).writeStream.foreachBatch(per_batch)
                .option("checkpointLocation", checkpoint), trigger)
 
 

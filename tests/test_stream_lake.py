@@ -62,3 +62,46 @@ def test_ingest_then_consolidate_stream(spark):
     got = sorted(r.record_id for r in spark.table(lake.table).collect())
     assert got == ["1", "2", "3"]
     assert spark.table(lake.table).select("year", "month", "day").distinct().count() == 1
+
+
+def test_late_files_follow_their_batch(spark):
+    from silverkiln.pipelines import ingest as I
+
+    root = tempfile.mkdtemp(prefix="lake-")
+    feed, ledger, runs = f"{root}/_feed", f"{root}/_ledger", f"{root}/_runs"
+    os.makedirs(feed)
+    # Made-up uploads: the second wave brings late members of a moved batch, one of them a
+    # marker in a sub-folder, a key that was moved before, and a batch of its own.
+    waves = [{"uploads/a/intrinsics.json": "{}", "uploads/a/data.csv": "record_id\n1\n"},
+             {"uploads/a/late.png": "x", "uploads/a/sub/intrinsics.json": "{}", "uploads/a/data.csv": "new",
+              "uploads/b/intrinsics.json": "{}", "uploads/c/data.csv": "record_id\n"}]
+    for n, wave in enumerate(waves, 1):
+        for k, v in wave.items():
+            _put(root, k, v.encode(), T0)
+        _wave(spark, [(k, len(v), T0) for k, v in wave.items()], SL.ARRIVAL_SCHEMA, feed, n)
+        SL.run_stream_ingest(spark, root, feed, f"{root}/_ckpt", ledger, runs, least_gap=0)
+    rows = I.run_results(spark, runs).collect()
+    assert sorted((r.run_key, r.source_key, r.rel_key) for r in rows) == [
+        ("ingest_uploads/a/", "uploads/a/data.csv", "data.csv"),
+        ("ingest_uploads/a/", "uploads/a/intrinsics.json", "intrinsics.json"),
+        ("ingest_uploads/a/", "uploads/a/late.png", "late.png"),
+        ("ingest_uploads/a/", "uploads/a/sub/intrinsics.json", "sub/intrinsics.json"),
+        ("ingest_uploads/b/", "uploads/b/intrinsics.json", "intrinsics.json")]
+    assert {r.status for r in rows} == {"moved"}
+    assert len({r.dest_key.removesuffix(r.rel_key) for r in rows}) == 2
+    bodies = {r.source_key: open(os.path.join(root, r.dest_key)).read() for r in rows}
+    assert bodies["uploads/a/data.csv"] == "record_id\n1\n"
+    assert sorted(r.key for r in I.FS.list_objects(spark, root, "uploads/").collect()) == [
+        "uploads/a/data.csv", "uploads/c/data.csv"]
+
+
+def test_one_group_folder_is_listed_by_several_tasks(spark):
+    from silverkiln.sources.filesystem import list_objects
+
+    root = tempfile.mkdtemp(prefix="lake-")
+    keys = [f"uploads/group/b{i}/x/y/{name}" for i in range(12) for name in ("_a", ".b")] + ["uploads/top", "uploads/group/mid"]
+    for k in keys:
+        _put(root, k, b"", T0)
+    rows = list_objects(spark, root, "uploads/").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.key for r in rows) == sorted(keys)
+    assert len({r.task for r in rows if "/x/y/" in r.key}) > 2

@@ -51,6 +51,17 @@ def test_event_dedup_survives_restart(spark):
     assert len(got) == 3 and {r[3] for r in got} == {"uploads/a b/x", "uploads/a/y"}
 
 
+def test_event_dedup_starts_again_after_a_stop_in_its_first_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    feed, sink = f"{root}/feed", f"{root}/sink"
+    os.makedirs(feed)
+    # What a write leaves behind that was stopped before it finished.
+    os.makedirs(f"{sink}/batch_id=0/_temporary/0")
+    _wave(spark, [_ev(1, "ObjectCreated:Put", "uploads/a/x", 5)], SE.EVENT_SCHEMA, feed, 1)
+    SE.run_event_dedup(spark, feed, f"{root}/ckpt", sink)
+    assert [r.event_id for r in SE.emitted_events(spark, sink).collect()] == ["e1"]
+
+
 def test_event_batches_apply_outermost_rule_across_waves(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     feed = f"{root}/feed"
