@@ -26,6 +26,7 @@ WINDOW, SHORTEST = 80, 32
 EDITS = (WINDOW - 16) // Q
 BAND = EDITS
 LEAST_HITS = 16 + 1 - Q
+STRETCH = 4 * WINDOW
 # Benchmark text that is compared in one pass over the documents.
 BLOCK_BYTES = 8 << 20
 _HASH_BITS = 22
@@ -74,17 +75,24 @@ class Probes:
         rows, items, bands = self._dense_bands(text, borders)
         if not len(rows):
             return
-        windows = []
-        for n, (row, item, band) in enumerate(zip(rows, items, bands)):
-            last = max(0, len(self.items[item]) - WINDOW)
-            windows += [(n, w) for w in {*range(0, last, WINDOW // 2), last}]
-        at = np.array(windows)
-        for a in range(0, len(at), 1 << 14):
-            n, w = at[a:a + (1 << 14)].T
-            edits = self._align(text, borders, rows[n], items[n], bands[n], w)
-            length = np.minimum([len(self.items[i]) for i in items[n]], WINDOW)
-            for k in np.flatnonzero(edits <= (length - 16) // Q):
-                yield int(rows[n[k]]), int(items[n[k]]), int(w[k]), int(edits[k])
+        last = np.array([max(0, len(self.items[i]) - WINDOW) for i in items])
+        most = np.array([(min(len(self.items[i]), WINDOW) - 16) // Q for i in items])
+        # Long items are searched in stretches side by side.
+        count = last // STRETCH + 1
+        band = np.repeat(np.arange(len(rows)), count)
+        at = (np.arange(len(band)) - np.repeat(np.cumsum(count) - count, count)) * STRETCH
+        end = np.minimum(at + STRETCH - 1, last[band])
+        while len(at):
+            edits = np.concatenate([self._align(text, borders, rows[n], items[n], bands[n], w) for n, w in (
+                (band[a:a + (1 << 14)], at[a:a + (1 << 14)]) for a in range(0, len(at), 1 << 14))])
+            over = edits - most[band]
+            for k in np.flatnonzero(over <= 0):
+                yield int(rows[band[k]]), int(items[band[k]]), int(at[k]), int(edits[k])
+            # A window one byte on has at most one edit less, so none in between can be a leak.
+            # After a leak, the next window overlaps it by half, or is the last one.
+            following = np.where(over > 0, at + over, np.where(at < last[band], np.minimum(at + WINDOW // 2, last[band]), at + 1))
+            left = following <= end
+            band, at, end = band[left], following[left], end[left]
 
     def _dense_bands(self, text: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         grams = _grams(text)
