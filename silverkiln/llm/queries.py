@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverkiln.llm import (decontamination, licenses, line_cleaning, mixing, ngram_join, passages, secrets, sharding,
+from silverkiln.llm import (decontamination, infilling, licenses, line_cleaning, mixing, ngram_join, passages, secrets, sharding,
                             token_counts, warc)
 from silverkiln.sources.tables import read_table
 
@@ -79,3 +79,10 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with similar shingle sets."""
     return ngram_join.similar_documents(documents(spark, tables_dir))
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is arranged for infilling, with digests of the result and of the text rebuilt from it."""
+    back = infilling.restore_documents(infilling.arrange_documents(documents(spark, tables_dir)))
+    return back.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256",
+                       F.col("text_sha256").alias("restored_sha256"))
