@@ -59,7 +59,10 @@ def _least_of_bins(hashes: Column) -> Column:
 
 
 def _filled(bins: Column) -> Column:
-    """Give each empty bin the value of a full one; all stay null if all are empty."""
+    """Give each empty bin the value of a full one; all stay null if all are empty.
+
+    A borrowed value is hashed with its bin, so that its low bits agree by chance in each bin apart.
+    """
     def donors(i: Column) -> list[Column]:
         return [F.get(bins, F.xxhash64(F.lit(r), i).bitwiseAND(F.lit(BINS - 1)).cast("int")) for r in range(PROBES)]
 
@@ -67,7 +70,10 @@ def _filled(bins: Column) -> Column:
         return F.array_min(F.transform(bins, lambda value, b: F.when(value.isNotNull(), F.struct(
             F.xxhash64(i, b).alias("order"), value.alias("value")))))["value"]
 
-    return F.transform(bins, lambda value, i: F.coalesce(value, *donors(i), last_resort(i)))
+    def borrowed(i: Column) -> Column:
+        return _with(F.coalesce(*donors(i), last_resort(i)), lambda value: F.when(value.isNotNull(), F.xxhash64(value, i)))
+
+    return F.transform(bins, lambda value, i: F.coalesce(value, borrowed(i)))
 
 
 def fingerprint(text: Column) -> Column:
@@ -85,7 +91,7 @@ def likeness(one: Column, other: Column) -> Column:
 
     Equal fingerprints give 1, also those of two texts without words; a text
     without words has 0 in common with any other. Null if either is null. The
-    standard error is about 0.03, and 0.1 for texts of only a few runs.
+    standard error is about 0.03.
     """
     per_word = 64 // KEPT_BITS
     as_long = lambda f, k: F.conv(F.substring(f, k * per_word + 1, per_word), 16, -10).cast("bigint")
@@ -99,5 +105,5 @@ def likeness(one: Column, other: Column) -> Column:
 
     alike = 1 - sum((unlike(k) for k in range(BINS // per_word)), F.lit(0)) / F.lit(float(BINS))
     by_chance = 2.0 ** -KEPT_BITS
-    return (F.when(one == other, F.lit(1.0)).when((one == "") | (other == ""), F.lit(0.0))
+    return (F.when(one.isNull() | other.isNull(), F.lit(None)).when(one == other, F.lit(1.0)).when((one == "") | (other == ""), F.lit(0.0))
             .otherwise(F.greatest(F.lit(0.0), (alike - by_chance) / (1 - by_chance))))
