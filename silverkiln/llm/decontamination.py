@@ -8,6 +8,7 @@ reach the bound are aligned, within the band.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,32 @@ _ANY = 0xFE
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A"):ord("Z") + 1] += 32
 _FOLD[0x09:0x0E] = 0x20
+# For short items, punctuation parts words as well.
+_WORDS = np.where((np.arange(256) >= 0x80) | np.array([chr(b).isalnum() for b in range(256)]), _FOLD, 0x20).astype(np.uint8)
+
+
+def _folded(raw: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts with A-Z in lower case and one blank for each run of white space, their borders, and where each byte stood.
+
+    Indented lines would otherwise have most of their q-grams in common.
+    """
+    text = _FOLD[raw]
+    again = np.zeros(len(text), dtype=bool)
+    again[1:] = (text[1:] == 0x20) & (text[:-1] == 0x20)
+    again[borders[:-1][borders[:-1] < len(text)]] = False
+    at = np.flatnonzero(~again)
+    return text[at], np.searchsorted(at, borders), at
+
+
+def _runs(raw: np.ndarray, borders: np.ndarray, sizes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each number of words, the hashes of all runs of so many words and the row of each."""
+    raw = _WORDS[raw]
+    starts, ends, rows = W.word_spans(raw, borders)
+    words, owner = W.word_hashes(raw, starts, ends), np.repeat(np.arange(len(borders) - 1), np.diff(rows))
+    for n in sizes:
+        runs = W.shingle_hashes(words, n)
+        whole = owner[:len(runs)] == owner[n - 1:] if len(runs) else np.zeros(0, bool)
+        yield n, runs[whole], owner[:len(runs)][whole]
 
 
 def _grams(text: np.ndarray) -> np.ndarray:
@@ -56,8 +83,11 @@ class Probes:
 
     def __init__(self, ids: list, texts: list[str], id_type: pa.DataType):
         self.ids = pa.array(ids, id_type)
-        self.items = [_FOLD[np.frombuffer(t.encode(), dtype=np.uint8)] for t in texts]
-        grams = [_grams(t) for t in self.items]
+        raw = [np.frombuffer(t.encode(), dtype=np.uint8) for t in texts]
+        folded = [_folded(t, np.array([0, len(t)])) for t in raw]
+        self.items, self.spots = [f[0] for f in folded], [f[2] for f in folded]
+        self.short = self._short_items(raw)
+        grams = [_grams(t) if len(t) >= SHORTEST else _grams(t[:0]) for t in self.items]
         item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams])
         every = np.concatenate(grams)
@@ -68,10 +98,32 @@ class Probes:
         self.filter = np.zeros(1 << _HASH_BITS, dtype=bool)
         self.filter[_slot(self.grams)] = True
 
+    def _short_items(self, raw: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """By number of words, the hashes of items too short for q-grams, in order, and the items."""
+        short = [i for i, item in enumerate(self.items) if len(item) < SHORTEST]
+        joined = np.concatenate([raw[i] for i in short]) if short else np.zeros(0, np.uint8)
+        borders = np.concatenate(([0], np.cumsum([len(raw[i]) for i in short], dtype=np.int64)))
+        found = {}
+        for n, runs, owner in _runs(joined, borders, range(1, SHORTEST)):
+            # An item of n words has one run of n words, a longer one has more.
+            whole = np.flatnonzero(np.bincount(owner, minlength=len(short))[owner] == 1) if len(owner) else owner
+            if len(whole):
+                order = np.argsort(runs[whole])
+                found[n] = runs[whole][order], np.array(short)[owner[whole]][order]
+        return found
+
+    def search_short(self, column: pa.Array) -> Iterator[tuple[int, int, int, int]]:
+        """The same for items under SHORTEST bytes, which have to stand in the text word for word."""
+        for n, runs, owner in _runs(*W.utf8(column), self.short):
+            hashes, items = self.short[n]
+            first, last = np.searchsorted(hashes, runs, "left"), np.searchsorted(hashes, runs, "right")
+            for k in np.flatnonzero(last > first):
+                for item in items[first[k]:last[k]]:
+                    yield int(owner[k]), int(item), 0, 0
+
     def search(self, column: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """(row, item, place in the item, edits) of each window found in a text column."""
-        raw, borders = W.utf8(column)
-        text = _FOLD[raw]
+        text, borders, _ = _folded(*W.utf8(column))
         rows, items, bands = self._dense_bands(text, borders)
         if not len(rows):
             return
@@ -87,7 +139,7 @@ class Probes:
                 (band[a:a + (1 << 14)], at[a:a + (1 << 14)]) for a in range(0, len(at), 1 << 14))])
             over = edits - most[band]
             for k in np.flatnonzero(over <= 0):
-                yield int(rows[band[k]]), int(items[band[k]]), int(at[k]), int(edits[k])
+                yield int(rows[band[k]]), int(items[band[k]]), int(self.spots[items[band[k]]][at[k]]), int(edits[k])
             # A window one byte on has at most one edit less, so none in between can be a leak.
             # After a leak, the next window overlaps it by half, or is the last one.
             following = np.where(over > 0, at + over, np.where(at < last[band], np.minimum(at + WINDOW // 2, last[band]), at + 1))
@@ -96,6 +148,8 @@ class Probes:
 
     def _dense_bands(self, text: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         grams = _grams(text)
+        if not len(self.grams):
+            grams = grams[:0]
         at = np.flatnonzero(self.filter[_slot(grams)])
         found = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         row = np.searchsorted(borders, at, side="right") - 1
@@ -137,7 +191,7 @@ class Probes:
 
 def _blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[Probes]:
     """The benchmark's items in blocks of bounded size."""
-    rows = benchmark.where(F.octet_length(text_column) >= SHORTEST).select(id_column, text_column).distinct()
+    rows = benchmark.where(F.octet_length(text_column) > 0).select(id_column, text_column).distinct()
     id_type = to_arrow_type(benchmark.schema[id_column].dataType)
     ids, texts, size = [], [], 0
     for item, text in rows.toLocalIterator():
@@ -155,14 +209,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
                     item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Documents that hold a passage of a benchmark item, up to a few edits.
 
-    Letters A-Z and white space compare as lower case and blanks. Returns a row
+    Letters A-Z compare as lower case and any white space as one blank. Returns a row
     per document row and item found: id_column, item_id, n_windows (passages of
     WINDOW bytes found), first_byte (of the first one, in the item), edits (the
     fewest of any).
 
-    Null texts match nothing, and neither do items under SHORTEST bytes, which
-    clean texts may hold by chance. Repeated documents
-    are reported each; equal benchmark rows count once. The benchmark is
+    Items under SHORTEST bytes count where all their words stand in a row. Null
+    and empty texts match nothing. Repeated documents are reported each; equal benchmark rows count once. The benchmark is
     compared in blocks, with one pass over the documents for each.
     """
     kind, item_kind = docs.schema[id_column].dataType.simpleString(), benchmark.schema[item_id].dataType.simpleString()
@@ -173,7 +226,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
             for batch in batches:
                 for at, part in W.slices(batch.column(1), 2 << 20):
                     best: dict[tuple[int, int], dict[int, int]] = {}
-                    for row, item, place, edits in probes.search(part):
+                    for row, item, place, edits in itertools.chain(probes.search(part), probes.search_short(part)):
                         places = best.setdefault((row, item), {})
                         places[place] = min(edits, places.get(place, edits))
                     if best:
@@ -196,7 +249,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
                   item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """The rows of `docs` in which `benchmark_leaks` finds nothing, with all their columns."""
+    """The rows of `docs` without a passage of a benchmark item, with all their columns.
+
+    Items under SHORTEST bytes remove nothing: clean texts hold a few common words by chance.
+    """
     place = docs.columns.index(text_column)
 
     def drop(probes: Probes):

@@ -24,6 +24,9 @@ _SENTENCE_BREAK = re.compile(r"\w[.!?…。]\s")
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+# Bytes of text that are judged at once; a longer text is judged by itself.
+SLICE = 1 << 20
+
 SCHEMA = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
           "base_failed boolean, n_lines bigint, n_lines_removed bigint, words_kept bigint, kept boolean, "
           "clean_text string")
@@ -57,6 +60,11 @@ def _sums(values: np.ndarray, borders: np.ndarray) -> np.ndarray:
     return total[borders[1:]] - total[borders[:-1]]
 
 
+def _counts(marked: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Marked bytes per row, without a running sum that takes eight bytes for each."""
+    return np.array([np.count_nonzero(marked[a:b]) for a, b in zip(borders[:-1], borders[1:])], dtype=np.int64)
+
+
 def _repeated_words(hashes: np.ndarray, rows: np.ndarray, run: int) -> np.ndarray:
     """Per row, the words inside runs of `run` words that stand in the row twice or more."""
     if len(hashes) < run:
@@ -115,7 +123,7 @@ def _judge(part: pa.Array, rules: LineRules, boilerplate, links) -> list[pa.Arra
         words_kept.append(int(in_line[a:b][keep].sum()))
         clean.append(text if all(keep) else "\n".join(line for line, k in zip(parts, keep) if k))
     kept = ~failed & (np.array(words_kept) >= rules.min_kept * n_words)
-    return [pa.array(n_words), pa.array(_sums(_STARTS[raw] & ~_SPACE[raw], borders)), pa.array(_sums(_SYMBOL[raw], borders)),
+    return [pa.array(n_words), pa.array(_counts(_STARTS[raw] & ~_SPACE[raw], borders)), pa.array(_counts(_SYMBOL[raw], borders)),
             pa.array(n_dup), pa.array(repeated), pa.array(failed), pa.array(np.diff(lines)), pa.array(removed, pa.int64()),
             pa.array(words_kept, pa.int64()), pa.array(kept), pa.array(clean, pa.string())]
 
@@ -138,7 +146,7 @@ def judge_lines(docs: DataFrame, rules: LineRules = LineRules(), id_column: str
     def work(batches):
         boilerplate, links = re.compile(rules.boilerplate), re.compile(rules.link_marks)
         for batch in batches:
-            for at, part in W.slices(batch.column(1)):
+            for at, part in W.slices(batch.column(1), SLICE):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(part)), *_judge(part, rules, boilerplate, links)], names)
 
@@ -152,7 +160,7 @@ def clean_documents(docs: DataFrame, rules: LineRules = LineRules(), text_column
     def work(batches):
         boilerplate, links = re.compile(rules.boilerplate), re.compile(rules.link_marks)
         for batch in batches:
-            for at, part in W.slices(batch.column(place)):
+            for at, part in W.slices(batch.column(place), SLICE):
                 *_, kept, clean = _judge(part, rules, boilerplate, links)
                 rows = batch.slice(at, len(part))
                 yield rows.set_column(place, rows.schema.field(place), clean.cast(part.type)).filter(kept)

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from silverkiln.llm.stages import stored
+from silverkiln.llm.stages import numbered, stored
 
 WORD = r"[^\\x20\\x09-\\x0D]+"
 # Members that one node of the rounding tree combines.
@@ -138,9 +138,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
                     text_column: str = "text", source_column: str = "source") -> DataFrame:
     """The rows that the mix takes, each as often as it takes them, with all columns.
 
-    `docs` should be a stored table, as its rows are numbered and read again.
+    The rows are read twice, so anything but a plain table is stored first.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    rows = numbered(docs)
     plain = rows.select("row", F.col(f"doc.`{text_column}`").alias("text"), F.col(f"doc.`{source_column}`").alias("source"))
     copies = stored(mix_sources(plain, weights, most, seed, "row").where("copies > 0").select("row", "copies"), "copies")
     return (rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverkiln.llm import words as W
-from silverkiln.llm.stages import per_batch, stored
+from silverkiln.llm.stages import numbered, per_batch, stored
 from silverkiln.operators.graph import connected_components
 from silverkiln.session import ship_to_executors
 
@@ -76,7 +76,7 @@ def _pieces(shingle: int, bits: int):
     """Arrow task: for each fragment one row with the pieces of many sets."""
     def work(batches):
         for batch in batches:
-            for _, part in W.slices(batch.column(0), 16 << 20):
+            for _, part in W.slices(batch.column(0), 4 << 20):
                 sets = {}
                 for s in _sets(part, shingle):
                     if len(s):
@@ -275,10 +275,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
 def without_near_duplicates(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The rows of `docs` with one row of each group of similar documents; the others keep all columns.
 
-    `docs` should be a stored table, as its rows are numbered and read again.
-    Rows without words are all kept.
+    Rows without words are all kept. The rows are read twice, so anything but a
+    plain table is stored first.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    rows = numbered(docs)
     groups = similar_documents(rows.select("row", F.col(f"doc.`{text_column}`").alias("text")), "row", "text")
     repeats = stored(groups.where("component_id != row").select("row"), "near-duplicates")
     return rows.join(repeats, "row", "left_anti").select("doc.*")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from silverkiln.session import scratch_path, ship_to_executors
@@ -35,6 +36,19 @@ def stored_for_now(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], No
     return spark.read.schema(df.schema).parquet(path), delete
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows of a table as (row, doc), with a number that is the same whenever the table is read.
+
+    The number is made of the file and the place in it, so it doesn't depend on
+    how Spark deals files to tasks. Anything but a plain table is stored first.
+    """
+    plan = docs._jdf.queryExecution().analyzed()
+    if not plan.children().isEmpty() or "_metadata" in docs.columns or not docs.inputFiles():
+        docs = stored(docs, "numbered-rows")
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    return docs.select(place.alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+
+
 def per_batch(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
               schema: str | StructType) -> DataFrame:
     """`mapInArrow` with this package at hand on the executors."""
