@@ -30,7 +30,7 @@ SHINGLE = 5
 # Links need 100 * intersection >= PERCENT * union.
 PERCENT = 75
 # Entries that one fragment holds on average at most; a task needs about 40 bytes for each.
-FRAGMENT_ENTRIES = 2_000_000
+FRAGMENT_ENTRIES = 4_000_000
 # Neighbouring fragments are counted together, as this many parts of each set.
 PARTS = 4
 # 64-bit words of the parity map that bounds a pair's overlap from above.
@@ -72,7 +72,7 @@ def shingle_sets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                      f"id {kind}, n_shingles bigint, set_id bigint")
 
 
-def _pieces(shingle: int, bits: int):
+def _pieces(shingle: int, fragments: int):
     """Arrow task: for each fragment one row with the pieces of many sets."""
     def work(batches):
         for batch in batches:
@@ -82,16 +82,16 @@ def _pieces(shingle: int, bits: int):
                     if len(s):
                         sets.setdefault(_set_id(s), s)
                 if sets:
-                    yield _cut(sets, bits)
+                    yield _cut(sets, fragments)
     return work
 
 
-def _cut(sets: dict[int, np.ndarray], bits: int) -> pa.RecordBatch:
+def _cut(sets: dict[int, np.ndarray], fragments: int) -> pa.RecordBatch:
     ids = np.fromiter(sets, dtype=np.int64, count=len(sets))
     sizes = np.array([len(s) for s in sets.values()], dtype=np.int32)
     values = np.concatenate(list(sets.values()))
     owner = np.repeat(np.arange(len(ids)), sizes)
-    fragment = (values >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(values), np.int64)
+    fragment = ((values >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(fragment, kind="stable")
     values, owner, fragment = values[order], owner[order], fragment[order]
     out = {"fragment": [], "sets": [], "sizes": [], "counts": [], "hashes": []}
@@ -204,9 +204,9 @@ def linked_sets(texts: DataFrame, sets: DataFrame, shingle: int = SHINGLE,
     spark = texts.sparkSession
     ship_to_executors(spark)
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    bits = max(total // FRAGMENT_ENTRIES, PARTS - 1).bit_length()
+    fragments = max(-(-total // FRAGMENT_ENTRIES), PARTS)
 
-    cut = per_batch(texts, _pieces(shingle, bits),
+    cut = per_batch(texts, _pieces(shingle, fragments),
                     "fragment bigint, sets binary, sizes binary, counts binary, hashes binary")
     shared = stored(cut.groupBy("fragment").applyInArrow(
         _shared, "set_id bigint, n bigint, fragment bigint, hashes array<bigint>, frequencies array<bigint>"),
@@ -217,7 +217,7 @@ def linked_sets(texts: DataFrame, sets: DataFrame, shingle: int = SHINGLE,
     whole = stored(shared.groupBy("set_id", "n").agg(F.collect_list(piece).alias("pieces"))
                    .where(100 * n_shared >= percent * F.col("n")), "candidate-sets")
     part = lambda k: F.struct(k.alias("fragment"), F.flatten(F.transform(F.filter(
-        "pieces", lambda x: F.floor(x["fragment"] * PARTS / (1 << bits)) == k), lambda x: x["hashes"])).alias("hashes"))
+        "pieces", lambda x: F.floor(x["fragment"] * PARTS / fragments) == k), lambda x: x["hashes"])).alias("hashes"))
     pieces = stored(whole.select("set_id", "n", F.explode(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), part)).alias("p"))
                     .select("set_id", "n", "p.*"), "candidate-pieces")
     whole = whole.select("set_id", "n", "pieces.hashes", "pieces.frequencies")
