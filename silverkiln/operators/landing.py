@@ -133,6 +133,21 @@ def plan_moves(manifest: DataFrame, batches: DataFrame, config: LakeConfig = DEF
     )
 
 
+def distinct_uids(batches: DataFrame) -> DataFrame:
+    """A uid per batch (run_key, uid), different for batches that share folder name and bronze day.
+
+    It is the batch's own `batch_uid`, unless another batch there has the same;
+    the next free number follows then. Numbers in ascending order minus their
+    rank can only rise where there is room, which a running maximum keeps up.
+    """
+    number = F.conv(P.batch_uid("source_prefix", "last_modified"), 16, 10).cast("bigint")
+    rows = batches.select("run_key", "bronze_day", P.folder_name("source_prefix").alias("folder"), number.alias("n"))
+    order = Window.partitionBy("folder", "bronze_day").orderBy("n", "run_key")
+    rows = rows.withColumn("rank", F.row_number().over(order))
+    free = F.col("rank") + F.max(F.col("n") - F.col("rank")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return rows.select("run_key", F.lower(F.lpad(F.hex(free % (1 << 24)), 6, "0")).alias("uid"))
+
+
 def batch_object_counts(manifest: DataFrame, batches: DataFrame,
                         config: LakeConfig = DEFAULT) -> DataFrame:
     """Objects, bytes, data files and markers each batch would move."""
@@ -187,7 +202,7 @@ def marker_anomalies(manifest: DataFrame, batches: DataFrame,
 
     root: directly in the landing root; case: name not exactly the marker
     name; empty: zero bytes; nested: another marker sits in a proper ancestor
-    folder of the same zone tree (landing) or of the same bronze batch folder;
+    folder below the landing root or in the same bronze batch folder;
     early: a landing marker of a batch folder older than the newest other
     member of that batch.
     """
@@ -199,15 +214,13 @@ def marker_anomalies(manifest: DataFrame, batches: DataFrame,
     scope = F.when(k.startswith(config.landing), F.lit(config.landing)).otherwise(batch_root)
     markers = objs.select("key", "size", "last_modified", folder.alias("folder"),
                           scope.alias("scope"))
-    pairs = (markers.where(F.col("scope") != "")
-             .select("key", "folder", F.explode(P.folder_prefixes("folder")).alias("ancestor"),
-                     "scope")
-             .where(F.length("ancestor") >= F.length("scope")))
-    own = F.col("ancestor") == F.col("folder")
-    holds_marker = F.max(own.cast("int")).over(Window.partitionBy("ancestor")) == 1
-    nested = (pairs.select("key", (~own & holds_marker).alias("inside"))
-              .where("inside").select("key").distinct()
-              .withColumn("issue", F.lit("nested")))
+    # A marker in the landing root makes no batch, so it encloses nothing.
+    above = (markers.where(F.col("scope") != "")
+             .select("key", "folder", "scope", F.explode(P.folder_prefixes("folder")).alias("ancestor"))
+             .where((F.length("ancestor") >= F.length("scope")) & (F.col("ancestor") != F.col("folder"))
+                    & (F.col("ancestor") != config.landing)))
+    nested = (above.join(markers.select(F.col("folder").alias("ancestor")), "ancestor", "left_semi")
+              .select("key").distinct().withColumn("issue", F.lit("nested")))
 
     owning = (markers.where(F.col("key").startswith(config.landing))
               .join(batches.select(F.col("source_prefix").alias("folder"), "run_key"), "folder"))

@@ -106,8 +106,18 @@ def register_folder(spark: SparkSession, name: str, location: str,
     return spark.table(name)
 
 
+def register_files(spark: SparkSession, name: str, location: str, provider: str = DEFAULT.table_provider) -> DataFrame:
+    """Make stored files a catalog table with the columns that they hold, creating its namespace if absent."""
+    namespace, _, _ = name.rpartition(".")
+    if namespace:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)}")
+    drop_external_table(spark, name)
+    spark.sql(f"CREATE TABLE {quote_name(name)} USING {provider} LOCATION '{location}'")
+    return spark.table(name)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, name: str,
-                  location: str | None = None) -> DataFrame:
+                  location: str | None = None, partition_by: Iterable[str] = ()) -> DataFrame:
     """Write `df` to a new folder and make it table `name`; return the table.
 
     Without a location, a fresh folder under the session's checkpoint folder
@@ -116,7 +126,7 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str,
     """
     location = location or scratch_path(spark, name)
     drop_external_table(spark, name)
-    df.write.mode("errorifexists").option("path", location).saveAsTable(name)
+    df.write.partitionBy(*partition_by).mode("errorifexists").option("path", location).saveAsTable(name)
     return spark.table(name)
 
 

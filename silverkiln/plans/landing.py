@@ -56,7 +56,7 @@ def batch_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 def plan_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze destination of every batch member."""
     inv, b = _batches(spark, tables_dir)
-    return L.plan_moves(inv, b).select("run_key", "key", "bronze_day", "folder", "rel_key",
+    return L.plan_moves(inv, b, uids=L.distinct_uids(b)).select("run_key", "key", "bronze_day", "folder", "rel_key",
                                        "dest_key")
 
 
@@ -202,14 +202,18 @@ BATCH_MEMBERS_SQL = f"""WITH {_BATCHES}
 SELECT run_key, key, rel_key, size, last_modified FROM members"""
 
 PLAN_MOVES_SQL = f"""WITH {_BATCHES}, named AS (
-  SELECT *, regexp_extract(rtrim(source_prefix, '/'), '[^/]*$') AS folder,
-         left(sha256(source_prefix || '|' || CAST(epoch_us(marker_modified) AS VARCHAR)), 6) AS uid
+  SELECT DISTINCT run_key, bronze_day, regexp_extract(rtrim(source_prefix, '/'), '[^/]*$') AS folder,
+         CAST('0x' || left(sha256(source_prefix || '|' || CAST(epoch_us(marker_modified) AS VARCHAR)), 6) AS BIGINT) AS n
   FROM members
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY folder, bronze_day ORDER BY n, run_key) AS rank FROM named
+), settled AS (
+  SELECT run_key, folder, printf('%06x', rank + max(n - rank) OVER (PARTITION BY folder, bronze_day ORDER BY rank)) AS uid FROM ranked
 )
 SELECT run_key, key, bronze_day, folder, rel_key,
        'data/' || strftime(bronze_day, '%Y/%m/%d') || '/' || folder || '_' || uid || '/' || rel_key
          AS dest_key
-FROM named"""
+FROM members JOIN settled USING (run_key)"""
 
 BATCH_OBJECT_COUNTS_SQL = f"WITH {_BATCHES} SELECT * FROM counts"
 
@@ -236,7 +240,7 @@ MARKER_ANOMALIES_SQL = f"""WITH {_BATCHES}, all_markers AS (
   UNION ALL SELECT key, 'case' FROM all_markers WHERE regexp_extract(key, '[^/]*$') <> 'intrinsics.json'
   UNION ALL SELECT key, 'empty' FROM all_markers WHERE size = 0
   UNION ALL SELECT DISTINCT m.key, 'nested' FROM all_markers m JOIN all_markers o
-    ON m.scope <> '' AND o.folder <> m.folder AND starts_with(m.folder, o.folder)
+    ON m.scope <> '' AND o.folder NOT IN (m.folder, 'uploads/') AND starts_with(m.folder, o.folder)
        AND length(o.folder) >= length(m.scope) AND starts_with(o.folder, m.scope)
   UNION ALL SELECT m.key, 'early' FROM all_markers m JOIN batches b ON m.folder = b.source_prefix
     WHERE starts_with(m.key, 'uploads/') AND m.last_modified < (

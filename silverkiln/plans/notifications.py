@@ -59,6 +59,16 @@ def ledger_marker_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.ledger_marker_times(T.run_ledger(spark, tables_dir))
 
 
+def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each batch that the ledger calls ingested lies whole in bronze."""
+    return R.ingest_audit(T.run_ledger(spark, tables_dir), T.inventory(spark, tables_dir), T.object_events(spark, tables_dir))
+
+
+def batch_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each successful ingest run from its batch's first upload to the loaded table."""
+    return R.batch_timeline(T.run_ledger(spark, tables_dir), _deduped(spark, tables_dir))
+
+
 # --- the same results stated in DuckDB SQL ---------------------------------
 
 _DEDUP = """dedup AS (
@@ -158,3 +168,48 @@ SELECT run_id, run_key, coalesce(parsed, created_at) AS marker_time,
        CAST(timezone('Europe/Madrid', coalesce(parsed, created_at)) AS DATE) AS marker_day,
        parsed IS NULL AS fallback
 FROM p"""
+
+
+INGEST_AUDIT_SQL = rf"""WITH {_DEDUP}, marker_times AS ({LEDGER_MARKER_TIMES_SQL}), runs AS (
+  SELECT run_key, substr(run_key, 8) AS prefix, regexp_extract(rtrim(substr(run_key, 8), '/'), '[^/]*$') AS folder,
+         arg_max(marker_day, (created_at, run_id)) AS bronze_day
+  FROM run_ledger JOIN marker_times USING (run_id, run_key)
+  WHERE status = 'SUCCESS' AND regexp_full_match(run_key, 'ingest_uploads/.+/', 's') GROUP BY ALL
+), objects AS (
+  SELECT key FROM bucket_inventory WHERE NOT ends_with(key, '/')
+), bronze AS (
+  SELECT r.run_key, regexp_extract(key, '^data/[^/]*/[^/]*/[^/]*/[^/]*/') AS home,
+         regexp_extract(key, '^data/[^/]*/[^/]*/[^/]*/[^/]*/(.*)$', 1, 's') AS rel
+  FROM runs r JOIN objects o ON starts_with(o.key, 'data/' || strftime(r.bronze_day, '%Y/%m/%d') || '/' || r.folder || '_')
+    AND regexp_full_match(substr(o.key, length('data/YYYY/MM/DD/' || r.folder || '_') + 1), '[0-9a-f]{{6}}/.*', 's')
+), removed AS (
+  SELECT DISTINCT key FROM dedup WHERE starts_with(event_name, 'ObjectRemoved') AND NOT ends_with(key, '/')
+), counted AS (SELECT run_key, bronze_day,
+       (SELECT count(DISTINCT home) FROM bronze b WHERE b.run_key = r.run_key) AS n_folders,
+       (SELECT count(DISTINCT rel) FROM bronze b WHERE b.run_key = r.run_key) AS n_bronze,
+       (SELECT count(*) FROM objects o WHERE starts_with(o.key, r.prefix)) AS n_left,
+       (SELECT count(*) FROM removed d WHERE starts_with(d.key, r.prefix)
+          AND substr(d.key, length(r.prefix) + 1) NOT IN (SELECT rel FROM bronze b WHERE b.run_key = r.run_key)) AS n_lost
+  FROM runs r
+)
+SELECT *, n_bronze > 0 AND n_lost = 0 AS complete FROM counted"""
+
+BATCH_TIMELINE_SQL = rf"""WITH {_DEDUP}, marker_times AS ({LEDGER_MARKER_TIMES_SQL}), runs AS (
+  SELECT run_id, run_key, created_at, ended_at, marker_time, marker_day,
+         CASE WHEN regexp_full_match(run_key, 'ingest_uploads/.+/', 's') THEN substr(run_key, 8) END AS prefix
+  FROM run_ledger JOIN marker_times USING (run_id, run_key) WHERE status = 'SUCCESS'
+  UNION ALL SELECT run_id, NULL, created_at, ended_at, marker_time, marker_day, NULL
+  FROM run_ledger l JOIN marker_times USING (run_id) WHERE status = 'SUCCESS' AND l.run_key IS NULL
+), bounded AS (
+  SELECT *, (SELECT max(created_at) FROM runs o WHERE o.run_key = r.run_key AND o.created_at < r.created_at) AS previous FROM runs r
+), uploads AS (
+  SELECT b.run_id, min(d.event_time) AS first_upload FROM bounded b JOIN dedup d ON starts_with(d.key, b.prefix)
+  WHERE starts_with(d.event_name, 'ObjectCreated') AND NOT ends_with(d.key, '/') AND d.event_time <= b.created_at
+    AND (b.previous IS NULL OR d.event_time > b.previous) GROUP BY 1
+), timed AS (
+  SELECT run_id, run_key, first_upload, marker_time, marker_day AS bronze_day, ended_at AS ingested_at,
+         (SELECT min(c.ended_at) FROM run_ledger c WHERE c.job_name = 'consolidation_job' AND c.status = 'SUCCESS'
+            AND CAST(timezone('Europe/Madrid', c.created_at) AS DATE) = marker_day AND c.created_at >= b.ended_at) AS loaded_at
+  FROM bounded b LEFT JOIN uploads USING (run_id)
+)
+SELECT *, (epoch_us(loaded_at) - epoch_us(marker_time)) / 1000000.0 AS seconds_to_table FROM timed"""

@@ -7,13 +7,16 @@ state the same results in DuckDB SQL over views named after the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from silverkiln.config import DAY_COLUMNS
 from silverkiln.operators import graph as G
 from silverkiln.operators import history as H
 from silverkiln.operators import loaded as LD
 from silverkiln.operators import measures as M
 from silverkiln.operators import quality as Q
 from silverkiln.pipelines import tables as TB
+from silverkiln.session import scratch_path
 from silverkiln.sources import tables as T
 
 
@@ -191,6 +194,22 @@ def view_models(spark: SparkSession, tables_dir: str, models=MODELS) -> DataFram
     return spark.table(names[-1])
 
 
+def grading_facts(spark: SparkSession, tables_dir: str, table: str = "grading_facts",
+                  quarantine: str = "grading_rejects") -> DataFrame:
+    """Build the analysis table of gradings and the quarantine table of unusable
+    records, both partitioned by day, and return the rows of both."""
+    facts = M.grading_facts(_loaded(spark, tables_dir), T.devices(spark, tables_dir))
+    # Stored once, so that the texts aren't parsed again for the second table.
+    path = scratch_path(spark, "grading-facts")
+    facts.write.parquet(path)
+    facts = spark.read.schema(facts.schema).parquet(path)
+    usable = F.col("reject_reason").isNull()
+    for name, rows in ((table, facts.where(usable).drop("reject_reason")), (quarantine, facts.where(~usable))):
+        TB.replace_table(spark, rows, name, partition_by=DAY_COLUMNS)
+    return (spark.table(table).withColumn("reject_reason", F.lit(None).cast("string"))
+            .unionByName(spark.table(quarantine)).select(*facts.columns))
+
+
 # --- the same results stated in DuckDB SQL ---------------------------------
 
 DAILY_RECORD_SUMMARY_SQL = """
@@ -416,3 +435,27 @@ SELECT c.device_id, c.serial, c.site, p.day_date
 FROM cams c JOIN plant_days p USING (site)
 WHERE p.day_date >= c.since AND (c.until IS NULL OR p.day_date <= c.until)
   AND NOT EXISTS (SELECT 1 FROM usage u WHERE u.serial = c.serial AND u.day_date = p.day_date)"""
+
+
+GRADING_FACTS_SQL = rf"""WITH f AS (
+  SELECT DISTINCT record_id, timestamp, intrinsics, results, year, month, day, {_FORMAT} AS fmt FROM data_consolidated
+), i AS (
+  SELECT *, {_SERIAL} AS serial, coalesce({_GRADED}, false) AS graded, CASE
+    WHEN fmt = 'micros' THEN timezone('UTC', try_strptime(timestamp, '%Y-%m-%d %H:%M:%S.%f'))
+    WHEN fmt = 'iso_z' THEN timezone('UTC', try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ'))
+    WHEN fmt = 'offset' THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S%z')
+    WHEN fmt = 'epoch' AND CAST(timestamp AS BIGINT) < 253402300800 THEN to_timestamp(CAST(timestamp AS BIGINT)) END AS captured_at
+  FROM f
+), n AS (SELECT row_number() OVER () AS n, * FROM i), d AS (
+  SELECT n, arg_max(device_id, (installed_at, device_id)) AS device_id,
+         arg_max(lower(regexp_replace(regexp_replace(site, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')), (installed_at, device_id)) AS site
+  FROM n JOIN devices v ON lower(v.serial) = lower(n.serial) AND installed_at <= captured_at AND (retired_at IS NULL OR retired_at > captured_at)
+  GROUP BY n
+)
+SELECT record_id, year, month, day, captured_at, device_id, site,
+       {_num('fat_depth_mm')} AS fat_depth_mm, {_num('loin_mm')} AS loin_mm, {_num('lean_pct')} AS lean_pct, {_num('conf')} AS conf,
+       CASE WHEN graded AND json_type(results, '$.grade') = 'VARCHAR' THEN
+         upper(regexp_replace(json_extract_string(results, '$.grade'), '^\s+|\s+$', '', 'g')) END AS grade,
+       CASE WHEN record_id IS NULL OR record_id = '00000000' THEN 'no_id' WHEN captured_at IS NULL THEN 'no_time'
+            WHEN NOT graded THEN 'not_graded' WHEN device_id IS NULL THEN 'no_device' END AS reject_reason
+FROM n LEFT JOIN d USING (n)"""
