@@ -74,13 +74,14 @@ def _copy_partitions(spark: SparkSession, n_objects: int) -> int:
 def ingest_poll(spark: SparkSession, root: str, ledger_path: str, runs_path: str,
                 cap: int = DEFAULT.batch_cap, config: LakeConfig = DEFAULT,
                 manifest: DataFrame | None = None,
-                late_members: bool = False) -> tuple[DataFrame | None, bool]:
+                late_members: bool = False, verify: bool = False) -> tuple[DataFrame | None, bool]:
     """One poll and run. Returns the run's per-object result (None when no new
     batch was ready) and whether the cap left new batches for another poll.
 
     `root` holds the zones; `ledger_path` the Parquet run ledger;
     `runs_path` a folder for the stored plans, statuses and results. With
     `late_members`, files that came after their batch was moved follow it first.
+    With `verify`, originals go only if their copies read back the same.
     """
     ensure_checkpoint_dir(spark)
     listed = manifest if manifest is not None else FS.list_objects(spark, root, config.landing)
@@ -88,7 +89,7 @@ def ingest_poll(spark: SparkSession, root: str, ledger_path: str, runs_path: str
     if late_members:
         late = plan_late_members(spark, listed, ledger_path, runs_path, config).checkpoint()
         if not late.isEmpty():
-            _start_run(spark, root, ledger_path, runs_path, late, config)
+            _start_run(spark, root, ledger_path, runs_path, late, config, verify)
             listed = listed.join(late.select("key"), "key", "left_anti")
     batches = L.detect_batches(listed, config)
     fresh = L.new_batches(batches, read_ledger(spark, ledger_path), config).checkpoint()
@@ -96,19 +97,20 @@ def ingest_poll(spark: SparkSession, root: str, ledger_path: str, runs_path: str
     more = not fresh.join(admitted, "run_key", "left_anti").isEmpty()
     if admitted.isEmpty():
         return None, more
-    return _launch(spark, root, ledger_path, runs_path, listed, admitted, config), more
+    return _launch(spark, root, ledger_path, runs_path, listed, admitted, config, verify), more
 
 
-def _launch(spark, root, ledger_path, runs_path, listed, batches, config):
+def _launch(spark, root, ledger_path, runs_path, listed, batches, config, verify=False):
     """Start a run that moves `batches`; returns its per-object result."""
     plan = L.plan_moves(listed, batches, config, free_uids(spark, root, batches, config))
-    return _start_run(spark, root, ledger_path, runs_path, plan, config)
+    return _start_run(spark, root, ledger_path, runs_path, plan, config, verify)
 
 
-def _start_run(spark, root, ledger_path, runs_path, plan, config):
+def _start_run(spark, root, ledger_path, runs_path, plan, config, verify=False):
     run_id, started = uuid.uuid4().hex, _dt.datetime.now(_dt.timezone.utc)
     run_dir = f"{runs_path.rstrip('/')}/{run_id}"
-    plan.write.parquet(f"{run_dir}/plan")
+    # The plan says how it is carried out, for a run that is finished later.
+    plan.withColumn("verify", F.lit(verify)).write.parquet(f"{run_dir}/plan")
     return _run_plan(spark, root, ledger_path, run_id, run_dir, started, config)
 
 
@@ -176,7 +178,8 @@ def _run_plan(spark, root, ledger_path, run_id, run_dir, started, config):
     copies' statuses are stored whole, so those are never made a second time."""
     plan = spark.read.parquet(f"{run_dir}/plan")
     if not is_stored(f"{run_dir}/copies"):
-        copies = FS.copy_objects(plan.repartition(_copy_partitions(spark, plan.count())), root)
+        verify = "verify" in plan.columns and not plan.where("verify").isEmpty()
+        copies = FS.copy_objects(plan.repartition(_copy_partitions(spark, plan.count())), root, verify=verify)
         copies.write.mode("overwrite").parquet(f"{run_dir}/copies")
     return _finish(spark, root, ledger_path, run_id, run_dir, plan,
                    spark.read.parquet(f"{run_dir}/copies"), started, config)
@@ -233,10 +236,12 @@ def resume_runs(spark: SparkSession, root: str, ledger_path: str, runs_path: str
 
 def ingest(spark: SparkSession, root: str, ledger_path: str, runs_path: str,
            cap: int = DEFAULT.batch_cap, config: LakeConfig = DEFAULT,
-           late_members: bool = False) -> DataFrame:
+           late_members: bool = False, verify: bool = False) -> DataFrame:
     """Poll until no new ready batch remains; return every run's per-object result.
 
     `late_members` also moves files that came after their batch, to where it went.
+    `verify` reads every copy back before its original may go, and stores the
+    digests (see `pipelines.proof`).
 
     Output: run_key, source_key, dest_key, bronze_day, folder, rel_key, status
     ('moved', or 'failed' for all objects of a batch with a failed copy).
@@ -245,7 +250,7 @@ def ingest(spark: SparkSession, root: str, ledger_path: str, runs_path: str,
     more = True
     while more:
         _, more = ingest_poll(spark, root, ledger_path, runs_path, cap, config,
-                              late_members=late_members)
+                              late_members=late_members, verify=verify)
     return run_results(spark, runs_path)
 
 
@@ -283,7 +288,11 @@ def retry_failed_batches(spark: SparkSession, root: str, ledger_path: str, runs_
 
 def run_results(spark: SparkSession, runs_path: str) -> DataFrame:
     """Per-object results of every finished run under `runs_path`."""
-    schema = RESULT_SCHEMA
+    return read_stage(spark, runs_path, "result", RESULT_SCHEMA)
+
+
+def read_stage(spark: SparkSession, runs_path: str, stage: str, schema: str) -> DataFrame:
+    """What every run under `runs_path` that has stored `stage` whole put there."""
     fs, base = FS.filesystem(runs_path)
     from pyarrow import fs as pafs
 
@@ -291,9 +300,9 @@ def run_results(spark: SparkSession, runs_path: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     dirs = [i.path for i in fs.get_file_info(pafs.FileSelector(base, recursive=False))
             if i.type == pafs.FileType.Directory
-            and fs.get_file_info(f"{i.path}/result/_SUCCESS").type == pafs.FileType.File]
+            and fs.get_file_info(f"{i.path}/{stage}/_SUCCESS").type == pafs.FileType.File]
     if not dirs:
         return spark.createDataFrame([], schema)
     prefix = runs_path.rstrip("/")
-    paths = [f"{prefix}/{d.rsplit('/', 1)[1]}/result" for d in dirs]
-    return spark.read.schema(schema).parquet(*paths).select(*RESULT_COLUMNS)
+    paths = [f"{prefix}/{d.rsplit('/', 1)[1]}/{stage}" for d in dirs]
+    return spark.read.schema(schema).parquet(*paths)

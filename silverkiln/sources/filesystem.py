@@ -13,6 +13,7 @@ Keys are relative to the root and use '/'.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -200,41 +201,90 @@ def _text(data: bytes) -> str:
         return ""
 
 
-def copy_objects(plan: DataFrame, root: str, source: str = "key",
-                 dest: str = "dest_key") -> DataFrame:
+COPY_SCHEMA = "key string, dest_key string, ok boolean, error string"
+PROOF_SCHEMA = COPY_SCHEMA + ", n_bytes bigint, source_md5 string, dest_md5 string"
+
+
+def digest(fs_, path: str, chunk_bytes: int = 4 << 20) -> tuple[int, str]:
+    """Length and MD5 of one object, read in chunks."""
+    total, md5 = 0, hashlib.md5(usedforsecurity=False)
+    with fs_.open_input_stream(path) as f:
+        while data := f.read(chunk_bytes):
+            total += len(data)
+            md5.update(data)
+    return total, md5.hexdigest()
+
+
+def _exists(fs_, path: str) -> bool:
+    from pyarrow import fs as pafs
+
+    return fs_.get_file_info(path).type == pafs.FileType.File
+
+
+def copy_one(fs_, source: str, target: str, verify: bool = False, keep_existing: bool = False) -> dict:
+    """Copy one object and report on it: ok and error, with `verify` also n_bytes, source_md5 and dest_md5.
+
+    A failed copy is reported, not raised. `keep_existing` leaves an object that
+    is already there as it is, so the copy counts only if that one has the same bytes.
+    """
+    status = {"ok": False, "error": None, "n_bytes": None, "source_md5": None, "dest_md5": None}
+    try:
+        if verify:
+            status["n_bytes"], status["source_md5"] = digest(fs_, source)
+        if not (keep_existing and _exists(fs_, target)):
+            fs_.create_dir(target.rsplit("/", 1)[0], recursive=True)
+            fs_.copy_file(source, target)
+        want, got = fs_.get_file_info(source).size, fs_.get_file_info(target).size
+        if verify:
+            status["dest_md5"] = digest(fs_, target)[1]
+        if want != got:
+            raise OSError(f"copied {got} of {want} bytes")
+        if status["source_md5"] != status["dest_md5"]:
+            raise OSError("the copy has other bytes than the original")
+        status["ok"] = True
+    except Exception as exc:
+        status["error"] = f"{type(exc).__name__}: {exc}"
+    return status
+
+
+def copy_objects(plan: DataFrame, root: str, source: str = "key", dest: str = "dest_key",
+                 verify: bool = False, keep_existing: bool = False) -> DataFrame:
     """Copy each `source` object to `dest` byte for byte; one status row per object.
 
-    A copy counts only when the destination then has the source's size.
-    Output: source key, dest key, ok boolean, error string. Copying again to
-    the same destination is harmless, so a retried task gives the same result.
+    A copy counts only when the destination then has the source's size, and with
+    `verify` also its bytes, read back from there.
+    Output: source key, dest key, ok boolean, error string, and with `verify`
+    n_bytes, source_md5, dest_md5. Copying again to the same destination is
+    harmless, so a retried task gives the same result. `keep_existing` overwrites nothing.
     """
     ship_to_executors(plan.sparkSession)
-    schema = pa.schema([("key", pa.string()), ("dest_key", pa.string()),
-                        ("ok", pa.bool_()), ("error", pa.string())])
+    schema = PROOF_SCHEMA if verify else COPY_SCHEMA
+    names = [c.split()[0] for c in schema.split(", ")]
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs_, base_ = filesystem(root)
+        kinds = pa.schema([(n, {"ok": pa.bool_(), "n_bytes": pa.int64()}.get(n, pa.string())) for n in names])
         for b in batches:
-            srcs, dsts = b.column(0).to_pylist(), b.column(1).to_pylist()
-            oks, errors = [], []
-            for s, d in zip(srcs, dsts):
-                try:
-                    source, target = _join(base_, s), _join(base_, d)
-                    fs_.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                    fs_.copy_file(source, target)
-                    want, got = fs_.get_file_info(source).size, fs_.get_file_info(target).size
-                    if want != got:
-                        raise OSError(f"copied {got} of {want} bytes")
-                    oks.append(True)
-                    errors.append(None)
-                except Exception as exc:  # a failed copy is reported, not raised
-                    oks.append(False)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pa.RecordBatch.from_pydict(
-                {"key": srcs, "dest_key": dsts, "ok": oks, "error": errors}, schema=schema)
+            rows = [{"key": s, "dest_key": d} | copy_one(fs_, _join(base_, s), _join(base_, d), verify, keep_existing)
+                    for s, d in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
+            yield pa.RecordBatch.from_pydict({n: [r[n] for r in rows] for n in names}, schema=kinds)
+
+    return plan.select(F.col(source), F.col(dest)).mapInArrow(copy, schema)
+
+
+def digest_objects(keys: DataFrame, root: str, key: str = "key") -> DataFrame:
+    """Length and MD5 of each named object: key, n_bytes, md5; both null for one that is gone."""
+    ship_to_executors(keys.sparkSession)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs_, base_ = filesystem(root)
+        for b in batches:
+            names = b.column(0).to_pylist()
+            found = [digest(fs_, _join(base_, k)) if _exists(fs_, _join(base_, k)) else (None, None) for k in names]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([n for n, _ in found], pa.int64()),
+                                              pa.array([m for _, m in found], pa.string())], ["key", "n_bytes", "md5"])
 
-    return plan.select(F.col(source), F.col(dest)).mapInArrow(
-        copy, "key string, dest_key string, ok boolean, error string")
+    return keys.select(F.col(key).alias("key")).mapInArrow(read, "key string, n_bytes bigint, md5 string")
 
 
 def delete_objects(keys: DataFrame, root: str, key: str = "key") -> DataFrame:
