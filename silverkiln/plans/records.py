@@ -15,6 +15,7 @@ from silverkiln.operators import history as H
 from silverkiln.operators import loaded as LD
 from silverkiln.operators import measures as M
 from silverkiln.operators import quality as Q
+from silverkiln.operators import structure as ST
 from silverkiln.pipelines import tables as TB
 from silverkiln.session import scratch_path
 from silverkiln.sources import tables as T
@@ -194,6 +195,16 @@ def view_models(spark: SparkSession, tables_dir: str, models=MODELS) -> DataFram
     return spark.table(names[-1])
 
 
+def json_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member and type in the JSON texts of the loaded table."""
+    return ST.json_structure(_loaded(spark, tables_dir))
+
+
+def fat_depth_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each camera's fat depth readings shifted most."""
+    return M.fat_depth_shifts(_loaded(spark, tables_dir))
+
+
 def grading_facts(spark: SparkSession, tables_dir: str, table: str = "grading_facts",
                   quarantine: str = "grading_rejects") -> DataFrame:
     """Build the analysis table of gradings and the quarantine table of unusable
@@ -459,3 +470,36 @@ SELECT record_id, year, month, day, captured_at, device_id, site,
        CASE WHEN record_id IS NULL OR record_id = '00000000' THEN 'no_id' WHEN captured_at IS NULL THEN 'no_time'
             WHEN NOT graded THEN 'not_graded' WHEN device_id IS NULL THEN 'no_device' END AS reject_reason
 FROM n LEFT JOIN d USING (n)"""
+
+_JSON_TYPES = ("CASE type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string' "
+               "WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END")
+
+JSON_STRUCTURE_SQL = rf"""WITH texts AS (
+  SELECT row_number() OVER () AS n, make_date(year, month, day) AS d, unnest(['intrinsics', 'results']) AS column_name,
+         unnest([intrinsics, results]) AS text FROM data_consolidated
+), judged AS (
+  SELECT *, CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END AS is_object FROM texts WHERE text IS NOT NULL
+), found AS (
+  SELECT DISTINCT n, d, column_name, {_JSON_TYPES} AS json_type,
+         regexp_replace(regexp_replace(regexp_replace(fullkey, '\[\d+\]', '[]', 'g'), '^\$\.?', ''), '"', '', 'g') AS path
+  FROM (SELECT * FROM judged WHERE is_object) j, json_tree(j.text)
+  UNION ALL SELECT n, d, column_name, 'no_object', '' FROM judged WHERE NOT is_object
+)
+SELECT column_name, path, json_type, count(*) AS n_rows, min(d) AS first_day, max(d) AS last_day FROM found GROUP BY ALL"""
+
+FAT_DEPTH_SHIFTS_SQL = f"""WITH once AS (
+  SELECT DISTINCT record_id, timestamp, intrinsics, results, year, month, day FROM data_consolidated
+), v AS (
+  SELECT {_SERIAL} AS serial, make_date(year, month, day) AS d, {_num('fat_depth_mm')} AS x FROM once
+), r AS (SELECT * FROM v WHERE serial IS NOT NULL AND x IS NOT NULL), splits AS (
+  SELECT c.serial, c.d AS change_day, count(*) FILTER (WHERE r.d < c.d) AS n_before, count(*) FILTER (WHERE r.d >= c.d) AS n_after,
+         avg(x) FILTER (WHERE r.d < c.d) AS mean_before, avg(x) FILTER (WHERE r.d >= c.d) AS mean_after,
+         var_pop(x) FILTER (WHERE r.d < c.d) * n_before + var_pop(x) FILTER (WHERE r.d >= c.d) * n_after AS rest,
+         var_pop(x) * count(*) AS total, min(x) = max(x) AS level
+  FROM (SELECT DISTINCT serial, d FROM r) c JOIN r ON r.serial = c.serial GROUP BY 1, 2
+), near AS (
+  SELECT *, rest <= min(rest) OVER (PARTITION BY serial) + 1e-9 * total AS best FROM splits WHERE n_before > 0
+)
+SELECT serial, change_day, n_before, n_after, mean_before, mean_after, mean_after - mean_before AS shift,
+       CASE WHEN NOT level THEN 1 - rest / total END AS explained
+FROM near WHERE best QUALIFY row_number() OVER (PARTITION BY serial ORDER BY change_day) = 1"""
