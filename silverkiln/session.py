@@ -57,7 +57,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_to_executors(spark: SparkSession) -> None:
@@ -73,7 +73,7 @@ def ship_to_executors(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="silverkiln-pyfiles-")
@@ -85,4 +85,4 @@ def ship_to_executors(spark: SparkSession) -> None:
                     full = os.path.join(base, n)
                     z.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
