@@ -22,7 +22,7 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to web archives, read them back and report what each record holds."""
     chunks = warc.read_chunks(warc.write_archives(read_table(spark, tables_dir, "pages")))
-    page = lambda c: F.substring_index(c, ":", -1).cast("bigint")
+    page = lambda c: warc.page_of(c).cast("bigint")
     return warc.payload_summary(chunks).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"), "n_chunks")

@@ -17,10 +17,10 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from silverkiln.llm.stages import per_batch, stored
+from silverkiln.llm.stages import numbered, per_batch, stored
 from silverkiln.session import scratch_path
 from silverkiln.sources.filesystem import filesystem
 
@@ -78,23 +78,29 @@ def write_archives(pages: DataFrame, folder: str | None = None, id_column: str =
                    payload_column: str = "html", least_revisit: int = LEAST_REVISIT_BYTES) -> DataFrame:
     """Write one record per page and return the table of archive files (archive, a full path).
 
-    A record's id is `urn:page:<id>`. Of pages with equal payloads of at least
-    `least_revisit` bytes the one with the largest id gets the response record,
-    the others revisit it. Null payloads are empty. Rows that repeat an id get
-    a record each; a null id is written as `urn:page:`. A task that runs again
-    writes new files, and only files of finished tasks are in the table.
-    `folder` defaults to a new one below the session's checkpoint folder.
+    A record's id is `urn:page:<id>`, with nothing for a null id. Rows that
+    repeat an id get a record each; all but one of them add `:<number>` to it,
+    so record ids are unique. Of pages with equal payloads of at least
+    `least_revisit` bytes one with the largest id gets the response record, the
+    others revisit it. Null payloads are empty. A task that runs again writes
+    new files, and only files of finished tasks are in the table. `folder`
+    defaults to a new one below the session's checkpoint folder.
     """
     folder = folder or scratch_path(pages.sparkSession, "archives")
-    page, payload = F.col(f"`{id_column}`"), F.coalesce(F.encode(F.col(f"`{payload_column}`"), "UTF-8"), F.lit(b""))
-    rows = pages.select(page.alias("id"), F.col(f"`{url_column}`").alias("url"), F.sha1(payload).alias("digest"), payload.alias("payload"))
-    repeated = (rows.where(F.octet_length("payload") >= least_revisit).groupBy("digest")
-                .agg(F.max("id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    repeated = stored(repeated.select("digest", "original"), "repeated-payloads")
+    page = F.col(f"doc.`{id_column}`")
+    payload = F.coalesce(F.encode(F.col(f"doc.`{payload_column}`"), "UTF-8"), F.lit(b""))
+    rows = numbered(pages).select("row", page.alias("id"), F.col(f"doc.`{url_column}`").alias("url"), F.sha1(payload).alias("digest"), payload.alias("payload"))
+    # Which row of each repeated id has the plain record id.
+    plain = rows.groupBy("id").agg(F.min("row").alias("plain"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    plain = stored(plain.select(F.col("id").alias("same"), "plain"), "repeated-ids")
     urn = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
-    records = rows.join(repeated, "digest", "left").select(
-        urn("id").alias("key"), "url", F.when(~F.col("id").eqNullSafe(F.col("original")) & F.col("original").isNotNull(), urn("original")).alias("original"),
-        "digest", "payload")
+    key = F.when(F.col("row") != F.col("plain"), F.concat(urn("id"), F.lit(":"), F.hex(F.xxhash64("row")))).otherwise(urn("id"))
+    keyed = rows.join(plain, F.col("id").eqNullSafe(F.col("same")), "left").withColumn("key", key)
+    repeated = (keyed.where(F.octet_length("payload") >= least_revisit).groupBy("digest")
+                .agg(F.max(F.struct("id", "key")).alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    repeated = stored(repeated.select("digest", F.col("original.key").alias("original")), "repeated-payloads")
+    records = keyed.join(repeated, "digest", "left").select(
+        "key", "url", F.when(F.col("key") != F.col("original"), F.col("original")).alias("original"), "digest", "payload")
     now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     names = stored(per_batch(records, _write(folder, now), "archive string"), "archive-names")
     return names.select(F.concat(F.lit(folder + "/"), "archive").alias("archive"))
@@ -172,6 +178,11 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     return per_batch(archives.repartition(tasks), work, CHUNKS)
 
 
+def page_of(record_id: str) -> Column:
+    """The id of the page in a record id that `write_archives` gave; null where the page had none."""
+    return F.nullif(F.split_part(record_id, F.lit(":"), F.lit(3)), F.lit(""))
+
+
 def payload_summary(chunks: DataFrame) -> DataFrame:
     """One row per record: record_id, record_type, refers_to, payload_bytes, payload_digest, n_chunks."""
     return chunks.groupBy("record_id", "record_type", "refers_to").agg(
