@@ -6,7 +6,7 @@ exclusive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverkiln.llm.stages import stored
@@ -34,22 +34,46 @@ LEAST_P = 0.001
 FALSE_DISCOVERIES = 0.05
 # p-values are ranked in steps of this many per power of ten.
 STEPS = 20
+# Matches whose offsets are summed together.
+RUN = 200
+
+
+def _total(lengths: Column) -> Column:
+    return F.aggregate(lengths, F.lit(0), lambda a, x: a + x)
 
 
 def _spans(text: Column, pattern: str, group: int) -> Column:
-    """Every match of a pattern as (start, end, kind, value of the group), leftmost first."""
+    """Every match of a pattern as (start, end, value of the group), leftmost first.
+
+    Offsets are sums of the lengths before a match. They are taken per run of
+    RUN matches and then within it, as each step of a sum copies the array that
+    it adds to.
+    """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
-    parts = F.arrays_zip(matches.alias("m"), values.alias("v"), F.slice(F.split(text, pattern, -1), 1, F.size(matches)).alias("gap"))
+    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
+    parts = F.transform(F.arrays_zip(matches.alias("m"), values.alias("v"), gaps.alias("gap")), lambda p: F.struct(
+        F.length(p["gap"]).alias("gap"), F.length(p["m"]).alias("length"), p["v"].alias("value")))
+    first = F.sequence(F.lit(0), F.greatest(F.size(matches) - 1, F.lit(0)), F.lit(RUN))
+    # One array of matches is shared by all runs, so it isn't computed again for each.
+    runs = F.transform(F.array(parts), lambda p: F.transform(first, lambda i: F.slice(p, i + 1, F.lit(RUN))))[0]
+    no_runs = F.expr("cast(array() as array<struct<at:int,run:array<struct<gap:int,length:int,value:string>>>>)")
     none = F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)")
 
-    def add(state, part):
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.length(part["m"])
+    def place_run(state, run):
+        length = _total(F.transform(run, lambda p: p["gap"] + p["length"]))
+        return F.struct((state["at"] + length).alias("at"), F.concat(state["found"], F.array(
+            F.struct(state["at"].alias("at"), run.alias("run")))).alias("found"))
+
+    def place(state, part):
+        start = state["at"] + part["gap"]
+        end = start + part["length"]
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), part["v"].alias("value")))).alias("found"))
+            start.alias("start"), end.alias("end"), part["value"].alias("value")))).alias("found"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda s: s["found"])
+    placed = F.aggregate(runs, F.struct(F.lit(0).alias("at"), no_runs.alias("found")), place_run, lambda s: s["found"])
+    found = F.flatten(F.transform(placed, lambda r: F.aggregate(
+        r["run"], F.struct(r["at"].alias("at"), none.alias("found")), place, lambda s: s["found"])))
     return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(none)
 
 
@@ -107,6 +131,23 @@ def _tested(spans: DataFrame) -> DataFrame:
             .select("row", "start", "end", "encoding", "step"))
 
 
+def _apart(found: DataFrame) -> DataFrame:
+    """The candidates (row, start, end, value) that no span of a known format overlaps.
+
+    Spans are read in order of their starts: an overlap shows in the last end
+    before a candidate or in the next start after it.
+    """
+    known = found.select("row", F.explode("known").alias("s")).select("row", "s.start", "s.end", F.lit(None).cast("string").alias("value"))
+    others = found.select("row", F.explode("others").alias("s")).select("row", "s.start", "s.end", "s.value")
+    is_known = F.col("value").isNull()
+    order = Window.partitionBy("row").orderBy("start", F.col("value").isNotNull())
+    spans = others.unionByName(known).select(
+        "*", F.max(F.when(is_known, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("last_end"),
+        F.lead(F.when(is_known, F.col("start")), 1).over(order).alias("next_start"))
+    return spans.where(~is_known & (F.coalesce("last_end", F.lit(0)) <= F.col("start")) & (
+        F.col("next_start").isNull() | (F.col("next_start") >= F.col("end")))).select("row", "start", "end", "value")
+
+
 def _least_steps(tested: DataFrame) -> dict[str, int]:
     """Benjamini-Hochberg per encoding: the least evidence that keeps false discoveries rare.
 
@@ -145,10 +186,8 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         _spans(text, pattern, group).alias(kind) for kind, (pattern, group, _) in FORMATS.items()],
         _spans(text, CANDIDATE, 0).alias("random"))
     known = F.sort_array(F.concat(*[_long_enough(kind, rank, least) for rank, (kind, (_, _, least)) in enumerate(FORMATS.items())]))
-    found = stored(found.withColumn("known", known).select("id", "row", "known", F.filter("random", lambda s: ~F.exists(
-        "known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))).alias("others")), "secret-spans")
-
-    tested = stored(_tested(found.select("row", F.explode("others").alias("s")).select("row", "s.*")), "randomness-tests")
+    found = stored(found.select("id", "row", known.alias("known"), F.col("random").alias("others")), "secret-spans")
+    tested = stored(_tested(_apart(found)), "randomness-tests")
     least = _least_steps(tested)
     passed = F.lit(False)
     for encoding, step in least.items():
