@@ -89,12 +89,12 @@ def write_archives(pages: DataFrame, folder: str | None = None, id_column: str =
     folder = folder or scratch_path(pages.sparkSession, "archives")
     page = F.col(f"doc.`{id_column}`")
     payload = F.coalesce(F.encode(F.col(f"doc.`{payload_column}`"), "UTF-8"), F.lit(b""))
-    rows = numbered(pages).select("row", page.alias("id"), F.col(f"doc.`{url_column}`").alias("url"), F.sha1(payload).alias("digest"), payload.alias("payload"))
+    rows = numbered(pages).select(F.xxhash64("row").alias("row"), page.alias("id"), F.col(f"doc.`{url_column}`").alias("url"), F.sha1(payload).alias("digest"), payload.alias("payload"))
     # Which row of each repeated id has the plain record id.
     plain = rows.groupBy("id").agg(F.min("row").alias("plain"), F.count(F.lit(1)).alias("n")).where("n > 1")
     plain = stored(plain.select(F.col("id").alias("same"), "plain"), "repeated-ids")
     urn = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
-    key = F.when(F.col("row") != F.col("plain"), F.concat(urn("id"), F.lit(":"), F.hex(F.xxhash64("row")))).otherwise(urn("id"))
+    key = F.when(F.col("row") != F.col("plain"), F.concat(urn("id"), F.lit(":"), F.hex("row"))).otherwise(urn("id"))
     keyed = rows.join(plain, F.col("id").eqNullSafe(F.col("same")), "left").withColumn("key", key)
     repeated = (keyed.where(F.octet_length("payload") >= least_revisit).groupBy("digest")
                 .agg(F.max(F.struct("id", "key")).alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1"))
