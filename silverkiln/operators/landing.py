@@ -118,7 +118,7 @@ def plan_moves(manifest: DataFrame, batches: DataFrame, config: LakeConfig = DEF
     local day, the batch folder's last name and a per-batch six-hex uid, taken
     from `uids` (run_key, uid) if given.
     Output: run_key, key, bronze_day, folder, rel_key, dest_key (plus
-    source_prefix, size and marker_modified for the copy job).
+    source_prefix, size, last_modified and marker_modified for the copy job).
     """
     m = members_with_batch(manifest, batches, config)
     folder = P.folder_name("source_prefix")
@@ -129,7 +129,7 @@ def plan_moves(manifest: DataFrame, batches: DataFrame, config: LakeConfig = DEF
         "run_key", "key", "bronze_day", folder.alias("folder"), "rel_key",
         F.concat(P.bronze_batch_prefix("bronze_day", folder, uid, config), "rel_key")
         .alias("dest_key"),
-        "source_prefix", "size", "marker_modified",
+        "source_prefix", "size", "last_modified", "marker_modified",
     )
 
 

@@ -6,19 +6,20 @@ batches at once:
 
 1. stores the move plan (every member object and its destination);
 2. copies every object byte for byte and stores one status per object;
-3. deletes a batch's originals only when all of its copies succeeded,
-   other objects first and markers last, so an interrupted delete leaves the
-   folder ready and the stored plan finishes it;
-4. stores the per-object result and then, as the last step, appends one ledger
-   row per batch (SUCCESS or FAILURE).
+3. stores the per-object result: a batch counts as moved only when all of its
+   copies succeeded;
+4. appends, as the last step, one ledger row per batch (SUCCESS or FAILURE).
+
+No job deletes uploads. Later polls pass over the originals of moved batches,
+and `released_originals` names them for the store's own clean-up.
 
 A run without ledger rows was stopped. The next `ingest` finishes it from the
 last stage that was stored whole.
 
-Destinations are a function of the batch (prefix and marker time), copies and
-deletes are repeatable, and every stage reads the stored output of the one
-before, so a retried task, a lost executor or a rerun after a crash gives the
-same bronze tree. A failed batch keeps all its originals and does not stop the
+Destinations are a function of the batch (prefix and marker time), copies are
+repeatable, and every stage reads the stored output of the one before, so a
+retried task, a lost executor or a rerun after a crash gives the same bronze
+tree. A failed batch releases none of its originals and does not stop the
 others; its run key is recorded, so it is not launched again.
 """
 
@@ -44,6 +45,8 @@ LEDGER_SCHEMA = ("run_id string, job_name string, run_key string, source_prefix
 RESULT_COLUMNS = ["run_key", "source_key", "dest_key", "bronze_day", "folder", "rel_key", "status"]
 RESULT_SCHEMA = ("run_key string, source_key string, dest_key string, bronze_day date, "
                  "folder string, rel_key string, status string")
+# Runs also keep which version of the original they moved.
+STORED_RESULT_SCHEMA = RESULT_SCHEMA + ", size bigint, last_modified timestamp"
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -67,13 +70,35 @@ def admit_batches(manifest: DataFrame, batches: DataFrame, cap: int,
     return batches.join(kept, "run_key", "left_semi")
 
 
+def waiting_objects(spark: SparkSession, root: str, runs_path: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Landing objects that no run under `runs_path` has moved: key, size, last_modified.
+
+    An object uploaded again under a key that was moved isn't among them, as it
+    would overwrite the first in bronze.
+    """
+    moved = run_results(spark, runs_path).where(F.col("status") == "moved")
+    return FS.list_objects(spark, root, config.landing).join(
+        moved.select(F.col("source_key").alias("key")), "key", "left_anti")
+
+
+def released_originals(spark: SparkSession, root: str, runs_path: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Landing objects that may go, as their whole batch is in bronze: key, size, last_modified.
+
+    Give them to the store's bulk delete or expiry rules. Size and time must be
+    those of the object that was moved, so one uploaded again is never released.
+    """
+    moved = read_stage(spark, runs_path, "result", STORED_RESULT_SCHEMA).where(F.col("status") == "moved")
+    return FS.list_objects(spark, root, config.landing).join(
+        moved.select(F.col("source_key").alias("key"), "size", "last_modified"),
+        ["key", "size", "last_modified"], "left_semi")
+
+
 def _copy_partitions(spark: SparkSession, n_objects: int) -> int:
     return max(spark.sparkContext.defaultParallelism, n_objects // 2000 + 1)
 
 
 def ingest_poll(spark: SparkSession, root: str, ledger_path: str, runs_path: str,
                 cap: int = DEFAULT.batch_cap, config: LakeConfig = DEFAULT,
-                manifest: DataFrame | None = None,
                 late_members: bool = False, verify: bool = False) -> tuple[DataFrame | None, bool]:
     """One poll and run. Returns the run's per-object result (None when no new
     batch was ready) and whether the cap left new batches for another poll.
@@ -81,11 +106,10 @@ def ingest_poll(spark: SparkSession, root: str, ledger_path: str, runs_path: str
     `root` holds the zones; `ledger_path` the Parquet run ledger;
     `runs_path` a folder for the stored plans, statuses and results. With
     `late_members`, files that came after their batch was moved follow it first.
-    With `verify`, originals go only if their copies read back the same.
+    With `verify`, a batch counts as moved only if its copies read back the same.
     """
     ensure_checkpoint_dir(spark)
-    listed = manifest if manifest is not None else FS.list_objects(spark, root, config.landing)
-    listed = listed.checkpoint()
+    listed = waiting_objects(spark, root, runs_path, config).checkpoint()
     if late_members:
         late = plan_late_members(spark, listed, ledger_path, runs_path, config).checkpoint()
         if not late.isEmpty():
@@ -114,27 +138,25 @@ def _start_run(spark, root, ledger_path, runs_path, plan, config, verify=False):
     return _run_plan(spark, root, ledger_path, run_id, run_dir, started, config)
 
 
-def plan_late_members(spark: SparkSession, listed: DataFrame, ledger_path: str, runs_path: str,
+def plan_late_members(spark: SparkSession, waiting: DataFrame, ledger_path: str, runs_path: str,
                       config: LakeConfig = DEFAULT) -> DataFrame:
-    """Plan the moves of landing objects whose batch a run under `runs_path` has already moved.
+    """Plan the moves of `waiting_objects` whose batch a run under `runs_path` has already moved.
 
     They go to the batch's bronze folder, those inside several moved batches to
-    the outermost one's. An object uploaded again under a key that was moved
-    stays in landing, so it can't overwrite the first. Columns as in `plan_moves`.
+    the outermost one's. Columns as in `plan_moves`.
     """
     moved = run_results(spark, runs_path).where(F.col("status") == "moved")
     home = F.left("dest_key", F.length("dest_key") - F.length("rel_key"))
     homes = (moved.groupBy("run_key").agg(F.min(F.struct("bronze_day", "folder", home.alias("home"))).alias("to"))
              .withColumn("source_prefix", F.substr("run_key", F.lit(len(config.run_key_prefix) + 1))))
     marked = read_ledger(spark, ledger_path).groupBy("run_key").agg(F.min("marker_ts").alias("marker_ts"))
-    objects = (L.objects_under(listed, config.landing).select("key", "size")
-               .join(moved.select(F.col("source_key").alias("key")), "key", "left_anti"))
-    owner = F.min_by(F.struct("run_key", "source_prefix", "to", "size"), F.length("source_prefix"))
+    objects = L.objects_under(waiting, config.landing).select("key", "size", "last_modified")
+    owner = F.min_by(F.struct("run_key", "source_prefix", "to", "size", "last_modified"), F.length("source_prefix"))
     return (L.owned_by(objects, "key", homes, config).groupBy("key").agg(owner.alias("o"))
             .select("key", "o.*").join(marked, "run_key", "left")
             .withColumn("rel_key", P.relative_key("key", "source_prefix"))
             .select("run_key", "key", "to.bronze_day", "to.folder", "rel_key",
-                    F.concat("to.home", "rel_key").alias("dest_key"), "source_prefix", "size",
+                    F.concat("to.home", "rel_key").alias("dest_key"), "source_prefix", "size", "last_modified",
                     parse_iso_instant("marker_ts").alias("marker_modified")))
 
 
@@ -174,33 +196,27 @@ def is_stored(path: str) -> bool:
 
 
 def _run_plan(spark, root, ledger_path, run_id, run_dir, started, config):
-    """Do what is left of a stored plan. Originals are only deleted once the
-    copies' statuses are stored whole, so those are never made a second time."""
+    """Do what is left of a stored plan. Copies whose statuses are stored whole
+    are never made a second time."""
     plan = spark.read.parquet(f"{run_dir}/plan")
     if not is_stored(f"{run_dir}/copies"):
         verify = "verify" in plan.columns and not plan.where("verify").isEmpty()
         copies = FS.copy_objects(plan.repartition(_copy_partitions(spark, plan.count())), root, verify=verify)
         copies.write.mode("overwrite").parquet(f"{run_dir}/copies")
-    return _finish(spark, root, ledger_path, run_id, run_dir, plan,
+    return _finish(spark, ledger_path, run_id, run_dir, plan,
                    spark.read.parquet(f"{run_dir}/copies"), started, config)
 
 
-def _finish(spark, root, ledger_path, run_id, run_dir, plan, statuses, started, config):
+def _finish(spark, ledger_path, run_id, run_dir, plan, statuses, started, config):
     batch_ok = (plan.select("run_key", "key").join(statuses.select("key", "ok"), "key", "left")
                 .groupBy("run_key").agg(F.bool_and(F.coalesce("ok", F.lit(False))).alias("ok"))
                 .checkpoint())
-    doomed = plan.join(batch_ok.where("ok"), "run_key", "left_semi")
-    marker = P.is_marker("key", config)
-    for part, name in ((doomed.where(~marker), "deleted_objects"),
-                       (doomed.where(marker), "deleted_markers")):
-        FS.delete_objects(part.select("key"), root).write.mode("overwrite").parquet(
-            f"{run_dir}/{name}")
-
     ended = _dt.datetime.now(_dt.timezone.utc)
     result = (plan.join(batch_ok, "run_key")
               .select("run_key", F.col("key").alias("source_key"), "dest_key", "bronze_day",
                       "folder", "rel_key",
-                      F.when(F.col("ok"), "moved").otherwise("failed").alias("status")))
+                      F.when(F.col("ok"), "moved").otherwise("failed").alias("status"),
+                      "size", "last_modified"))
     result.write.mode("overwrite").parquet(f"{run_dir}/result")
 
     runs = (plan.groupBy("run_key", "source_prefix").agg(F.min("marker_modified").alias("m"))
@@ -212,7 +228,7 @@ def _finish(spark, root, ledger_path, run_id, run_dir, plan, statuses, started,
                     F.lit(ended).cast("timestamp").alias("ended_at")))
     # One file, so that the ledger has all rows of the run or none.
     runs.coalesce(1).write.mode("append").parquet(ledger_path)
-    return spark.read.parquet(f"{run_dir}/result")
+    return spark.read.schema(RESULT_SCHEMA).parquet(f"{run_dir}/result")
 
 
 def resume_runs(spark: SparkSession, root: str, ledger_path: str, runs_path: str,
@@ -240,7 +256,7 @@ def ingest(spark: SparkSession, root: str, ledger_path: str, runs_path: str,
     """Poll until no new ready batch remains; return every run's per-object result.
 
     `late_members` also moves files that came after their batch, to where it went.
-    `verify` reads every copy back before its original may go, and stores the
+    `verify` reads every copy back before its original is released, and stores the
     digests (see `pipelines.proof`).
 
     Output: run_key, source_key, dest_key, bronze_day, folder, rel_key, status
@@ -262,13 +278,13 @@ def retry_failed_batches(spark: SparkSession, root: str, ledger_path: str, runs_
     `ingest` never launches such a batch again, as the ledger holds its run
     key. A retry is a further run of that key and copies into a new bronze
     folder, so what the failed run left there is neither changed nor used. A
-    batch that fails again keeps its originals and can be retried again.
+    batch that fails again can be retried again.
     Returns the columns of `ingest` and failed_run_id, the run that had failed.
     A retry that was stopped is finished first; its rows are in `run_results`.
     """
     ensure_checkpoint_dir(spark)
     resume_runs(spark, root, ledger_path, runs_path, config)
-    listed = FS.list_objects(spark, root, config.landing).checkpoint()
+    listed = waiting_objects(spark, root, runs_path, config).checkpoint()
     last = last_ingest_runs(read_ledger(spark, ledger_path), config)
     failed = L.detect_batches(listed, config).join(
         last.where(F.col("last_status") == "FAILURE")

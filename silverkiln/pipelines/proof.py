@@ -1,17 +1,19 @@
 """Proof that moved batches are whole: digests of the copies, and later checks against them.
 
-Ingest deletes the originals, so bronze holds the only copy of a batch. A run
-with `verify` stores the length and MD5 of every object that it moved.
+Once the released originals have gone, bronze holds the only copy of a batch. A
+run with `verify` stores the length and MD5 of every object that it moved.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverkiln.config import DEFAULT, LakeConfig
 from silverkiln.functions.paths import is_data_file
-from silverkiln.pipelines.ingest import ingest, plan_late_members, read_stage, run_results
+from silverkiln.pipelines.ingest import ingest, plan_late_members, read_stage, run_results, waiting_objects
 from silverkiln.session import ensure_checkpoint_dir
 from silverkiln.sources import filesystem as FS
 
@@ -28,7 +30,7 @@ def verified_moves(spark: SparkSession, runs_path: str) -> DataFrame:
 def verified_ingest(spark: SparkSession, root: str, ledger_path: str, runs_path: str,
                     cap: int = DEFAULT.batch_cap, config: LakeConfig = DEFAULT) -> DataFrame:
     """`ingest` that reads every copy back first. A batch with a missing or differing copy
-    keeps all its originals, and the others go on. Returns `verified_moves`."""
+    releases none of its originals, and the others go on. Returns `verified_moves`."""
     ingest(spark, root, ledger_path, runs_path, cap, config, verify=True)
     return verified_moves(spark, runs_path)
 
@@ -49,25 +51,29 @@ def check_bronze(spark: SparkSession, root: str, runs_path: str) -> DataFrame:
 
 def collect_stragglers(spark: SparkSession, root: str, runs_path: str, ledger_path: str,
                        config: LakeConfig = DEFAULT) -> DataFrame:
-    """Move landing objects whose batch has left into the batch's bronze folder.
+    """Bring landing objects whose batch was moved before into the batch's bronze folder.
 
     They are the files that arrived after their batch was moved; no run takes
-    them up, as their run key is known. A straggler's original goes only once
-    its copy reads back the same. Nothing in bronze is overwritten: if another
-    object has that place, the straggler stays and counts as failed. After a
-    stop or a failure the next call goes on with what is still in landing.
+    them up, as their run key is known. A straggler counts as moved only once its
+    copy reads back the same. Nothing in bronze is overwritten: if another object
+    has that place, the straggler counts as failed. The moved ones are stored as
+    a run of their own under `runs_path`; after a stop or a failure the next call
+    goes on with the rest.
 
     Returns run_key, source_key, dest_key, bronze_day, rel_key, status (moved or
     failed). `days_to_rebuild` names the days that need a new consolidation.
     """
     ensure_checkpoint_dir(spark)
-    listed = FS.list_objects(spark, root, config.landing).checkpoint()
-    plan = plan_late_members(spark, listed, ledger_path, runs_path, config).checkpoint()
-    copies = FS.copy_objects(plan.repartition("key"), root, verify=True, keep_existing=True).select("key", "ok").checkpoint()
-    FS.delete_objects(copies.where("ok"), root).checkpoint()
-    return plan.join(copies, "key").select(
-        "run_key", F.col("key").alias("source_key"), "dest_key", "bronze_day", "rel_key",
-        F.when(F.col("ok"), "moved").otherwise("failed").alias("status")).checkpoint()
+    waiting = waiting_objects(spark, root, runs_path, config).checkpoint()
+    plan = plan_late_members(spark, waiting, ledger_path, runs_path, config).checkpoint()
+    run_dir = f"{runs_path.rstrip('/')}/{uuid.uuid4().hex}"
+    FS.copy_objects(plan.repartition("key"), root, verify=True, keep_existing=True).write.parquet(f"{run_dir}/copies")
+    copies = spark.read.schema(FS.PROOF_SCHEMA).parquet(f"{run_dir}/copies").select("key", "ok")
+    moves = plan.join(copies, "key").select(
+        "run_key", F.col("key").alias("source_key"), "dest_key", "bronze_day", "folder", "rel_key",
+        F.when(F.col("ok"), "moved").otherwise("failed").alias("status"), "size", "last_modified").checkpoint()
+    moves.where("status = 'moved'").write.parquet(f"{run_dir}/result")
+    return moves.select("run_key", "source_key", "dest_key", "bronze_day", "rel_key", "status")
 
 
 def days_to_rebuild(moves: DataFrame, config: LakeConfig = DEFAULT) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark's file sources skip names starting with '_' or '.', drop zero-byte files
 and treat '[' in a path as a glob, all of which occur in upload folders. These
-helpers list, read, copy and delete objects exactly as named instead. Each runs
+helpers list, read and copy objects exactly as named instead. Each runs
 inside `mapInArrow`, so the work is spread over tasks by the partitioning of
 the DataFrame that names the objects; only folder names of the first level are
 listed on the driver, as Spark's own parallel file listing does.
@@ -285,35 +285,3 @@ def digest_objects(keys: DataFrame, root: str, key: str = "key") -> DataFrame:
                                               pa.array([m for _, m in found], pa.string())], ["key", "n_bytes", "md5"])
 
     return keys.select(F.col(key).alias("key")).mapInArrow(read, "key string, n_bytes bigint, md5 string")
-
-
-def delete_objects(keys: DataFrame, root: str, key: str = "key") -> DataFrame:
-    """Delete each named object; an object already gone counts as deleted.
-
-    Output: key, ok boolean, error string.
-    """
-    ship_to_executors(keys.sparkSession)
-    schema = pa.schema([("key", pa.string()), ("ok", pa.bool_()), ("error", pa.string())])
-
-    def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs as pafs
-
-        fs_, base_ = filesystem(root)
-        for b in batches:
-            names = b.column(0).to_pylist()
-            oks, errors = [], []
-            for k in names:
-                path = _join(base_, k)
-                try:
-                    if fs_.get_file_info(path).type != pafs.FileType.NotFound:
-                        fs_.delete_file(path)
-                    oks.append(True)
-                    errors.append(None)
-                except Exception as exc:
-                    oks.append(False)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pa.RecordBatch.from_pydict({"key": names, "ok": oks, "error": errors},
-                                             schema=schema)
-
-    return keys.select(F.col(key)).mapInArrow(delete, "key string, ok boolean, error string")
-

@@ -78,15 +78,14 @@ def test_ingest_moves_ready_batches_once(spark, landing, monkeypatch):
     assert moved == {k for k in LANDING if k.split("/")[1] in ("a", "b [2]", "c", "x", "_g")}
     assert {k for k, r in result.items() if r.status == "failed"} == {
         "uploads/d/intrinsics.json", "uploads/d/data.csv"}
+    assert {r.key for r in I.released_originals(spark, root, f"{root}/_runs").collect()} == moved
     for k in moved:
-        assert not os.path.exists(os.path.join(root, k))
         with open(os.path.join(root, result[k].dest_key), "rb") as f:
             assert f.read() == LANDING[k]
         assert result[k].dest_key.startswith("data/2024/03/10/")
-    for k in ("uploads/d/intrinsics.json", "uploads/d/data.csv", "uploads/ab/data.csv",
-              "uploads/e/intrinsics.json", "uploads/intrinsics.json",
-              "uploads/f/old_intrinsics.json"):
-        assert os.path.exists(os.path.join(root, k))
+    for k, data in LANDING.items():
+        with open(os.path.join(root, k), "rb") as f:
+            assert f.read() == data
     assert result["uploads/c/x/y.txt"].rel_key == "x/y.txt"
     assert result["uploads/b [2]/data.csv"].folder == "b [2]"
     assert re.match(r"^data/2024/03/10/y_[0-9a-f]{6}/data.csv$",
@@ -96,7 +95,18 @@ def test_ingest_moves_ready_batches_once(spark, landing, monkeypatch):
     assert runs["ingest_uploads/d/"] == "FAILURE" and runs["ingest_uploads/a/"] == "SUCCESS"
     again = I.ingest(spark, root, ledger, f"{root}/_runs")
     assert again.count() == len(result)
-    assert os.path.exists(os.path.join(root, "uploads/d/data.csv"))
+
+
+def test_an_original_uploaded_again_is_not_released(spark, landing):
+    root, ledger = landing
+    runs = f"{root}/_runs"
+    I.ingest(spark, root, ledger, runs)
+    # One of other length at the old time, one of the same length at another time.
+    _put(root, "uploads/a/_x", b"longer", T0)
+    _put(root, "uploads/a/.hidden", b"H", T0 + dt.timedelta(seconds=5))
+    released = {r.key for r in I.released_originals(spark, root, runs).collect()}
+    assert {k for k in LANDING if k.startswith("uploads/a/")} - released == {"uploads/a/_x", "uploads/a/.hidden"}
+    assert not {r.key for r in I.waiting_objects(spark, root, runs).collect()} & {"uploads/a/_x", "uploads/a/.hidden"}
 
 
 def test_admission_cap_counts_markers(spark, landing):
@@ -197,13 +207,13 @@ def test_interrupted_run_is_finished_from_its_stored_plan(spark, landing):
     assert per_key.count() == 0
     moved_a = result.where(F.col("run_key") == "ingest_uploads/a/").collect()
     assert len(moved_a) == 6 and all(r.status == "moved" for r in moved_a)
-    left = [f for _, _, fs in os.walk(os.path.join(root, "uploads/a")) for f in fs]
-    assert left == []
+    released = {r.key for r in I.released_originals(spark, root, runs).collect()}
+    assert {k for k in LANDING if k.startswith("uploads/a/")} <= released
     launches = I.read_ledger(spark, ledger).where(F.col("run_key") == "ingest_uploads/a/")
     assert launches.count() == 1
 
 
-@pytest.mark.parametrize("stage", ["_SUCCESS of the result", "ledger", "deletes"])
+@pytest.mark.parametrize("stage", ["_SUCCESS of the result", "ledger"])
 def test_run_stopped_late_is_finished_without_failures(spark, landing, stage):
     root, ledger = landing
     runs = f"{root}/_runs"
@@ -216,13 +226,11 @@ def test_run_stopped_late_is_finished_without_failures(spark, landing, stage):
     run = next(d for d in os.listdir(runs))
     if stage == "_SUCCESS of the result":
         os.remove(f"{runs}/{run}/result/_SUCCESS")
-    if stage == "deletes":
-        _put(root, "uploads/a/intrinsics.json", b"{}")
     got = sorted(map(tuple, I.ingest(spark, root, stopped, runs).collect()))
     assert got == want and {r[-1] for r in got} == {"moved"}
     keys = [r.run_key for r in I.read_ledger(spark, stopped).collect()]
     assert len(keys) == len(set(keys)) and "ingest_uploads/a/" in keys
-    assert not os.path.exists(os.path.join(root, "uploads/a/intrinsics.json"))
+    assert "uploads/a/intrinsics.json" in {r.key for r in I.released_originals(spark, root, runs).collect()}
 
 
 def test_taken_bronze_folder_gets_another_uid(spark, landing):

@@ -40,12 +40,13 @@ def test_verified_moves_and_later_checks(spark, landing, monkeypatch):
     os.makedirs(os.path.join(root, plan["uploads/d/data.csv"]))
 
     moves = {r.source_key: r for r in proof.verified_ingest(spark, root, ledger, runs).collect()}
+    released = {r.key for r in ingest.released_originals(spark, root, runs).collect()}
     md5 = lambda key: hashlib.md5(LANDING[key]).hexdigest()
     for key, r in moves.items():
         blocked = key == "uploads/d/data.csv"
         assert (r.n_bytes, r.source_md5, r.dest_md5) == (len(LANDING[key]), md5(key), None if blocked else md5(key))
         assert r.status == ("failed" if key.startswith("uploads/d/") else "moved")
-        assert os.path.exists(os.path.join(root, key)) == (r.status == "failed")
+        assert (key in released) == (r.status == "moved")
     assert len(moves) == 16 and proof.check_bronze(spark, root, runs).count() == 0
 
     _put(root, moves["uploads/a/data.csv"].dest_key, b"Record_id,timestamp\n1,t\n")
@@ -68,7 +69,8 @@ def test_stragglers_follow_their_batch(spark, landing):
     assert {(r.source_key, r.dest_key, r.status) for r in moves.collect()} == {
         (k, home + k.removeprefix("uploads/a/"), "failed" if k.endswith("taken") else "moved") for k in late}
     assert [tuple(r)[1:] for r in proof.days_to_rebuild(moves).collect()] == [(1,)]
-    left = {k for k in (*late, "uploads/e/more", "uploads/new/x") if os.path.exists(os.path.join(root, k))}
+    left = {k for k in (*late, "uploads/e/more", "uploads/new/x") if os.path.exists(os.path.join(root, k))} - {
+        r.key for r in ingest.released_originals(spark, root, runs).collect()}
     assert left == {"uploads/a/taken", "uploads/e/more", "uploads/new/x"}
     with open(os.path.join(root, home + "taken"), "rb") as f:
         assert f.read() == b"old"

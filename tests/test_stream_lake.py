@@ -91,7 +91,8 @@ def test_late_files_follow_their_batch(spark):
     assert len({r.dest_key.removesuffix(r.rel_key) for r in rows}) == 2
     bodies = {r.source_key: open(os.path.join(root, r.dest_key)).read() for r in rows}
     assert bodies["uploads/a/data.csv"] == "record_id\n1\n"
-    assert sorted(r.key for r in I.FS.list_objects(spark, root, "uploads/").collect()) == [
+    released = I.released_originals(spark, root, runs)
+    assert sorted(r.key for r in I.FS.list_objects(spark, root, "uploads/").join(released, "key", "left_anti").collect()) == [
         "uploads/a/data.csv", "uploads/c/data.csv"]
 
 
