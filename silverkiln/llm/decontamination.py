@@ -10,15 +10,19 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from silverkiln.llm import words as W
 from silverkiln.llm.stages import per_batch
+from silverkiln.session import scratch_path
+from silverkiln.sources.filesystem import filesystem
 
 Q = 8
 # A leak is a passage of WINDOW bytes of an item, or a whole shorter item. Passages
@@ -28,7 +32,7 @@ EDITS = (WINDOW - 16) // Q
 BAND = EDITS
 LEAST_HITS = 16 + 1 - Q
 STRETCH = 4 * WINDOW
-# Benchmark text that is compared in one pass over the documents.
+# Benchmark text that a task holds at a time, compared in one pass over the documents.
 BLOCK_BYTES = 8 << 20
 _HASH_BITS = 22
 _ANY = 0xFE
@@ -189,20 +193,24 @@ class Probes:
         return cost[:, :-1].min(axis=1)
 
 
-def _blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[Probes]:
-    """The benchmark's items in blocks of bounded size."""
-    rows = benchmark.where(F.octet_length(text_column) > 0).select(id_column, text_column).distinct()
-    id_type = to_arrow_type(benchmark.schema[id_column].dataType)
-    ids, texts, size = [], [], 0
-    for item, text in rows.toLocalIterator():
-        ids.append(item)
-        texts.append(text)
-        size += len(text.encode())
-        if size >= BLOCK_BYTES:
-            yield Probes(ids, texts, id_type)
-            ids, texts, size = [], [], 0
-    if ids:
-        yield Probes(ids, texts, id_type)
+def _stored_blocks(benchmark: DataFrame, id_column: str, text_column: str) -> list[str]:
+    """Store the benchmark's items in files of about BLOCK_BYTES of text; returns their paths."""
+    size = F.octet_length(text_column)
+    items = benchmark.where(size > 0).select(F.col(id_column).alias("item"), F.col(text_column).alias("text")).distinct()
+    total = benchmark.agg(F.sum(size)).first()[0] or 0
+    path = scratch_path(benchmark.sparkSession, "benchmark-blocks")
+    items.repartition(total // BLOCK_BYTES + 1, F.xxhash64("item", "text")).write.parquet(path)
+    fs, base = filesystem(path)
+    return sorted(f"{path}/{f.base_name}" for f in fs.get_file_info(pafs.FileSelector(base)) if f.base_name.endswith(".parquet"))
+
+
+@lru_cache(maxsize=1)
+def _probes(path: str) -> Probes | None:
+    """The index of one stored block, built once for all tasks that a Python worker runs on it."""
+    fs, base = filesystem(path)
+    with fs.open_input_file(base) as f:
+        block = pq.read_table(f)
+    return Probes(block["item"].to_pylist(), block["text"].to_pylist(), block.schema.field("item").type) if len(block) else None
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -216,14 +224,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
     Items under SHORTEST bytes count where all their words stand in a row. Null
     and empty texts match nothing. Repeated documents are reported each; equal benchmark rows count once. The benchmark is
-    compared in blocks, with one pass over the documents for each.
+    compared in stored blocks, with one pass over the documents for each.
     """
     kind, item_kind = docs.schema[id_column].dataType.simpleString(), benchmark.schema[item_id].dataType.simpleString()
     schema = f"id {kind}, item {item_kind}, n_windows bigint, first_byte bigint, edits bigint"
 
-    def scan(probes: Probes):
+    def scan(block: str):
         def work(batches):
-            for batch in batches:
+            probes = _probes(block)
+            for batch in batches if probes else ():
                 for at, part in W.slices(batch.column(1), 2 << 20):
                     best: dict[tuple[int, int], dict[int, int]] = {}
                     for row, item, place, edits in itertools.chain(probes.search(part), probes.search_short(part)):
@@ -239,8 +248,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
         return work
 
     out = None
-    for probes in _blocks(benchmark, item_id, item_text):
-        found = per_batch(docs.select(id_column, text_column), scan(probes), schema)
+    for block in _stored_blocks(benchmark, item_id, item_text):
+        found = per_batch(docs.select(id_column, text_column), scan(block), schema)
         out = found if out is None else out.unionByName(found)
     if out is None:
         out = docs.sparkSession.createDataFrame([], schema)
@@ -255,16 +264,17 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "tex
     """
     place = docs.columns.index(text_column)
 
-    def drop(probes: Probes):
+    def drop(block: str):
         def work(batches):
+            probes = _probes(block)
             for batch in batches:
                 keep = np.ones(len(batch), dtype=bool)
-                for at, part in W.slices(batch.column(place), 2 << 20):
+                for at, part in W.slices(batch.column(place), 2 << 20) if probes else ():
                     for row, *_ in probes.search(part):
                         keep[at + row] = False
                 yield batch.filter(pa.array(keep))
         return work
 
-    for probes in _blocks(benchmark, item_id, item_text):
-        docs = per_batch(docs, drop(probes), docs.schema)
+    for block in _stored_blocks(benchmark, item_id, item_text):
+        docs = per_batch(docs, drop(block), docs.schema)
     return docs
