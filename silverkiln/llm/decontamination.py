@@ -194,23 +194,24 @@ class Probes:
 
 
 def _stored_blocks(benchmark: DataFrame, id_column: str, text_column: str) -> list[str]:
-    """Store the benchmark's items in files of about BLOCK_BYTES of text; returns their paths."""
+    """Store the benchmark's items in folders of about BLOCK_BYTES of text; returns their paths."""
     size = F.octet_length(text_column)
     items = benchmark.where(size > 0).select(F.col(id_column).alias("item"), F.col(text_column).alias("text")).distinct()
-    total = benchmark.agg(F.sum(size)).first()[0] or 0
+    count = (benchmark.agg(F.sum(size)).first()[0] or 0) // BLOCK_BYTES + 1
     path = scratch_path(benchmark.sparkSession, "benchmark-blocks")
-    items.repartition(total // BLOCK_BYTES + 1, F.xxhash64("item", "text")).write.parquet(path)
+    # Numbered, as the number of files depends on how Spark cuts the table.
+    (items.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(count))).repartition("block")
+     .write.partitionBy("block").parquet(path))
     fs, base = filesystem(path)
-    return sorted(f"{path}/{f.base_name}" for f in fs.get_file_info(pafs.FileSelector(base)) if f.base_name.endswith(".parquet"))
+    return sorted(f"{path}/{f.base_name}" for f in fs.get_file_info(pafs.FileSelector(base)) if f.base_name.startswith("block="))
 
 
 @lru_cache(maxsize=1)
-def _probes(path: str) -> Probes | None:
+def _probes(path: str) -> Probes:
     """The index of one stored block, built once for all tasks that a Python worker runs on it."""
     fs, base = filesystem(path)
-    with fs.open_input_file(base) as f:
-        block = pq.read_table(f)
-    return Probes(block["item"].to_pylist(), block["text"].to_pylist(), block.schema.field("item").type) if len(block) else None
+    block = pq.read_table(base, filesystem=fs, partitioning=None)
+    return Probes(block["item"].to_pylist(), block["text"].to_pylist(), block.schema.field("item").type)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -232,7 +233,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     def scan(block: str):
         def work(batches):
             probes = _probes(block)
-            for batch in batches if probes else ():
+            for batch in batches:
                 for at, part in W.slices(batch.column(1), 2 << 20):
                     best: dict[tuple[int, int], dict[int, int]] = {}
                     for row, item, place, edits in itertools.chain(probes.search(part), probes.search_short(part)):
@@ -269,7 +270,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "tex
             probes = _probes(block)
             for batch in batches:
                 keep = np.ones(len(batch), dtype=bool)
-                for at, part in W.slices(batch.column(place), 2 << 20) if probes else ():
+                for at, part in W.slices(batch.column(place), 2 << 20):
                     for row, *_ in probes.search(part):
                         keep[at + row] = False
                 yield batch.filter(pa.array(keep))
