@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from silverkiln.config import DEFAULT, PLACEHOLDER_ID, RECORD_COLUMNS, LakeConfig
 from silverkiln.functions import paths as P
 from silverkiln.functions.text import null_if_token
+from silverkiln.session import ensure_checkpoint_dir
 from silverkiln.sources.csvtext import header_text, parse_bodies
 
 def data_files(files: DataFrame, config: LakeConfig = DEFAULT) -> DataFrame:
@@ -232,14 +233,23 @@ def ordered_day_records(day_files: DataFrame, bodies: DataFrame, day: _dt.date)
     """One day's records in file-key order, then position within the file.
 
     Row numbers inside a file are consecutive, so a record's ordinal is the
-    number of records in files with smaller keys plus its row number. The
-    running sum runs over one row per file, never over the records.
+    number of records in files with smaller keys plus its row number. Files are
+    dealt to tasks by ranges of keys, so each task sums up its own, and only the
+    totals of the ranges are summed in one place. The day is parsed once.
     """
+    ensure_checkpoint_dir(day_files.sparkSession)
     files = day_files.where(F.col("day") == F.lit(day))
-    recs = day_records(files, bodies).drop("day")
-    sizes = recs.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    before = F.sum("n").over(Window.orderBy("key").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select("key", F.coalesce(before, F.lit(0)).cast("bigint").alias("offset"))
+    recs = day_records(files, bodies).drop("day").checkpoint()
+    sizes = (recs.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+             .repartitionByRange("key").withColumn("range", F.spark_partition_id()).checkpoint())
+
+    def before(n: str, order: WindowSpec) -> Column:
+        return F.coalesce(F.sum(n).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    ranges = sizes.groupBy("range").agg(F.sum("n").alias("total")).select(
+        "range", before("total", Window.orderBy("range")).alias("start"))
+    offsets = sizes.join(ranges, "range").select(
+        "key", (F.col("start") + before("n", Window.partitionBy("range").orderBy("key"))).alias("offset"))
     return (recs.join(offsets, "key")
             .select((F.col("offset") + F.col("row_number")).alias("ordinal"), "key",
                     "row_number", *RECORD_COLUMNS))
