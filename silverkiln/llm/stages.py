@@ -9,18 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from silverkiln.session import scratch_path, ship_to_executors
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table to the shared checkpoint folder and read it back.
-
-    Later steps then start from files that every executor can read, with known
-    sizes, and a lost executor repeats one step only.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from silverkiln.session import scratch_path, ship_to_executors, stored
 
 
 def stored_for_now(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:

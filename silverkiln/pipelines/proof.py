@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from silverkiln.config import DEFAULT, LakeConfig
 from silverkiln.functions.paths import is_data_file
 from silverkiln.pipelines.ingest import ingest, plan_late_members, read_stage, run_results, waiting_objects
-from silverkiln.session import ensure_checkpoint_dir
+from silverkiln.session import ensure_checkpoint_dir, stored
 from silverkiln.sources import filesystem as FS
 
 
@@ -64,7 +64,7 @@ def collect_stragglers(spark: SparkSession, root: str, runs_path: str, ledger_pa
     failed). `days_to_rebuild` names the days that need a new consolidation.
     """
     ensure_checkpoint_dir(spark)
-    waiting = waiting_objects(spark, root, runs_path, config).checkpoint()
+    waiting = stored(waiting_objects(spark, root, runs_path, config), "waiting")
     plan = plan_late_members(spark, waiting, ledger_path, runs_path, config).checkpoint()
     run_dir = f"{runs_path.rstrip('/')}/{uuid.uuid4().hex}"
     FS.copy_objects(plan.repartition("key"), root, verify=True, keep_existing=True).write.parquet(f"{run_dir}/copies")

@@ -117,6 +117,18 @@ def test_admission_cap_counts_markers(spark, landing):
     assert admitted == {"ingest_uploads/_g/", "ingest_uploads/a/"}
 
 
+def test_many_runs_share_one_listing(spark, landing, monkeypatch):
+    root, ledger = landing
+    listings, waiting = [], I.waiting_objects
+    monkeypatch.setattr(I, "waiting_objects", lambda *a: listings.append(a) or waiting(*a))
+    result = I.ingest(spark, root, ledger, f"{root}/_runs", cap=1)
+    assert {r.source_key.split("/")[1] for r in result.collect()} == {"a", "b [2]", "c", "d", "x", "_g"}
+    runs = [r.run_id for r in I.read_ledger(spark, ledger).where("run_id != 'r0'").collect()]
+    assert len(runs) == len(set(runs)) == 6
+    # The second finds what came while the runs went on.
+    assert len(listings) == 2
+
+
 # Made-up bronze days: quoting and spacing that must survive the CSV export.
 DAY5 = {
     "data/2024/03/05/a_1/data.csv":
