@@ -79,3 +79,13 @@ def merge_days(current: DataFrame | None, day_rows: DataFrame) -> DataFrame:
     if current is not None:
         rows = current.select(*RECORD_COLUMNS, *DAY_COLUMNS).unionByName(rows)
     return _latest(rows).select(*RECORD_COLUMNS, *DAY_COLUMNS)
+
+
+def missing_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Distinct `rows` that `known`, a table of the same columns, lacks; nulls count as equal.
+
+    Both sides are shuffled: stored record texts are small as compressed files, by
+    which Spark would choose to broadcast them, but many times larger in memory.
+    """
+    same = [F.col(f"new.`{c}`").eqNullSafe(F.col(f"old.`{c}`")) for c in rows.columns]
+    return rows.distinct().alias("new").join(known.alias("old").hint("merge"), same, "left_anti")

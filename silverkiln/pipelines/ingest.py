@@ -82,8 +82,9 @@ def waiting_objects(spark: SparkSession, root: str, runs_path: str, config: Lake
     would overwrite the first in bronze.
     """
     moved = run_results(spark, runs_path).where(F.col("status") == "moved")
+    # Shuffled, as stored keys compress to a size at which Spark would broadcast all of them.
     return FS.list_objects(spark, root, config.landing).join(
-        moved.select(F.col("source_key").alias("key")), "key", "left_anti")
+        moved.select(F.col("source_key").alias("key")).hint("merge"), "key", "left_anti")
 
 
 def released_originals(spark: SparkSession, root: str, runs_path: str, config: LakeConfig = DEFAULT) -> DataFrame:
@@ -94,7 +95,7 @@ def released_originals(spark: SparkSession, root: str, runs_path: str, config: L
     """
     moved = read_stage(spark, runs_path, "result", STORED_RESULT_SCHEMA).where(F.col("status") == "moved")
     return FS.list_objects(spark, root, config.landing).join(
-        moved.select(F.col("source_key").alias("key"), "size", "last_modified"),
+        moved.select(F.col("source_key").alias("key"), "size", "last_modified").hint("merge"),
         ["key", "size", "last_modified"], "left_semi")
 
 
@@ -240,7 +241,7 @@ def _run_plan(spark, root, ledger_path, run_id, run_dir, started, config):
 
 
 def _finish(spark, ledger_path, run_id, run_dir, plan, statuses, started, config):
-    batch_ok = (plan.select("run_key", "key").join(statuses.select("key", "ok"), "key", "left")
+    batch_ok = (plan.select("run_key", "key").join(statuses.select("key", "ok").hint("merge"), "key", "left")
                 .groupBy("run_key").agg(F.bool_and(F.coalesce("ok", F.lit(False))).alias("ok")))
     batch_ok = stored(batch_ok, "batch-status")
     ended = _dt.datetime.now(_dt.timezone.utc)

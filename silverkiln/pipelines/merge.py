@@ -34,7 +34,7 @@ def merge_rows(spark: SparkSession, location: str, rows: DataFrame) -> None:
     best = H.merge_days(None, rows)
     known = (read_current(spark, location).join(best.select("record_id"), "record_id", "left_semi")
              .select(*RECORD_COLUMNS, *DAY_COLUMNS))
-    H.merge_days(known, best).subtract(known).write.mode("append").parquet(location)
+    H.missing_rows(H.merge_days(known, best), known).write.mode("append").parquet(location)
 
 
 def merge_bronze_days(spark: SparkSession, lake: C.Lake, location: str,

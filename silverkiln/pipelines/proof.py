@@ -23,7 +23,7 @@ def verified_moves(spark: SparkSession, runs_path: str) -> DataFrame:
     source_md5, dest_md5 (null without a copy), status. Runs without `verify` have null digests."""
     copies = read_stage(spark, runs_path, "copies", FS.PROOF_SCHEMA).select(
         F.col("key").alias("source_key"), "dest_key", "n_bytes", "source_md5", "dest_md5")
-    return run_results(spark, runs_path).join(copies, ["source_key", "dest_key"], "left").select(
+    return run_results(spark, runs_path).join(copies.hint("merge"), ["source_key", "dest_key"], "left").select(
         "run_key", "source_key", "dest_key", "n_bytes", "source_md5", "dest_md5", "status")
 
 
@@ -69,7 +69,7 @@ def collect_stragglers(spark: SparkSession, root: str, runs_path: str, ledger_pa
     run_dir = f"{runs_path.rstrip('/')}/{uuid.uuid4().hex}"
     FS.copy_objects(plan.repartition("key"), root, verify=True, keep_existing=True).write.parquet(f"{run_dir}/copies")
     copies = spark.read.schema(FS.PROOF_SCHEMA).parquet(f"{run_dir}/copies").select("key", "ok")
-    moves = plan.join(copies, "key").select(
+    moves = plan.join(copies.hint("merge"), "key").select(
         "run_key", F.col("key").alias("source_key"), "dest_key", "bronze_day", "folder", "rel_key",
         F.when(F.col("ok"), "moved").otherwise("failed").alias("status"), "size", "last_modified").checkpoint()
     moves.where("status = 'moved'").write.parquet(f"{run_dir}/result")

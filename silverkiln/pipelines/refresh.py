@@ -60,7 +60,7 @@ def refresh_lake(spark: SparkSession, lake: C.Lake, ledger_path: str, runs_path:
     table, report = C.backfill_days_list(spark, lake, days)
     rebuilt = F.make_date(*DAY_COLUMNS).isin(days)
     known = spark.read.schema(TB.TABLE_SCHEMA).parquet(history).where(rebuilt)
-    _versions(table.where(rebuilt)).subtract(known).write.mode("append").parquet(history)
+    H.missing_rows(_versions(table.where(rebuilt)), known).write.mode("append").parquet(history)
     (data_tests(table, devices).withColumn("tested_at", F.current_timestamp())
      .write.mode("append").parquet(f"{state}/tests"))
     reached.join(report, "day").select("run_key", "day", "status").write.mode("append").parquet(f"{state}/days")

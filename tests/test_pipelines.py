@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from silverkiln.operators import history as H
 from silverkiln.operators import landing as L
 from silverkiln.operators import records as RC
 from silverkiln.pipelines import consolidate as C
@@ -129,6 +130,16 @@ def test_many_runs_share_one_listing(spark, landing, monkeypatch):
     assert len(listings) == 2
 
 
+def test_stored_rows_are_not_broadcast_to_find_new_ones(spark):
+    at = tempfile.mkdtemp(prefix="history-") + "/rows"
+    spark.createDataFrame([("1", None), ("2", "b")], "id string, text string").write.parquet(at)
+    rows = spark.createDataFrame([("1", None), ("1", "a"), ("1", "a"), (None, None)], "id string, text string")
+    new = H.missing_rows(rows, spark.read.parquet(at))
+    assert sorted(map(tuple, new.collect()), key=str) == [("1", "a"), (None, None)]
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 # Made-up bronze days: quoting and spacing that must survive the CSV export.
 DAY5 = {
     "data/2024/03/05/a_1/data.csv":
