@@ -164,7 +164,7 @@ def list_objects(spark: SparkSession, root: str, prefixes,
 
 
 def read_texts(keys: DataFrame, root: str, key: str = "key",
-               max_batch_bytes: int = 64 << 20, max_batch_files: int = 256) -> DataFrame:
+               max_batch_bytes: int = 8 << 20, max_batch_files: int = 256) -> DataFrame:
     """`(key, body)`: the UTF-8 text of each named object.
 
     Output batches are flushed every `max_batch_bytes` or `max_batch_files`,

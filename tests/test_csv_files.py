@@ -10,11 +10,13 @@ import io
 import os
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from compare import data_root
 
 from silverkiln.operators import records as RC
+from silverkiln.sources import csvtext
 
 COLS = ["record_id", "timestamp", "intrinsics", "results"]
 
@@ -158,3 +160,11 @@ def _has_long_row(text: str) -> bool:
 
     rows = [r for r in csv.reader(io.StringIO(text.lstrip("\ufeff"), newline="")) if r]
     return bool(rows) and any(len(r) > len(rows[0]) for r in rows[1:])
+
+
+def test_large_batches_are_split_a_few_files_at_a_time():
+    # Made-up files of 1 MB, and one without text.
+    bodies = pa.array(["a,b\n" + "x" * (1 << 20)] * 10 + [None, "", "a\n1\n"])
+    parts = list(csvtext._split(iter([bodies])))
+    assert [len(p) for p in parts] == [4, 4, 5]
+    assert [r for p in parts for r in p.to_pylist()] == [csvtext.split_csv_text(t) for t in bodies.to_pylist()]
