@@ -1,11 +1,10 @@
 """Find passages that several documents share, copied or slightly changed.
 
-Under one hash function, each token is the minimum of a range of windows around
-it: a node of the Cartesian tree over the token hashes, or compact window.
-Windows of two documents with the same minima belong together, so documents
-are joined on the minima, not on positions. A passage is a candidate where two
-hash functions agree over the same interval, and is then compared token by
-token. Tokens are runs of five words.
+A shared passage holds a run of words that both documents have unchanged, as
+few of its words may differ. Of each such run at least one phrase of ANCHOR
+words is picked, namely that with the least hash of its neighbourhood, whatever
+stands around the run. Documents are joined on these anchors, and the places
+around them are then compared token by token. Tokens are runs of five words.
 """
 
 from __future__ import annotations
@@ -22,11 +21,17 @@ SHINGLE = 5
 # Words of the shortest passage, and the tokens in it.
 LEAST_WORDS = 50
 SPAN = LEAST_WORDS - SHINGLE + 1
-# Hash functions. Two at a time must agree: one alone often meets at a common phrase.
-HASHES = 3
 # Share of a passage's tokens that the other document has to hold: two sets
 # that each hold this much of the other have a Jaccard similarity of 0.75.
 HELD = 6 / 7
+# Words of the phrases on which documents are joined, and the tokens in one.
+ANCHOR = 10
+ANCHOR_TOKENS = ANCHOR - SHINGLE + 1
+# A changed word costs SHINGLE tokens, an inserted one SHINGLE - 1, so that a passage of SPAN tokens has room
+# for one change inside it. The longer of the two parts around the change is a run of this many tokens.
+RUN = -(-int(np.ceil(HELD * SPAN)) // 2)
+# Phrases that start in such a run; one of as many neighbours is picked.
+NEIGHBOURS = RUN - ANCHOR_TOKENS + 1
 # Places that did not match are compared again by this many keys, each of so many hash functions.
 RARE_KEYS, RARE_HASHES = 6, 3
 
@@ -41,12 +46,12 @@ def _tokens(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens[whole], owner[:len(tokens)][whole]
 
 
-def sliding_minima(values: np.ndarray) -> np.ndarray:
-    """The least of each SPAN values in a row."""
+def sliding_minima(values: np.ndarray, span: int = SPAN) -> np.ndarray:
+    """The least of each `span` values in a row."""
     low, width = values, 1
-    while 2 * width <= SPAN:
+    while 2 * width <= span:
         low, width = np.minimum(low[:-width], low[width:]), 2 * width
-    rest = SPAN - width
+    rest = span - width
     return np.minimum(low[:len(low) - rest], low[rest:])
 
 
@@ -64,23 +69,36 @@ def compact_windows(minima: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray,
     return minima[first], inside[first], inside[last] + SPAN - 1
 
 
-def _windows(batches):
-    """Arrow task over (row, text): compact windows under every hash function."""
+def anchors(tokens: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, first tokens) of the phrases with the least hash of some NEIGHBOURS in a row of one text."""
+    phrases = W.shingle_hashes(tokens, ANCHOR_TOKENS)
+    if len(phrases) < NEIGHBOURS:
+        return phrases[:0], np.zeros(0, np.int64)
+    least = sliding_minima(phrases, NEIGHBOURS)
+    # Neighbours, and the last one's tokens, must all be of one text.
+    least = np.where(owner[:len(least)] == owner[RUN - 1:], least, np.uint64(0))
+    picked = np.zeros(len(phrases), bool)
+    for k in range(NEIGHBOURS):
+        picked[k:k + len(least)] |= phrases[k:k + len(least)] == least
+    at = np.flatnonzero(picked)
+    return phrases[at], at
+
+
+def _anchors(batches):
+    """Arrow task over (row, text): the anchors of each text of SPAN tokens or more, and their places in tokens."""
     for batch in batches:
         for at, part in W.slices(batch.column(1), 4 << 20):
             tokens, owner = _tokens(part)
+            sizes = np.bincount(owner, minlength=len(part))
             begin = np.searchsorted(owner, np.arange(len(part)))
             ids = np.asarray(batch.column(0))[at:at + len(part)]
-            if len(tokens) < SPAN:
-                continue
-            minima = [sliding_minima(W.mix(tokens ^ W.mix(np.array([k + 1], np.uint64)))) for k in range(HASHES)]
-            for k in range(HASHES):
-                low, first, last = compact_windows(W.mix(minima[k] + W.mix(minima[(k + 1) % HASHES])), owner)
-                row = owner[first]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(low.astype(np.int64)), pa.array(np.full(len(low), k, np.int8)), pa.array(ids[row]),
-                     pa.array((first - begin[row]).astype(np.int32)), pa.array((last - begin[row]).astype(np.int32))],
-                    ["low", "k", "row", "first", "last"])
+            phrases, first = anchors(tokens, owner)
+            long = sizes[owner[first]] >= SPAN
+            phrases, first = phrases[long], first[long]
+            row = owner[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(phrases.astype(np.int64)), pa.array(ids[row]), pa.array((first - begin[row]).astype(np.int32)),
+                 pa.array(sizes[row].astype(np.int32))], ["anchor", "row", "at", "size"])
 
 
 def _cut(batches):
@@ -120,20 +138,20 @@ def _rare_windows(batches):
 
 
 def _join(batches):
-    """Arrow task over (a, b, windows): shared windows, joined where they overlap in both documents."""
+    """Arrow task over (a, b, places): the places around shared anchors, joined where they overlap in both documents."""
     names = ["a", "b", "agree", "a_first", "a_last", "b_first", "b_last"]
     for batch in batches:
         out = []
-        for a, b, windows in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "windows"))):
+        for a, b, places in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "places"))):
             near, done = [], []
-            for w in sorted((w["first"], w["last"], w["b_first"], w["b_last"], 1 << w["k"]) for w in windows):
+            for w in sorted((p["first"], p["last"], p["b_first"], p["b_last"], 1) for p in places):
                 done += [s for s in near if s[1] < w[0]]
                 near = [s for s in near if s[1] >= w[0]]
                 met = [s for s in near if s[2] <= w[3] and w[2] <= s[3]] + [w]
                 near = [s for s in near if s not in met]
                 first, last, b_first, b_last, agree = zip(*met)
-                near.append((min(first), max(last), min(b_first), max(b_last), int(np.bitwise_or.reduce(agree))))
-            out += [(a, b, s[4].bit_count(), *s[:4]) for s in done + near]
+                near.append((min(first), max(last), min(b_first), max(b_last), sum(agree)))
+            out += [(a, b, s[4], *s[:4]) for s in done + near]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 7, [pa.int64()] * 2 + [pa.int32()] * 5)], names)
 
 
@@ -219,23 +237,25 @@ def shared_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     id_column and other_id, first_word and last_word (of the passage, counted
     from 0), other_word and other_last_word (the same in the other document),
     share (of the passage's tokens that the other document has) and n_agree
-    (keys that agree, of HASHES, or of RARE_KEYS where the first document with
-    the place holds only a phrase of it).
+    (shared anchors around it, or keys that agree, of RARE_KEYS, where the first
+    document with the place holds only a phrase of it).
 
     Letters A-Z count as lower case. Null, empty and shorter texts share
     nothing. Repeated rows are documents of their own. The rows are read
     several times, so anything but a plain table is stored first.
     """
     rows = numbered(docs).select(F.xxhash64("row").alias("row"), F.col(f"doc.`{id_column}`").alias("id"), F.col(f"doc.`{text_column}`").alias("text"))
-    windows, delete_windows = stored_for_now(per_batch(rows.select("row", "text"), _windows, "low bigint, k tinyint, row bigint, first int, last int"), "compact-windows")
-    # Only keys and row numbers are grouped, so that most windows, which nothing shares, stay small.
-    heads = windows.groupBy("low").agg(F.min("row").alias("head"), F.max("row").alias("end")).where("head != end").select("low", "head")
-    shared = stored(windows.join(heads, "low"), "shared-windows")
-    delete_windows()
-    first = shared.where("row = head").groupBy("low").agg(F.min(F.struct("row", "first", "last")).alias("head"))
-    met = shared.where("row != head").drop("head").join(first, "low")
+    phrases, delete_phrases = stored_for_now(per_batch(rows.select("row", "text"), _anchors, "anchor bigint, row bigint, at int, size int"), "anchors")
+    # Only anchors and row numbers are grouped, so that most anchors, which nothing shares, stay small.
+    heads = phrases.groupBy("anchor").agg(F.min("row").alias("head"), F.max("row").alias("end")).where("head != end").select("anchor", "head")
+    # A passage of SPAN tokens that holds the anchor lies within this place.
+    around = (F.greatest(F.col("at") - (SPAN - ANCHOR_TOKENS), F.lit(0)).alias("first"), F.least(F.col("at") + SPAN - 1, F.col("size") - 1).alias("last"))
+    shared = stored(phrases.join(heads, "anchor").select("anchor", "row", "head", *around), "shared-anchors")
+    delete_phrases()
+    first = shared.where("row = head").groupBy("anchor").agg(F.min(F.struct("row", "first", "last")).alias("head"))
+    met = shared.where("row != head").drop("head").join(first, "anchor")
     pairs = met.groupBy(F.col("row").alias("a"), F.col("head.row").alias("b")).agg(F.collect_list(F.struct(
-        "k", "first", "last", F.col("head.first").alias("b_first"), F.col("head.last").alias("b_last"))).alias("windows"))
+        "first", "last", F.col("head.first").alias("b_first"), F.col("head.last").alias("b_last"))).alias("places"))
     found = stored(per_batch(pairs, _join, "a bigint, b bigint, agree int, a_first int, a_last int, b_first int, b_last int"), "passage-candidates")
 
     side = lambda s: found.select(F.col(s).alias("row"), F.col(f"{s}_first").alias("first"), F.col(f"{s}_last").alias("last"))

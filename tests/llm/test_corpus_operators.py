@@ -169,6 +169,18 @@ def test_passages_behind_common_phrases_are_found(spark):
     assert all((r.first_word, r.last_word, r.other_word, r.other_last_word, r.share) == (60, 109, 60, 109, 1.0) for r in found)
 
 
+def test_every_passage_with_one_changed_word_is_found(spark):
+    rng, texts, want = random.Random(4), [], set()
+    for i in range(240):
+        one = prose(20_000 + i, 50 + i % 11)
+        two, at = list(one), rng.randrange(1, 49)
+        two[at:at + (i % 3 > 0)] = [] if i % 3 == 2 else ["other"]
+        want.add((len(texts), len(texts) + 1))
+        texts += [" ".join(prose(21_000 + 2 * i + k, 60) + p + prose(22_000 + 2 * i + k, 60)) for k, p in enumerate((one, two))]
+    found = passages.shared_passages(table(spark, texts)).collect()
+    assert {tuple(sorted((r.doc_id, r.other_id))) for r in found} == want
+
+
 def test_tokens_match_the_library(spark):
     from tokenizers import Tokenizer
 
