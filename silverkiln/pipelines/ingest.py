@@ -1,8 +1,9 @@
 """Move ready landing batches to bronze: the landing-to-bronze job.
 
 The landing zone is listed once, ready batches are found and run keys that the
-ledger already holds are dropped. Runs of at most `cap` markers each then
-follow until none is left, each for all of its batches at once:
+ledger already holds are dropped. The rest is dealt to runs of at most `cap`
+markers each. All runs of a listing go through the same steps together, so the
+number of Spark jobs doesn't grow with the number of runs:
 
 1. stores the move plan (every member object and its destination);
 2. copies every object byte for byte and stores one status per object;
@@ -27,11 +28,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-import threading
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverkiln.config import DEFAULT, LakeConfig
@@ -39,7 +39,7 @@ from silverkiln.functions import paths as P
 from silverkiln.functions.time import format_utc_iso, parse_iso_instant
 from silverkiln.operators import landing as L
 from silverkiln.operators.runs import last_ingest_runs
-from silverkiln.session import ensure_checkpoint_dir, stored
+from silverkiln.session import ensure_checkpoint_dir, ship_to_executors, stored
 from silverkiln.sources import filesystem as FS
 
 LEDGER_SCHEMA = ("run_id string, job_name string, run_key string, source_prefix string, "
@@ -49,9 +49,6 @@ RESULT_SCHEMA = ("run_key string, source_key string, dest_key string, bronze_day
                  "folder string, rel_key string, status string")
 # Runs also keep which version of the original they moved.
 STORED_RESULT_SCHEMA = RESULT_SCHEMA + ", size bigint, last_modified timestamp"
-# Runs of one listing that go on side by side: each is a row of small jobs, which leave most tasks idle.
-RUNS_AT_ONCE = 4
-_LEDGER = threading.Lock()
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -139,17 +136,32 @@ def ingest_poll(spark: SparkSession, root: str, ledger_path: str, runs_path: str
     return _launch(spark, root, ledger_path, runs_path, listed, admitted, uids, config, verify), more
 
 
-def _launch_all(spark, root, ledger_path, runs_path, listed, batches, cap, config, verify=False) -> list[DataFrame]:
-    """Move `batches` in as many runs as the cap asks for, all from one listing; returns the runs' results."""
-    markers = stored(listed.where(P.is_marker("key", config)), "markers")
-    taken, runs = set(), []
-    with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
-        while not batches.isEmpty():
-            admitted = admit_batches(markers, batches, cap, config).checkpoint()
-            uids = free_uids(spark, root, admitted, config, taken)
-            runs.append(pool.submit(_launch, spark, root, ledger_path, runs_path, listed, admitted, uids, config, verify))
-            batches = batches.join(admitted, "run_key", "left_anti").checkpoint()
-        return [run.result() for run in runs]
+def deal_to_runs(markers: DataFrame, batches: DataFrame, cap: int, config: LakeConfig = DEFAULT) -> tuple[DataFrame, int]:
+    """The run of each batch (run_key, part from 0) if `admit_batches` were repeated, and the number of runs."""
+    owned = L.owned_by(markers.select("key"), "key", batches.select("source_prefix", "run_key"), config)
+    # Markers are numbered in key order: within ranges of keys first, whose totals are then summed.
+    ranges = stored(owned.repartitionByRange("key").withColumn("range", F.spark_partition_id()), "run-markers")
+    earlier = F.sum("n").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    totals = ranges.groupBy("range").agg(F.count(F.lit(1)).alias("n")).select("range", F.coalesce(earlier, F.lit(0)).alias("before"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy("key"))
+    first = stored(ranges.join(totals, "range").select("run_key", place.alias("place"))
+                   .groupBy("run_key").agg(F.min("place").alias("place")), "run-order")
+    # Further markers of a batch that an earlier run took don't count, so a run starts at the next batch.
+    starts, at = [], first.agg(F.min("place")).first()[0]
+    while at is not None:
+        starts.append(at)
+        at = first.where(F.col("place") >= at + cap).agg(F.min("place")).first()[0]
+    begun = F.filter(F.array(*map(F.lit, starts)), lambda start: start <= F.col("place"))
+    return first.select("run_key", (F.size(begun) - 1).alias("part")), len(starts)
+
+
+def _launch_all(spark, root, ledger_path, runs_path, listed, batches, cap, config, verify=False) -> tuple[DataFrame, int]:
+    """Move `batches` in as many runs as the cap asks for; returns the per-object result and the number of runs."""
+    if batches.isEmpty():
+        return spark.createDataFrame([], RESULT_SCHEMA), 0
+    parts, n = deal_to_runs(listed.where(P.is_marker("key", config)), batches, cap, config)
+    plan = L.plan_moves(listed, batches, config, free_uids(spark, root, batches, config)).join(parts, "run_key")
+    return _start_run(spark, root, ledger_path, runs_path, plan, config, verify), n
 
 
 def _launch(spark, root, ledger_path, runs_path, listed, batches, uids, config, verify=False):
@@ -191,33 +203,40 @@ def plan_late_members(spark: SparkSession, waiting: DataFrame, ledger_path: str,
                     parse_iso_instant("marker_ts").alias("marker_modified")))
 
 
-def free_uids(spark: SparkSession, root: str, batches: DataFrame,
-              config: LakeConfig = DEFAULT, taken: set[str] | None = None) -> DataFrame:
+def free_uids(spark: SparkSession, root: str, batches: DataFrame, config: LakeConfig = DEFAULT) -> DataFrame:
     """A uid per batch (run_key, uid) whose bronze folder is new.
 
-    Normally the batch's own `batch_uid`. If another batch of the run or a
-    folder in bronze already has it, the hash is taken again with a counter.
-    One run admits a bounded number of batches, so they are settled here.
-    `taken` holds the folders of runs that may not have written them yet; those
-    of this run are added.
+    Normally the batch's own `batch_uid`. If another of the batches or a folder
+    in bronze already has it, the hash is taken again with a counter. Only
+    batches with the same folder name and day can meet, so tasks settle them.
+    Stored, as the folders exist once the copies are made.
     """
-    fs, base = FS.filesystem(root)
-    from pyarrow import fs as pafs
-
-    rows = batches.select(
+    ship_to_executors(spark)
+
+    def choose(rows):
+        from pyarrow import fs as pafs
+
+        fs, base = FS.filesystem(root)
+        last, taken = None, set()
+        for batch in rows:
+            uids = []
+            for run_key, folder, first in zip(*(c.to_pylist() for c in batch.columns)):
+                if folder != last:
+                    last, taken = folder, set()
+                uid, n = first, 0
+                while uid in taken or fs.get_file_info(f"{base}/{folder}{uid}").type != pafs.FileType.NotFound:
+                    n += 1
+                    uid = hashlib.sha256(f"{run_key}|{first}|{n}".encode()).hexdigest()[:6]
+                taken.add(uid)
+                uids.append(uid)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(uids, pa.string())], ["run_key", "uid"])
+
+    named = batches.select(
         "run_key", F.concat(P.bronze_day_prefix("bronze_day", config),
                             P.folder_name("source_prefix"), F.lit("_")).alias("folder"),
-        P.batch_uid("source_prefix", "last_modified").alias("uid")).orderBy("run_key").collect()
-    taken, out = set() if taken is None else taken, []
-    for run_key, folder, uid in rows:
-        first, n = uid, 0
-        while (folder + uid in taken
-               or fs.get_file_info(f"{base}/{folder}{uid}").type != pafs.FileType.NotFound):
-            n += 1
-            uid = hashlib.sha256(f"{run_key}|{first}|{n}".encode()).hexdigest()[:6]
-        taken.add(folder + uid)
-        out.append((run_key, uid))
-    return spark.createDataFrame(out, "run_key string, uid string")
+        P.batch_uid("source_prefix", "last_modified").alias("uid"))
+    return stored(named.repartition("folder").sortWithinPartitions("folder", "run_key")
+                  .mapInArrow(choose, "run_key string, uid string"), "uids")
 
 
 def is_stored(path: str) -> bool:
@@ -252,17 +271,19 @@ def _finish(spark, ledger_path, run_id, run_dir, plan, statuses, started, config
                       "size", "last_modified"))
     result.write.mode("overwrite").parquet(f"{run_dir}/result")
 
-    runs = (plan.groupBy("run_key", "source_prefix").agg(F.min("marker_modified").alias("m"))
+    # Runs that were carried out together share the id up to the '-'.
+    part = F.min("part") if "part" in plan.columns else F.lit(0)
+    run = F.when(F.col("part") > 0, F.concat(F.lit(f"{run_id}-"), "part")).otherwise(run_id)
+    runs = (plan.groupBy("run_key", "source_prefix").agg(F.min("marker_modified").alias("m"), part.alias("part"))
             .join(batch_ok, "run_key")
-            .select(F.lit(run_id).alias("run_id"), F.lit(config.ingest_job).alias("job_name"),
+            .select(run.alias("run_id"), F.lit(config.ingest_job).alias("job_name"),
                     "run_key", "source_prefix", format_utc_iso("m").alias("marker_ts"),
                     F.when(F.col("ok"), "SUCCESS").otherwise("FAILURE").alias("status"),
                     F.lit(started).cast("timestamp").alias("created_at"),
                     F.lit(ended).cast("timestamp").alias("ended_at")))
     runs = stored(runs, "ledger-rows")
-    # One file, so that the ledger has all rows of the run or none. Appends to one folder can't overlap.
-    with _LEDGER:
-        runs.coalesce(1).write.mode("append").parquet(ledger_path)
+    # One file, so that the ledger has all rows of the runs or none.
+    runs.coalesce(1).write.mode("append").parquet(ledger_path)
     return spark.read.schema(RESULT_SCHEMA).parquet(f"{run_dir}/result")
 
 
@@ -275,7 +296,7 @@ def resume_runs(spark: SparkSession, root: str, ledger_path: str, runs_path: str
     if fs.get_file_info(base).type == pafs.FileType.NotFound:
         return
     runs = [i.base_name for i in fs.get_file_info(pafs.FileSelector(base, recursive=False))]
-    in_ledger = read_ledger(spark, ledger_path).select("run_id").distinct()
+    in_ledger = read_ledger(spark, ledger_path).select(F.substring_index("run_id", "-", 1).alias("run_id")).distinct()
     stopped = spark.createDataFrame([(r,) for r in runs], "run_id string").join(
         in_ledger, "run_id", "left_anti")
     for run_id in sorted(r.run_id for r in stopped.collect()):
@@ -302,7 +323,7 @@ def ingest(spark: SparkSession, root: str, ledger_path: str, runs_path: str,
     while more:
         listed, fresh = _listed_batches(spark, root, ledger_path, runs_path, config, late_members, verify)
         # Uploads may have come while several runs went on, so landing is listed again after them.
-        more = len(_launch_all(spark, root, ledger_path, runs_path, listed, fresh, cap, config, verify)) > 1
+        more = _launch_all(spark, root, ledger_path, runs_path, listed, fresh, cap, config, verify)[1] > 1
     return run_results(spark, runs_path)
 
 
@@ -328,9 +349,7 @@ def retry_failed_batches(spark: SparkSession, root: str, ledger_path: str, runs_
     if run_keys is not None:
         failed = failed.where(F.col("run_key").isin(run_keys))
     failed = failed.checkpoint()
-    moves = spark.createDataFrame([], RESULT_SCHEMA)
-    for result in _launch_all(spark, root, ledger_path, runs_path, listed, failed, cap, config):
-        moves = moves.unionByName(result)
+    moves, _ = _launch_all(spark, root, ledger_path, runs_path, listed, failed, cap, config)
     return moves.join(failed.select("run_key", "failed_run_id"), "run_key").select(
         "run_key", "failed_run_id", *RESULT_COLUMNS[1:])
 

@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from silverkiln.functions import paths as P
 from silverkiln.operators import history as H
 from silverkiln.operators import landing as L
 from silverkiln.operators import records as RC
@@ -130,6 +131,22 @@ def test_many_runs_share_one_listing(spark, landing, monkeypatch):
     assert len(listings) == 2
 
 
+def test_runs_of_a_listing_are_carried_out_together(spark, landing):
+    root, ledger = landing
+    manifest = FS.list_objects(spark, root, "uploads/").checkpoint()
+    fresh = L.new_batches(L.detect_batches(manifest), I.read_ledger(spark, ledger)).checkpoint()
+    parts, n = I.deal_to_runs(manifest.where(P.is_marker("key")), fresh, 2)
+    want, rest = {}, fresh
+    for part in range(n):
+        admitted = {r.run_key for r in I.admit_batches(manifest, rest, 2).collect()}
+        want |= dict.fromkeys(admitted, part)
+        rest = rest.where(~F.col("run_key").isin(*admitted))
+    assert {r.run_key: r.part for r in parts.collect()} == want and rest.isEmpty()
+    I.ingest(spark, root, ledger, f"{root}/_runs", cap=2)
+    assert len(os.listdir(f"{root}/_runs")) == 1
+    assert I.read_ledger(spark, ledger).where("run_id != 'r0'").select("run_id").distinct().count() == n
+
+
 def test_stored_rows_are_not_broadcast_to_find_new_ones(spark):
     at = tempfile.mkdtemp(prefix="history-") + "/rows"
     spark.createDataFrame([("1", None), ("2", "b")], "id string, text string").write.parquet(at)
