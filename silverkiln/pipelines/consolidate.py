@@ -88,7 +88,9 @@ def parsed_days(spark: SparkSession, lake: Lake, files: DataFrame) -> DataFrame:
     Checkpointed, so the texts are read and split once for all outputs.
     """
     ensure_checkpoint_dir(spark)
-    bodies = FS.read_texts(files.select("key"), lake.root)
+    # Dealt by key, as a listing has one task per day, which would read all texts of that day.
+    keys = files.select("key").repartition(4 * spark.sparkContext.defaultParallelism, "key")
+    bodies = FS.read_texts(keys, lake.root)
     parsed = RC.parse_bodies(bodies).join(files.select("key", "day"), "key")
     return parsed.checkpoint()
 

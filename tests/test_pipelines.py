@@ -282,6 +282,13 @@ def test_taken_bronze_folder_gets_another_uid(spark, landing):
     assert {k for k in first if first[k] != second[k]} == {"ingest_uploads/a/"}
 
 
+def test_files_of_one_day_are_read_by_several_tasks(spark, bronze, monkeypatch):
+    tasks, read = [], FS.read_texts
+    monkeypatch.setattr(FS, "read_texts", lambda keys, root: tasks.append(keys.rdd.getNumPartitions()) or read(keys, root))
+    files = C.day_files(spark, bronze, [dt.date(2024, 3, 5)])
+    assert C.parsed_days(spark, bronze, files).count() == files.count() > 0 and tasks[0] > 1
+
+
 def test_backfill_backlog_rebuilds_only_days_behind_their_export(spark, bronze):
     old = os.path.join(bronze.root, "data/2024/03/05/_consolidated/data_consolidated.csv")
     early = (T0 - dt.timedelta(days=1)).timestamp()
