@@ -27,6 +27,8 @@ MANIFEST_SCHEMA = "key string, size bigint, last_modified timestamp"
 # Folder levels below a listed prefix that are spread over all tasks one by one, enough to
 # reach the folders of single days or batches.
 SPREAD_LEVELS = 3
+# Files that a task gathers before it hands them on.
+LISTED_AT_ONCE = 10_000
 
 _MANIFEST_ARROW = pa.schema([
     ("key", pa.string()), ("size", pa.int64()), ("last_modified", pa.timestamp("us", tz="UTC")),
@@ -99,12 +101,26 @@ def _list_children(root: str):
     return run
 
 
+def _files_below(fs, base: str, folder: str) -> Iterator[list]:
+    """Every file below a folder, in lists of about LISTED_AT_ONCE, so a day with millions of
+    files takes no more memory than its largest single folder."""
+    from pyarrow import fs as pafs
+
+    folders, found = [folder], []
+    while folders:
+        infos = fs.get_file_info(pafs.FileSelector(_join(base, folders.pop()), recursive=False, allow_not_found=True))
+        folders += [i.path[len(base) + 1:] for i in infos if i.type == pafs.FileType.Directory]
+        found += [i for i in infos if i.type == pafs.FileType.File]
+        if len(found) >= LISTED_AT_ONCE:
+            yield found
+            found = []
+    yield found
+
+
 def _expand(root: str):
     """mapInArrow function over listed entries: files pass through as
     manifest rows, folders are listed recursively."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs as pafs
-
         fs_, base_ = filesystem(root)
         for b in batches:
             paths, dirs = b.column(0).to_pylist(), b.column(1).to_pylist()
@@ -116,23 +132,8 @@ def _expand(root: str):
                     schema=_MANIFEST_ARROW)
             for path, is_dir in zip(paths, dirs):
                 if is_dir:
-                    infos = fs_.get_file_info(pafs.FileSelector(
-                        _join(base_, path), recursive=True, allow_not_found=True))
-                    yield _batch(_manifest_rows(fs_, base_, infos))
-    return run
-
-
-def _list_recursive(root: str):
-    """mapInArrow function: every file below each named folder."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs as pafs
-
-        fs_, base_ = filesystem(root)
-        for b in batches:
-            for path in b.column(0).to_pylist():
-                infos = fs_.get_file_info(pafs.FileSelector(_join(base_, path), recursive=True,
-                                                            allow_not_found=True))
-                yield _batch(_manifest_rows(fs_, base_, infos))
+                    for infos in _files_below(fs_, base_, path):
+                        yield _batch(_manifest_rows(fs_, base_, infos))
     return run
 
 
@@ -145,22 +146,20 @@ def list_objects(spark: SparkSession, root: str, prefixes,
     missing prefix lists nothing. Below a single prefix, the folders of each of
     the first SPREAD_LEVELS levels are dealt to all tasks again before they are
     listed, so neither the driver nor one task walks a zone with millions of
-    folders, also if they share one group folder; a list of prefixes (such as a range of day folders) gives one
-    task per prefix.
+    folders, also if they share one group folder. Of a list of prefixes (such as a range of day folders), the
+    folders directly below are dealt to all tasks, so a day's batches are listed side by side.
     """
     ship_to_executors(spark)
     n = partitions or spark.sparkContext.defaultParallelism * 4
-    if isinstance(prefixes, str):
-        entries = "path string, is_dir boolean, size bigint, last_modified timestamp"
-        found = spark.createDataFrame([(prefixes.rstrip("/"), True, None, None)], entries)
-        for _ in range(SPREAD_LEVELS):
-            found = found.mapInArrow(_list_children(root), entries).repartition(n)
-        return found.mapInArrow(_expand(root), MANIFEST_SCHEMA)
+    levels = SPREAD_LEVELS if isinstance(prefixes, str) else 1
+    prefixes = [prefixes] if isinstance(prefixes, str) else prefixes
     if not prefixes:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    seeds = spark.createDataFrame([(p.rstrip("/"),) for p in prefixes], "path string")
-    return seeds.repartition(min(n, len(prefixes))).mapInArrow(_list_recursive(root),
-                                                               MANIFEST_SCHEMA)
+    entries = "path string, is_dir boolean, size bigint, last_modified timestamp"
+    found = spark.createDataFrame([(p.rstrip("/"), True, None, None) for p in prefixes], entries)
+    for _ in range(levels):
+        found = found.mapInArrow(_list_children(root), entries).repartition(n)
+    return found.mapInArrow(_expand(root), MANIFEST_SCHEMA)
 
 
 def read_texts(keys: DataFrame, root: str, key: str = "key",

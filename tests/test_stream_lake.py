@@ -106,3 +106,21 @@ def test_one_group_folder_is_listed_by_several_tasks(spark):
     rows = list_objects(spark, root, "uploads/").withColumn("task", F.spark_partition_id()).collect()
     assert sorted(r.key for r in rows) == sorted(keys)
     assert len({r.task for r in rows if "/x/y/" in r.key}) > 2
+
+
+def test_one_day_folder_is_listed_by_several_tasks_a_few_files_at_once(spark, monkeypatch):
+    from silverkiln.sources import filesystem as FS
+
+    root = tempfile.mkdtemp(prefix="lake-")
+    keys = [f"data/2024/03/05/b{i}/img/{name}" for i in range(12) for name in ("_a", ".b", "c")]
+    for k in keys:
+        _put(root, k, b"", T0)
+    rows = FS.list_objects(spark, root, ["data/2024/03/05/", "data/2024/03/06/"]).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.key for r in rows) == sorted(keys)
+    assert len({r.task for r in rows}) > 2
+
+    monkeypatch.setattr(FS, "LISTED_AT_ONCE", 5)
+    day = FS.pa.RecordBatch.from_pydict(
+        {"path": ["data/2024/03/05"], "is_dir": [True], "size": [None], "last_modified": [None]}, schema=FS._ENTRIES)
+    sizes = [len(b) for b in FS._expand(root)(iter([day]))]
+    assert sum(sizes) == len(keys) and max(sizes) < 5 + 3
