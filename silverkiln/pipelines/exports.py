@@ -1,18 +1,19 @@
 """Publish consolidated days as single files with fixed names.
 
 Spark writes folders of part files, which tools that fetch a file by its name
-can't use. Here each day is sorted by Spark and streamed by one task into one
-CSV and one Parquet file. Both get their names only once they are whole.
+can't use. Here Spark sorts the records of all days in pieces, and one task a day
+streams the day's pieces into one CSV and one Parquet file, so no task holds a
+day. Both files get their names only once they are whole.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-import itertools
 import uuid
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,12 @@ from silverkiln.config import RECORD_COLUMNS
 from silverkiln.functions import paths as P
 from silverkiln.operators import records as RC
 from silverkiln.pipelines import consolidate as C
-from silverkiln.session import ship_to_executors
+from silverkiln.session import scratch_path, ship_to_executors
 from silverkiln.sources import filesystem as FS
 
 _RECORDS = pa.schema([(c, pa.string()) for c in RECORD_COLUMNS])
 _EXPORT = "csv_key string, parquet_key string, n_records bigint, csv_size bigint, csv_md5 string"
+_ROWS_AT_ONCE = 10_000
 
 
 def csv_line(columns=RECORD_COLUMNS) -> Column:
@@ -81,30 +83,25 @@ class _DayFiles:
                 self.fs.delete_file(hidden)
 
 
-def _write_days(root: str):
-    """Arrow task over rows sorted by day: writes each day's files, one result row per day."""
+def _write_days(root: str, pieces: str):
+    """Arrow task over days and the names of their sorted pieces in the folder `pieces`: writes
+    each day's files, one result row per day."""
     def write(batches):
         fs, base = FS.filesystem(root)
-        day = None
-        try:
-            for batch in batches:
-                start = 0
-                for keys, run in itertools.groupby(zip(*(batch.column(i).to_pylist() for i in (0, 1)))):
-                    rows = batch.slice(start, len(list(run)))
-                    start += len(rows)
-                    if day is not None and day.keys != keys:
-                        done = day.publish()
-                        day = None
-                        yield done
-                    day = day or _DayFiles(fs, base, *keys)
-                    day.add(rows)
-            if day is not None:
-                done = day.publish()
-                day = None
+        stored_fs, folder = FS.filesystem(pieces)
+        for batch in batches:
+            for csv_key, parquet_key, names in zip(*(c.to_pylist() for c in batch.columns)):
+                day = _DayFiles(fs, base, csv_key, parquet_key)
+                try:
+                    for name in names:
+                        with stored_fs.open_input_file(f"{folder}/{name}") as piece:
+                            for rows in pq.ParquetFile(piece).iter_batches(_ROWS_AT_ONCE):
+                                day.add(rows.filter(pc.equal(rows.column("csv_key"), csv_key)))
+                    done = day.publish()
+                except BaseException:
+                    day.discard()
+                    raise
                 yield done
-        finally:
-            if day is not None:
-                day.discard()
     return write
 
 
@@ -139,7 +136,8 @@ def export_day_files(spark: SparkSession, lake: C.Lake, days: list[_dt.date] | N
     parsed = C.parsed_days(spark, lake, files)
     good = (parsed.groupBy("day").agg(F.max(RC.fatal_flag()).alias("fatal"))
             .where(~F.col("fatal")).select("day").checkpoint())
-    _refuse_part_files(spark, lake, [r["day"] for r in good.collect()], target)
+    days = [r["day"] for r in good.collect()]
+    _refuse_part_files(spark, lake, days, target)
 
     records = RC.conform(RC.record_fields(parsed, extra=("day",)), extra=("day",)).join(
         good, "day", "left_semi").withColumn("line", csv_line())
@@ -151,7 +149,15 @@ def export_day_files(spark: SparkSession, lake: C.Lake, days: list[_dt.date] | N
     rows = (records.unionByName(header, allowMissingColumns=True)
             .select(csv_key.alias("csv_key"), parquet_key.alias("parquet_key"), "key", "row_number",
                     "line", *RECORD_COLUMNS)
-            .repartition("csv_key").sortWithinPartitions("csv_key", "key", "row_number"))
+            .repartitionByRange("csv_key", "key", "row_number").sortWithinPartitions("csv_key", "key", "row_number"))
+    pieces = scratch_path(spark, "sorted-days")
+    rows.write.parquet(pieces)
+    first = F.struct(F.min(F.struct("key", "row_number")).alias("first"), F.col("name"))
+    named = (spark.read.schema(rows.schema).parquet(pieces)
+             .select("csv_key", "parquet_key", "key", "row_number", F.col("_metadata.file_name").alias("name"))
+             .groupBy("csv_key", "parquet_key", "name").agg(first.alias("piece"))
+             .groupBy("csv_key", "parquet_key").agg(F.array_sort(F.collect_list("piece")).getField("name").alias("names")))
     # Stored, so that reading the result doesn't write the files again.
-    done = rows.mapInArrow(_write_days(target), _EXPORT).checkpoint()
+    done = (named.repartitionByRange(max(1, len(days)), "csv_key")
+            .mapInArrow(_write_days(target, pieces), _EXPORT).checkpoint())
     return done.select(P.bronze_day_of_key("csv_key", config).alias("day"), "*")
