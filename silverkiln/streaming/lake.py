@@ -38,17 +38,21 @@ def run_stream_ingest(spark: SparkSession, root: str, arrivals: str, checkpoint:
     """Ingest ready landing batches whenever arrivals are signalled.
 
     Files that arrive after their batch was moved follow it to its bronze
-    folder. Polls start at least `least_gap` seconds apart. With the default
+    folder. Polls start at least `least_gap` seconds apart. Arrivals that the
+    last poll has listed already need no other. With the default
     trigger the query drains the arrivals available now and stops; with a
     processing-time trigger it runs until stopped.
     """
-    last = -least_gap
+    last, listed = -least_gap, None
 
     def poll(df: DataFrame, batch_id: int) -> None:
-        nonlocal last
+        nonlocal last, listed
+        # An upload that replaced a listed one has another time.
+        if listed is not None and df.join(listed.hint("merge"), ["key", "last_modified"], "left_anti").isEmpty():
+            return
         time.sleep(max(0.0, last + least_gap - time.monotonic()))
-        last = time.monotonic()
-        I.ingest(df.sparkSession, root, ledger_path, runs_path, cap, late_members=True)
+        last, listed = time.monotonic(), None
+        listed = I.ingest_listed(df.sparkSession, root, ledger_path, runs_path, cap, late_members=True)
 
     return run(feed(spark, arrivals, ARRIVAL_SCHEMA, files_per_trigger).writeStream.foreachBatch(poll)
                .option("checkpointLocation", checkpoint), trigger)

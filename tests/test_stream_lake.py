@@ -124,3 +124,22 @@ def test_one_day_folder_is_listed_by_several_tasks_a_few_files_at_once(spark, mo
         {"path": ["data/2024/03/05"], "is_dir": [True], "size": [None], "last_modified": [None]}, schema=FS._ENTRIES)
     sizes = [len(b) for b in FS._expand(root)(iter([day]))]
     assert sum(sizes) == len(keys) and max(sizes) < 5 + 3
+
+
+def test_arrivals_listed_by_the_last_poll_start_no_other(spark, monkeypatch):
+    from silverkiln.pipelines import ingest as I
+
+    root = tempfile.mkdtemp(prefix="lake-")
+    feed, runs = f"{root}/_feed", f"{root}/_runs"
+    os.makedirs(feed)
+    # Made-up uploads, signalled in three files of the feed. The last file tells of a newer upload of one key.
+    keys = ["uploads/a/intrinsics.json", "uploads/a/1.png", "uploads/b/intrinsics.json"]
+    for n, k in enumerate(keys, 1):
+        _put(root, k, b"x", T0)
+        _wave(spark, [(k, 1, T0)], SL.ARRIVAL_SCHEMA, feed, n)
+    _wave(spark, [(keys[1], 1, T0 + dt.timedelta(seconds=1))], SL.ARRIVAL_SCHEMA, feed, 4)
+    listings, list_objects = [], I.FS.list_objects
+    monkeypatch.setattr(I.FS, "list_objects", lambda *a, **k: listings.append(a) or list_objects(*a, **k))
+    SL.run_stream_ingest(spark, root, feed, f"{root}/_ckpt", f"{root}/_ledger", runs, least_gap=0)
+    assert len(listings) == 2
+    assert sorted(r.source_key for r in I.run_results(spark, runs).where("status = 'moved'").collect()) == sorted(keys)
