@@ -392,3 +392,22 @@ def test_refresh_carries_uploads_to_the_table(spark, landing, monkeypatch):
     assert tests == 5
     assert sorted(r.record_id for r in refresh().collect()) == want
     assert spark.read.parquet(f"{root}/_state/tests").count() == tests
+
+
+def test_a_day_is_exported_from_several_sorted_pieces(tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    names = ["csv_key", "row_number", "line", *X.RECORD_COLUMNS]
+    # Made-up records of two days; the second piece holds the end of one and the start of the other.
+    pieces = {"p0": [("a.csv", None, "h\n"), ("a.csv", 1, "1\n")], "p1": [("a.csv", 2, "2\n"), ("b.csv", None, "h\n")]}
+    for name, rows in pieces.items():
+        columns = [list(c) for c in zip(*rows)] + [[None] * len(rows)] * len(X.RECORD_COLUMNS)
+        kinds = [pa.string(), pa.int64()] + [pa.string()] * (len(names) - 2)
+        pq.write_table(pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names), tmp_path / name)
+    days = pa.RecordBatch.from_pydict({"csv_key": ["a.csv", "b.csv"],
+                                       "parquet_key": ["a.parquet", "b.parquet"], "names": [["p0", "p1"], ["p1"]]})
+    done = [b.to_pylist()[0] for b in X._write_days(str(tmp_path / "out"), str(tmp_path))(iter([days]))]
+    assert [(d["csv_key"], d["n_records"]) for d in done] == [("a.csv", 2), ("b.csv", 0)]
+    assert (tmp_path / "out/a.csv").read_text() == "h\n1\n2\n"
+    assert (tmp_path / "out/b.csv").read_text() == "h\n"
