@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from silverkiln.llm.stages import numbered, stored
+from silverkiln.llm.stages import marked, numbered, stored
 
 WORD = r"[^\\x20\\x09-\\x0D]+"
 # Members that one node of the rounding tree combines.
@@ -142,6 +142,6 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
     """
     rows = numbered(docs)
     plain = rows.select("row", F.col(f"doc.`{text_column}`").alias("text"), F.col(f"doc.`{source_column}`").alias("source"))
-    copies = stored(mix_sources(plain, weights, most, seed, "row").where("copies > 0").select("row", "copies"), "copies")
-    return (rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select("doc.*"))
+    copies = mix_sources(plain, weights, most, seed, "row").where("copies > 0").select("row", F.col("copies").alias("times"))
+    return (marked(rows, copies, most).where("times > 0")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverkiln.llm import words as W
-from silverkiln.llm.stages import numbered, per_batch, stored
+from silverkiln.llm.stages import marked, numbered, per_batch, stored
 from silverkiln.operators.graph import connected_components
 from silverkiln.session import ship_to_executors
 
@@ -31,7 +31,7 @@ SHINGLE = 5
 PERCENT = 75
 # Entries that one fragment holds on average at most; a task needs about 40 bytes for each.
 FRAGMENT_ENTRIES = 2_000_000
-# Neighbouring fragments are counted together, as this many parts of each set.
+# Overlaps are counted in this many ranges of hashes apart, a power of two.
 PARTS = 4
 # 64-bit words of the parity map that bounds a pair's overlap from above.
 PARITY = 8
@@ -111,37 +111,76 @@ _PIECES = pa.schema([("fragment", pa.int64()), ("sets", pa.binary()), ("sizes",
                      ("counts", pa.binary()), ("hashes", pa.binary())])
 
 
-def _shared(piece: pa.Table) -> pa.Table:
-    """Of one fragment: each set's shingles that some other set holds too, with their frequency."""
-    def column(name, kind):
-        return np.concatenate([np.frombuffer(x.as_buffer(), dtype=kind) for x in piece[name]])
-
-    ids, sizes, counts = column("sets", np.int64), column("sizes", np.int32), column("counts", np.int32)
-    hashes = column("hashes", np.uint64)
-    # A set that came from several tasks counts once.
-    once = np.zeros(len(ids), dtype=bool)
-    once[np.unique(ids, return_index=True)[1]] = True
-    owner = np.repeat(np.arange(len(ids), dtype=np.int32), counts)
-    keep = once[owner]
-    hashes, owner = hashes[keep], owner[keep]
-    order = np.argsort(hashes, kind="stable")
-    hashes, owner = hashes[order], owner[order]
-    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-    frequency = np.diff(np.r_[first, len(hashes)])
-    frequency = np.repeat(frequency, frequency)
-    keep = frequency > 1
-    hashes, owner, frequency = hashes[keep], owner[keep], frequency[keep]
-    order = np.argsort(owner, kind="stable")
-    hashes, owner, frequency = hashes[order], owner[order], frequency[order]
-    first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(owner) else np.zeros(0, int)
-    offsets = pa.array(np.r_[first, len(owner)], pa.int32())
-    held = owner[first]
-    return pa.table({
-        "set_id": ids[held], "n": sizes[held].astype(np.int64),
-        "fragment": pa.array(np.full(len(held), piece["fragment"][0].as_py()), pa.int64()),
-        "hashes": pa.ListArray.from_arrays(offsets, pa.array(hashes.astype(np.int64))),
-        "frequencies": pa.ListArray.from_arrays(offsets, pa.array(frequency.astype(np.int64))),
-    })
+def _column(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The numbers that all rows of a binary column hold."""
+    return np.concatenate([np.frombuffer(x.as_buffer(), dtype=kind) for x in table[name]])
+
+
+def _shared(bits: int):
+    """Group task over one fragment: the shingles that two or more sets hold, with their frequency.
+
+    Sets are dealt to homes by their id. All sets of one home share a row, so a
+    set doesn't bring a row of its own to every fragment.
+    """
+    def work(piece: pa.Table) -> pa.Table:
+        ids, sizes, counts = (_column(piece, *c) for c in (("sets", np.int64), ("sizes", np.int32), ("counts", np.int32)))
+        hashes = _column(piece, "hashes", np.uint64)
+        # A set that came from several tasks counts once.
+        once = np.zeros(len(ids), dtype=bool)
+        once[np.unique(ids, return_index=True)[1]] = True
+        owner = np.repeat(np.arange(len(ids), dtype=np.int32), counts)
+        keep = once[owner]
+        hashes, owner = hashes[keep], owner[keep]
+        order = np.argsort(hashes, kind="stable")
+        hashes, owner = hashes[order], owner[order]
+        first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+        frequency = np.diff(np.r_[first, len(hashes)]).astype(np.int32)
+        frequency = np.repeat(frequency, frequency)
+        keep = frequency > 1
+        hashes, owner, frequency = hashes[keep], owner[keep], frequency[keep]
+        home = (ids.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
+        order = np.lexsort((owner, home[owner]))
+        hashes, owner, frequency = hashes[order], owner[order], frequency[order]
+        out = {name: [] for name in _SHARED.names}
+        first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(owner) else np.zeros(0, int)
+        held, counts = owner[first], np.diff(np.r_[first, len(owner)]).astype(np.int32)
+        cuts = np.flatnonzero(np.diff(home[held])) + 1
+        for a, b in zip(np.r_[0, cuts], np.r_[cuts, len(held)]) if len(held) else ():
+            entries = slice(first[a], first[b] if b < len(held) else len(owner))
+            out["home"].append(int(home[held[a]]))
+            for name, values in (("sets", ids[held[a:b]]), ("sizes", sizes[held[a:b]]), ("counts", counts[a:b]),
+                                 ("hashes", hashes[entries]), ("frequencies", frequency[entries])):
+                out[name].append(values.tobytes())
+        return pa.Table.from_pydict(out, schema=_SHARED)
+    return work
+
+
+_SHARED = pa.schema([("home", pa.int64()), *((name, pa.binary()) for name in ("sets", "sizes", "counts", "hashes", "frequencies"))])
+
+
+def _candidates(percent: int):
+    """Group task over one home: the sets that share enough shingles to reach the threshold at all.
+
+    Their shared shingles, in hash order, are cut into PARTS ranges of hashes.
+    """
+    def work(piece: pa.Table) -> pa.Table:
+        counts = _column(piece, "counts", np.int32)
+        ids, first, at = np.unique(_column(piece, "sets", np.int64), return_index=True, return_inverse=True)
+        sizes = _column(piece, "sizes", np.int32)[first].astype(np.int64)
+        owner = np.repeat(at, counts)
+        hashes, frequency = _column(piece, "hashes", np.uint64), _column(piece, "frequencies", np.int32)
+        enough = 100 * np.bincount(owner, minlength=len(ids)) >= percent * sizes
+        keep = enough[owner]
+        owner, hashes, frequency = (np.cumsum(enough) - 1)[owner[keep]], hashes[keep], frequency[keep]
+        order = np.lexsort((hashes, owner))
+        owner, hashes, frequency = owner[order], hashes[order], frequency[order]
+        n = int(enough.sum())
+        part = owner * PARTS + (hashes >> np.uint64(65 - PARTS.bit_length())).astype(np.int64)
+        inner = pa.array(np.r_[0, np.cumsum(np.bincount(part, minlength=n * PARTS))], pa.int32())
+        outer = pa.array(np.arange(n + 1) * PARTS, pa.int32())
+        nested = lambda x: pa.ListArray.from_arrays(outer, pa.ListArray.from_arrays(inner, pa.array(x.astype(np.int64))))
+        return pa.table({"set_id": ids[enough], "n": sizes[enough], "hashes": nested(hashes), "frequencies": nested(frequency)})
+    return work
 
 
 def _prefixes(percent: int):
@@ -208,19 +247,12 @@ def linked_sets(texts: DataFrame, sets: DataFrame, shingle: int = SHINGLE,
 
     cut = per_batch(texts, _pieces(shingle, bits),
                     "fragment bigint, sets binary, sizes binary, counts binary, hashes binary")
-    shared = stored(cut.groupBy("fragment").applyInArrow(
-        _shared, "set_id bigint, n bigint, fragment bigint, hashes array<bigint>, frequencies array<bigint>"),
-        "shared-shingles")
-
-    piece = F.struct("fragment", "hashes", "frequencies")
-    n_shared = F.aggregate("pieces", F.lit(0), lambda n, x: n + F.size(x["hashes"]))
-    whole = stored(shared.groupBy("set_id", "n").agg(F.collect_list(piece).alias("pieces"))
-                   .where(100 * n_shared >= percent * F.col("n")), "candidate-sets")
-    part = lambda k: F.struct(k.alias("fragment"), F.flatten(F.transform(F.filter(
-        "pieces", lambda x: F.floor(x["fragment"] * PARTS / (1 << bits)) == k), lambda x: x["hashes"])).alias("hashes"))
-    pieces = stored(whole.select("set_id", "n", F.explode(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), part)).alias("p"))
-                    .select("set_id", "n", "p.*"), "candidate-pieces")
-    whole = whole.select("set_id", "n", "pieces.hashes", "pieces.frequencies")
+    shared = cut.groupBy("fragment").applyInArrow(
+        _shared(bits), "home bigint, sets binary, sizes binary, counts binary, hashes binary, frequencies binary")
+    whole = stored(shared.groupBy("home").applyInArrow(
+        _candidates(percent), "set_id bigint, n bigint, hashes array<array<bigint>>, frequencies array<array<bigint>>"),
+        "candidate-sets")
+    pieces = whole.select("set_id", "n", F.posexplode("hashes").alias("fragment", "hashes"))
     prefixes = stored(per_batch(whole, _prefixes(percent), "hash bigint, set_id bigint, n bigint, shared bigint, "
                                 "place bigint, " + ", ".join(f"p{k} bigint" for k in range(PARITY))), "prefixes")
 
@@ -280,5 +312,5 @@ def without_near_duplicates(docs: DataFrame, text_column: str = "text") -> DataF
     """
     rows = numbered(docs)
     groups = similar_documents(rows.select("row", F.col(f"doc.`{text_column}`").alias("text")), "row", "text")
-    repeats = stored(groups.where("component_id != row").select("row"), "near-duplicates")
-    return rows.join(repeats, "row", "left_anti").select("doc.*")
+    return (marked(rows, groups.where("component_id != row").select("row", F.lit(1).alias("times")), 1)
+            .where("times = 0").select("doc.*"))

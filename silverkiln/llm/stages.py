@@ -11,6 +11,11 @@ from pyspark.sql.types import StructType
 
 from silverkiln.session import scratch_path, ship_to_executors, stored
 
+# Rows that one bitmap covers, the size of Spark's own.
+BLOCK = 32_768
+# Blocks that are sent to every task, at 4 KB for each bitmap; more are joined by their place.
+BROADCAST_BLOCKS = 10_000
+
 
 def stored_for_now(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
     """Like `stored`, for a large table that later steps don't read: also returns what deletes it."""
@@ -38,6 +43,24 @@ def numbered(docs: DataFrame) -> DataFrame:
     return docs.select(place.alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
 
 
+def marked(rows: DataFrame, times: DataFrame, most: int) -> DataFrame:
+    """Add to `numbered` rows the number `times`, from 0 to `most`, that a table (row, times) gives them; 0 for others.
+
+    The numbers travel as bitmaps of BLOCK neighbouring rows of a file, which are
+    small enough to go to every task, so that the rows themselves stay where they are.
+    """
+    block, bit = F.expr(f"row.at div {BLOCK}").alias("block"), f"row.at % {BLOCK}"
+    maps = stored(times.groupBy(F.col("row.file").alias("file"), block).agg(*[
+        F.expr(f"bitmap_construct_agg({bit}) FILTER (WHERE times >= {k})").alias(f"map{k}") for k in range(1, most + 1)]), "marks")
+    if maps.count() <= BROADCAST_BLOCKS:
+        maps = F.broadcast(maps)
+    byte = "conv(hex(substring(map{k}, cast(({bit}) div 8 as int) + 1, 1)), 16, 10)"
+    count = " + ".join(f"(coalesce(shiftright(cast({byte.format(k=k, bit=bit)} as int), cast(row.at % 8 as int)) & 1, 0))"
+                       for k in range(1, most + 1))
+    found = rows.join(maps, (F.col("row.file") == maps["file"]) & (F.expr(f"row.at div {BLOCK}") == maps["block"]), "left")
+    return found.select("row", "doc", F.expr(count).alias("times"))
+
+
 def per_batch(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
               schema: str | StructType) -> DataFrame:
     """`mapInArrow` with this package at hand on the executors."""

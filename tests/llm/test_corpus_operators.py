@@ -7,6 +7,8 @@ import random
 import re
 import time
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -390,3 +392,39 @@ def test_results_do_not_depend_on_how_files_are_cut(spark, tmp_path, monkeypatch
         spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
     assert results[0] == results[1]
     assert name != "without_near" or len(results[0]) == 200
+
+
+@pytest.mark.parametrize("broadcast", [0, 10_000])
+def test_marks_reach_their_rows(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(stages, "BROADCAST_BLOCKS", broadcast)
+    rows = stages.numbered(stages.stored(spark.range(70_000).repartition(1), "rows"))
+    times = F.when(F.col("doc.id") % 7 < 4, F.col("doc.id") % 7)
+    got = stages.marked(rows, rows.select("row", times.alias("times")).where("times > 0"), 3)
+    assert got.count() == 70_000
+    assert got.where(F.col("times") != F.coalesce(times, F.lit(0))).isEmpty()
+
+
+@pytest.mark.parametrize("job", [ngram_join.without_near_duplicates, mixing.mixed_documents])
+def test_texts_stay_in_place(spark, job):
+    """Dropping and repeating documents doesn't shuffle them, however many there are."""
+    docs = stages.stored(spark.range(300).selectExpr(
+        "id as doc_id", "cast(id % 3 as string) as source", "concat_ws(' ', transform(sequence(1, 20), x -> x * (id div 2))) as text"), "docs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = job(docs)
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan and left.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_sets_share_the_rows_of_a_fragment():
+    """The number of rows that a fragment returns doesn't grow with its sets."""
+    sets = {i << 54: np.array([5, 9, 1000 + i], dtype=np.uint64) for i in range(400)}
+    shared = ngram_join._shared(2)(pa.Table.from_batches([ngram_join._cut(sets, 0)]))
+    assert shared.num_rows <= 4
+    whole = pa.concat_tables([ngram_join._candidates(60)(shared.slice(k, 1)) for k in range(shared.num_rows)])
+    assert sorted(whole["set_id"].to_pylist()) == sorted(sets)
+    assert whole["hashes"].to_pylist()[0] == [[5, 9], [], [], []]
+    assert whole["frequencies"].to_pylist()[0] == [[400, 400], [], [], []]
