@@ -99,7 +99,8 @@ def released_originals(spark: SparkSession, root: str, runs_path: str, config: L
         ["key", "size", "last_modified"], "left_semi")
 
 
-def _copy_partitions(spark: SparkSession, n_objects: int) -> int:
+def copy_partitions(spark: SparkSession, n_objects: int) -> int:
+    """Tasks that read or copy so many objects. Spark itself would join them, as their keys are small."""
     return max(spark.sparkContext.defaultParallelism, n_objects // 2000 + 1)
 
 
@@ -241,7 +242,7 @@ def free_uids(spark: SparkSession, root: str, batches: DataFrame, config: LakeCo
         "run_key", F.concat(P.bronze_day_prefix("bronze_day", config),
                             P.folder_name("source_prefix"), F.lit("_")).alias("folder"),
         P.batch_uid("source_prefix", "last_modified").alias("uid"))
-    return stored(named.repartition("folder").sortWithinPartitions("folder", "run_key")
+    return stored(named.repartition(copy_partitions(spark, batches.count()), "folder").sortWithinPartitions("folder", "run_key")
                   .mapInArrow(choose, "run_key string, uid string"), "uids")
 
 
@@ -259,7 +260,7 @@ def _run_plan(spark, root, ledger_path, run_id, run_dir, started, config):
     plan = spark.read.parquet(f"{run_dir}/plan")
     if not is_stored(f"{run_dir}/copies"):
         verify = "verify" in plan.columns and not plan.where("verify").isEmpty()
-        copies = FS.copy_objects(plan.repartition(_copy_partitions(spark, plan.count())), root, verify=verify)
+        copies = FS.copy_objects(plan.repartition(copy_partitions(spark, plan.count())), root, verify=verify)
         copies.write.mode("overwrite").parquet(f"{run_dir}/copies")
     return _finish(spark, ledger_path, run_id, run_dir, plan,
                    spark.read.parquet(f"{run_dir}/copies"), started, config)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from silverkiln.config import DEFAULT, LakeConfig
 from silverkiln.functions.paths import is_data_file
-from silverkiln.pipelines.ingest import ingest, plan_late_members, read_stage, run_results, waiting_objects
+from silverkiln.pipelines.ingest import copy_partitions, ingest, plan_late_members, read_stage, run_results, waiting_objects
 from silverkiln.session import ensure_checkpoint_dir, stored
 from silverkiln.sources import filesystem as FS
 
@@ -42,7 +42,7 @@ def check_bronze(spark: SparkSession, root: str, runs_path: str) -> DataFrame:
     moved = verified_moves(spark, runs_path).where("status = 'moved' AND dest_md5 IS NOT NULL").select(
         "run_key", "dest_key", "n_bytes", "dest_md5")
     # Dealt by key, so that no task reads a large batch alone.
-    now = FS.digest_objects(moved.repartition("dest_key"), root, "dest_key").select(
+    now = FS.digest_objects(moved.repartition(copy_partitions(spark, moved.count()), "dest_key"), root, "dest_key").select(
         F.col("key").alias("dest_key"), F.col("md5"), F.col("n_bytes").alias("n_now"))
     same = (F.col("md5") == F.col("dest_md5")) & (F.col("n_now") == F.col("n_bytes"))
     return (moved.join(now, "dest_key").where(F.col("md5").isNull() | ~same)
@@ -67,7 +67,8 @@ def collect_stragglers(spark: SparkSession, root: str, runs_path: str, ledger_pa
     waiting = stored(waiting_objects(spark, root, runs_path, config), "waiting")
     plan = plan_late_members(spark, waiting, ledger_path, runs_path, config).checkpoint()
     run_dir = f"{runs_path.rstrip('/')}/{uuid.uuid4().hex}"
-    FS.copy_objects(plan.repartition("key"), root, verify=True, keep_existing=True).write.parquet(f"{run_dir}/copies")
+    dealt = plan.repartition(copy_partitions(spark, plan.count()), "key")
+    FS.copy_objects(dealt, root, verify=True, keep_existing=True).write.parquet(f"{run_dir}/copies")
     copies = spark.read.schema(FS.PROOF_SCHEMA).parquet(f"{run_dir}/copies").select("key", "ok")
     moves = plan.join(copies.hint("merge"), "key").select(
         "run_key", F.col("key").alias("source_key"), "dest_key", "bronze_day", "folder", "rel_key",

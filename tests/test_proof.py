@@ -75,3 +75,14 @@ def test_stragglers_follow_their_batch(spark, landing):
     with open(os.path.join(root, home + "taken"), "rb") as f:
         assert f.read() == b"old"
     assert [r.status for r in proof.collect_stragglers(spark, root, runs, ledger).collect()] == ["failed"]
+
+
+def test_late_files_are_copied_by_several_tasks(spark, landing, monkeypatch):
+    root, ledger = landing
+    runs = f"{root}/_runs"
+    ingest.ingest(spark, root, ledger, runs)
+    for i in range(20):
+        _put(root, f"uploads/a/late/{i}", b"late")
+    tasks, copy = [], filesystem.copy_objects
+    monkeypatch.setattr(filesystem, "copy_objects", lambda plan, *a, **k: tasks.append(plan.rdd.getNumPartitions()) or copy(plan, *a, **k))
+    assert proof.collect_stragglers(spark, root, runs, ledger).where("status = 'moved'").count() == 20 and tasks[0] > 1
